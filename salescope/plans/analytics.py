@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import cleaning, customers, filters, products, returns, revenue, rfm, rules, scenarios, summary
+from salescope.operators import cleaning, customers, filters, products, returns, revenue, rfm, rules, scenarios, summary, validation
 from salescope.operators import report as report_ops
 from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines, read_scenarios, spread_small_scan
 
@@ -33,6 +33,10 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(spark, data_dir)
 
 
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.validation_report(read_invoice_lines(spark, data_dir))
+
+
 def non_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.non_product_rows(clean_lines(spark, data_dir))
 
