@@ -165,9 +165,12 @@ def _truthy(c: Column, dtype: T.DataType) -> Column:
 def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
     """Returned units over sold units per product, for products with enough sales.
 
-    One conditional aggregate per product key: units, distinct invoices and the
-    most common sales description are computed side by side for sales and
-    returns, so there is no self-join of sales with returns.
+    Two plain hash aggregates instead of distinct counts: lines are first
+    reduced to one row per (product, sale or return, invoice), which makes the
+    invoice counts simple sums, and then to one row per product.  The label
+    (most common sales description, ties to the smallest) comes from a third
+    aggregate over (product, description) counts.  Sales and returns are
+    columns of the same aggregate, so there is no self-join.
     """
     threshold = max(1, int(min_sales))
     rows = product_rows(df).filter(
@@ -202,33 +205,38 @@ def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
         inv.alias("inv"),
         code.alias("code"),
     )
-    sale = ~F.col("is_ret")
-    ret = F.col("is_ret")
-
-    def transactions(flag: Column) -> Column:
-        return F.countDistinct(F.when(flag & F.col("inv").isNotNull(), F.col("inv"))) + F.count_if(
-            flag & F.col("inv").isNull()
-        )
-
+    # One row per (product, side, invoice); rows without an invoice each count as their own.
+    per_invoice = base.groupBy("product_key", "is_ret", "inv").agg(
+        F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines"), F.min("code").alias("code")
+    )
+    sale, ret = ~F.col("is_ret"), F.col("is_ret")
+    tx = F.when(F.col("inv").isNull(), F.col("lines")).otherwise(F.lit(1))
     zero = F.lit(0).cast(T.DecimalType(22, 3))
-    agg = base.groupBy("product_key").agg(
-        F.mode(F.when(sale, F.col("desc")), deterministic=True).alias(S.DESCRIPTION),
+    per_product = per_invoice.groupBy("product_key").agg(
         F.min("code").alias(S.STOCK_CODE),
-        F.coalesce(F.sum(F.when(sale, F.col("units"))), zero).alias("SalesUnits"),
-        F.coalesce(F.sum(F.when(ret, F.col("units"))), zero).alias("ReturnedUnits"),
-        transactions(sale).alias("SalesTransactions"),
-        transactions(ret).alias("ReturnTransactions"),
-        F.count_if(sale).alias("_sales_rows"),
-        F.count_if(ret).alias("_return_rows"),
+        F.coalesce(F.sum(F.when(sale, F.col("units"))), zero).cast(T.DecimalType(22, 3)).alias("SalesUnits"),
+        F.coalesce(F.sum(F.when(ret, F.col("units"))), zero).cast(T.DecimalType(22, 3)).alias("ReturnedUnits"),
+        F.coalesce(F.sum(F.when(sale, tx)), F.lit(0)).cast("long").alias("SalesTransactions"),
+        F.coalesce(F.sum(F.when(ret, tx)), F.lit(0)).cast("long").alias("ReturnTransactions"),
+        F.count_if(sale).alias("_sales_groups"),
+        F.count_if(ret).alias("_return_groups"),
+    )
+    kept = per_product.filter(
+        (F.col("_sales_groups") > 0)
+        & (F.col("_return_groups") > 0)
+        & (F.col("ReturnedUnits") <= F.col("SalesUnits"))
+        & (F.col("SalesTransactions") >= threshold)
+    )
+    labels = (
+        base.filter(~F.col("is_ret"))
+        .groupBy("product_key", "desc")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("product_key")
+        .agg(F.min_by("desc", F.struct(-F.col("n"), F.col("desc"))).alias(S.DESCRIPTION))
     )
     rate = round_half_even(F.col("ReturnedUnits").cast("double") * 100.0 / F.col("SalesUnits").cast("double"), 2)
     return (
-        agg.filter(
-            (F.col("_sales_rows") > 0)
-            & (F.col("_return_rows") > 0)
-            & (F.col("ReturnedUnits") <= F.col("SalesUnits"))
-            & (F.col("SalesTransactions") >= threshold)
-        )
+        kept.join(labels, "product_key", "left")
         .withColumn("ReturnRate_pct", rate)
         .orderBy(*risk_order())
         .select(

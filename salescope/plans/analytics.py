@@ -1,9 +1,10 @@
 """Analytics jobs over a data folder: each reads the raw export, cleans it and runs one analysis.
 
 Every function takes ``(spark, data_dir)`` plus keyword parameters and returns
-a lazy DataFrame.  In production the clean table is published once (see
-:mod:`salescope.plans.publish`) and the operators in :mod:`salescope.operators`
-are applied to :func:`salescope.sources.tables.read_clean_table` instead.
+a DataFrame.  The clean rows are published once per session and input
+version (:mod:`salescope.plans.store`), so analyses scan a month-partitioned
+Parquet table instead of re-parsing the export; the operators in
+:mod:`salescope.operators` work the same on any clean DataFrame.
 """
 
 from __future__ import annotations
@@ -13,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import cleaning, customers, filters, products, returns, revenue, rfm, rules, scenarios, summary, validation
 from salescope.operators import report as report_ops
+from salescope.plans.store import published_clean_lines
 from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines, read_scenarios, spread_small_scan
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean line table of the raw export in ``data_dir``."""
-    return cleaning.clean_transactions(spread_small_scan(read_invoice_lines(spark, data_dir)))
+    """The clean line table of the export in ``data_dir``, published once and read back (see ``store``)."""
+    return published_clean_lines(spark, data_dir)
 
 
 def _shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines persisted for jobs that read them in several actions or branches."""
-    return clean_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """Clean lines for jobs that read them in several branches: the published table is already shared."""
+    return published_clean_lines(spark, data_dir)
 
 
 # -- cleaning and loading ---------------------------------------------------
@@ -34,7 +36,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.validation_report(read_invoice_lines(spark, data_dir))
+    return validation.validation_report(spread_small_scan(read_invoice_lines(spark, data_dir)))
 
 
 def non_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
