@@ -146,3 +146,49 @@ def is_precleaned(df: DataFrame) -> bool:
 def with_month(df: DataFrame) -> DataFrame:
     """Add the ``YearMonth`` partition key of the clean table."""
     return df.withColumn(S.YEAR_MONTH, month_key(F.col(S.INVOICE_DATE)))
+
+
+# Reference SQL (DuckDB, over a view named invoice_lines): the clean rows as a
+# common table expression ``clean``, used to state each analysis independently.
+STRIP_SQL = r"regexp_replace({0}, '^[\s\x{{0B}}\x{{1C}}-\x{{1F}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{1C}}-\x{{1F}}\x{{85}}\p{{Z}}]+$', '', 'g')"
+
+CLEAN_ROWS_CTE = rf"""
+clean_typed AS (
+  SELECT
+    Invoice,
+    upper({STRIP_SQL.format("coalesce(StockCode, '')")}) AS StockCode,
+    Description,
+    CASE WHEN regexp_full_match(Quantity, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(Quantity AS DECIMAL(12,3)) END AS Quantity,
+    CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?|T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})')
+         THEN TRY_CAST(replace(InvoiceDate, 'T', ' ') AS TIMESTAMP)
+         WHEN regexp_full_match(InvoiceDate, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}')
+         THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS InvoiceDate,
+    CASE WHEN regexp_full_match(Price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(Price AS DECIMAL(14,4)) END AS UnitPrice,
+    coalesce(nullif(regexp_replace({STRIP_SQL.format("coalesce(Customer_ID, 'Guest')")}, '\.0$', ''), ''), 'Guest') AS CustomerID,
+    Country
+  FROM invoice_lines
+),
+clean AS (
+  SELECT Invoice, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+         StockCode NOT IN ('POST', 'DOT', 'M', 'BANK CHARGES') AS IsProduct,
+         Quantity < 0 AS IsReturn,
+         CAST(Quantity * UnitPrice AS DECIMAL(27,7)) AS Revenue
+  FROM (SELECT DISTINCT * FROM clean_typed
+        WHERE Quantity IS NOT NULL AND InvoiceDate IS NOT NULL AND UnitPrice > 0)
+)"""
+
+CLEAN_TRANSACTIONS_SQL = f"WITH {CLEAN_ROWS_CTE}\nSELECT * FROM clean"
+
+NON_PRODUCT_ROWS_SQL = f"WITH {CLEAN_ROWS_CTE}\nSELECT * FROM clean WHERE NOT IsProduct"
+
+LOAD_PRECLEANED_SQL = rf"""
+SELECT Invoice,
+       upper({STRIP_SQL.format("coalesce(StockCode, '')")}) AS StockCode,
+       Description, Quantity, InvoiceDate, UnitPrice,
+       coalesce(nullif(CustomerID, ''), 'Guest') AS CustomerID,
+       Country,
+       upper({STRIP_SQL.format("coalesce(StockCode, '')")}) NOT IN ('POST', 'DOT', 'M', 'BANK CHARGES') AS IsProduct,
+       IsReturn, Revenue
+FROM cleaned_uploads"""

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from salescope import schema as S
 from salescope.functions import elapsed_whole_days, month_key, round_half_even
+from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import known_customer_rows
 from salescope.operators.ranking import exact_percentiles, exact_rank
 
@@ -210,3 +211,67 @@ def approx_clv_percentiles(clv: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return est.select(
         F.posexplode(F.col("vals")).alias("i", "value")
     ).select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("percentile"), "value")
+
+
+# Reference SQL (DuckDB) for the analyses above, stated over the clean rows.
+COUNTRY_PERFORMANCE_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT Country, sum(Revenue) AS Revenue, count(DISTINCT CustomerID) AS UniqueCustomers, count(DISTINCT Invoice) AS Orders
+FROM clean WHERE Country IS NOT NULL GROUP BY Country ORDER BY Revenue DESC, Country"""
+
+TOP_COUNTRIES_SQL = f"""WITH perf AS ({COUNTRY_PERFORMANCE_SQL})
+SELECT * FROM perf WHERE Country <> (SELECT Country FROM perf ORDER BY Revenue DESC, Country LIMIT 1)
+ORDER BY Revenue DESC, Country LIMIT 10"""
+
+_CLV_CTE = f"""{CLEAN_ROWS_CTE},
+clv AS (SELECT CustomerID, sum(Revenue) AS TotalRevenue, count(DISTINCT Invoice) AS Orders
+        FROM clean WHERE CustomerID <> 'Guest' GROUP BY CustomerID)"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {_CLV_CTE}
+SELECT CustomerID, TotalRevenue, Orders,
+       CASE WHEN Orders > 0 THEN round_even(CAST(TotalRevenue AS DOUBLE) / Orders * 100, 0) / 100 END AS AvgOrderValue
+FROM clv ORDER BY TotalRevenue DESC, CustomerID"""
+
+CHURNED_CUSTOMERS_SQL = f"""WITH {CLEAN_ROWS_CTE},
+last AS (SELECT CustomerID, max(InvoiceDate) AS LastPurchaseDate FROM clean WHERE CustomerID <> 'Guest' GROUP BY CustomerID),
+ref AS (SELECT max(LastPurchaseDate) AS r FROM last),
+d AS (SELECT CustomerID, LastPurchaseDate,
+             CAST(floor((epoch_us(r) - epoch_us(LastPurchaseDate)) / 86400000000.0) AS BIGINT) AS DaysSinceLastPurchase
+      FROM last, ref)
+SELECT * FROM d WHERE DaysSinceLastPurchase >= 90 ORDER BY DaysSinceLastPurchase DESC, CustomerID"""
+
+NEW_VS_RETURNING_SQL = f"""WITH {CLEAN_ROWS_CTE},
+active AS (SELECT DISTINCT CustomerID, strftime(InvoiceDate, '%Y-%m') AS YearMonth FROM clean WHERE CustomerID <> 'Guest'),
+typed AS (SELECT YearMonth, CASE WHEN YearMonth = min(YearMonth) OVER (PARTITION BY CustomerID) THEN 'New' ELSE 'Returning' END AS CustomerType
+          FROM active)
+SELECT YearMonth, CustomerType, count(*) AS Customers FROM typed GROUP BY 1, 2 ORDER BY 1, 2"""
+
+REVENUE_CONCENTRATION_SQL = f"""WITH {_CLV_CTE},
+ranked AS (SELECT TotalRevenue, row_number() OVER (ORDER BY TotalRevenue DESC, CustomerID) AS r FROM clv),
+n AS (SELECT count(*) AS customers, CAST(floor(0.1 * count(*)) AS BIGINT) AS top FROM clv),
+a AS (SELECT n.customers, n.top AS top_customers,
+             coalesce(sum(TotalRevenue) FILTER (WHERE r <= n.top), 0) AS top_revenue,
+             sum(TotalRevenue) AS total_revenue
+      FROM ranked, n GROUP BY n.customers, n.top)
+SELECT customers, top_customers, top_revenue, total_revenue,
+       CASE WHEN top_customers = 0 THEN 0.0 WHEN total_revenue = 0 THEN NULL
+            ELSE CAST(top_revenue AS DOUBLE) * 100 / CAST(total_revenue AS DOUBLE) END AS share_pct
+FROM a"""
+
+CLV_STATISTICS_SQL = f"""WITH {_CLV_CTE},
+v AS (SELECT CAST(TotalRevenue AS DOUBLE) AS x FROM clv)
+SELECT count(*) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+       quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.95) AS p95, max(x) AS max
+FROM v"""
+
+CLV_HISTOGRAM_SQL = f"""WITH {_CLV_CTE},
+v AS (SELECT CAST(TotalRevenue AS DOUBLE) AS x FROM clv),
+cut AS (SELECT quantile_cont(x, 0.99) AS p99 FROM v),
+kept AS (SELECT x FROM v, cut WHERE x <= p99),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 50.0 AS w FROM kept),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51)),
+edges AS (SELECT bin, lo + (bin - 1) * w AS lower, lo + bin * w AS upper, hi, w FROM bins, b WHERE lo IS NOT NULL)
+SELECT e.bin, e.lower, e.upper,
+       (SELECT count(*) FROM kept WHERE (e.w = 0 AND e.bin = 1)
+          OR (e.w > 0 AND kept.x >= e.lower AND (kept.x < e.upper OR (e.bin = 50 AND kept.x = e.hi)))) AS customers
+FROM edges e ORDER BY e.bin"""

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from salescope import schema as S
 from salescope.functions import casefold, month_key, round_half_even, strip_ws
+from salescope.operators.cleaning import CLEAN_ROWS_CTE, STRIP_SQL
 from salescope.operators.filters import filter_descriptions, product_rows, product_sales
 
 
@@ -287,3 +288,94 @@ def return_risk_bands(rates: DataFrame, n: int = 15) -> DataFrame:
 def public_return_rates(rates: DataFrame) -> DataFrame:
     """Drop the internal product key from :func:`product_return_rate` output."""
     return rates.select(*RETURN_RATE_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the analyses above, stated over the clean rows.
+_SALES = "clean WHERE IsProduct AND NOT IsReturn AND Revenue > 0"
+
+TOP_PRODUCTS_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT Description, sum(Revenue) AS Revenue, sum(Quantity) AS Quantity, count(*) AS Transactions
+FROM {_SALES} AND Description IS NOT NULL
+GROUP BY Description ORDER BY Revenue DESC, Description LIMIT 10"""
+
+WORST_PRODUCTS_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT Description, sum(Revenue) AS Revenue, sum(Quantity) AS Quantity
+FROM {_SALES} AND Description IS NOT NULL
+GROUP BY Description HAVING sum(Revenue) > 0 ORDER BY Revenue, Description LIMIT 10"""
+
+TOP_NET_PRODUCTS_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT Description, sum(Revenue) AS Revenue FROM clean WHERE Description IS NOT NULL
+GROUP BY Description ORDER BY Revenue DESC, Description LIMIT 3"""
+
+_TREND = """,
+s2 AS (SELECT * FROM (SELECT {strip} AS Description, InvoiceDate, Revenue FROM sales)
+       WHERE Description IS NOT NULL AND Description <> ''),
+top AS (SELECT Description, row_number() OVER (ORDER BY sum(Revenue) DESC, Description) AS rk
+        FROM s2 GROUP BY Description ORDER BY rk LIMIT {n}),
+mon AS (SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, Description, sum(Revenue) AS Revenue
+        FROM s2 WHERE Description IN (SELECT Description FROM top) GROUP BY 1, 2),
+b AS (SELECT min(month) AS lo, max(month) AS hi FROM mon),
+months AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM b WHERE lo IS NOT NULL),
+grid AS (SELECT top.Description, top.rk, months.month FROM top CROSS JOIN months)
+SELECT strftime(grid.month, '%Y-%m') AS YearMonth, grid.Description, coalesce(mon.Revenue, 0) AS Revenue
+FROM grid LEFT JOIN mon USING (month, Description) ORDER BY YearMonth, grid.rk"""
+
+MONTHLY_PRODUCT_REVENUE_SQL = f"WITH {CLEAN_ROWS_CTE},\nsales AS (SELECT * FROM {_SALES})" + _TREND.format(
+    strip=STRIP_SQL.format("Description"), n=5
+)
+
+PRODUCT_TREND_SELECTED_SQL = f"""WITH {CLEAN_ROWS_CTE},
+chosen AS (SELECT Description FROM {_SALES} AND Description IS NOT NULL
+           GROUP BY Description ORDER BY count(*) DESC, Description LIMIT 2),
+sales AS (SELECT * FROM {_SALES} AND Description IN (SELECT Description FROM chosen))""" + _TREND.format(
+    strip=STRIP_SQL.format("Description"), n=2
+)
+
+PRODUCT_TREND_PEAKS_SQL = f"""WITH t AS ({MONTHLY_PRODUCT_REVENUE_SQL})
+SELECT YearMonth, Description, Revenue, sum(Revenue) OVER (PARTITION BY Description) AS Total,
+       Revenue = max(Revenue) OVER (PARTITION BY Description) AS IsPeak
+FROM t ORDER BY YearMonth, Description"""
+
+_RETURN_RATE = """,
+r AS (SELECT CASE WHEN StockCode IS NOT NULL AND {strip_code} <> '' THEN 'code:' || lower(upper(StockCode))
+                  ELSE 'desc:' || lower(upper({strip_desc})) END AS product_key,
+             coalesce(IsReturn, false) OR Quantity < 0 AS is_ret, abs(Quantity) AS units,
+             {strip_desc} AS descr, nullif({strip_inv}, '') AS inv, StockCode AS code
+      FROM clean WHERE IsProduct AND Quantity IS NOT NULL AND Quantity <> 0
+           AND Description IS NOT NULL AND {strip_desc} <> '' {extra}),
+p AS (SELECT product_key, min(code) AS StockCode,
+             coalesce(sum(units) FILTER (WHERE NOT is_ret), 0) AS SalesUnits,
+             coalesce(sum(units) FILTER (WHERE is_ret), 0) AS ReturnedUnits,
+             count(DISTINCT inv) FILTER (WHERE NOT is_ret) + count(*) FILTER (WHERE NOT is_ret AND inv IS NULL) AS SalesTransactions,
+             count(DISTINCT inv) FILTER (WHERE is_ret) + count(*) FILTER (WHERE is_ret AND inv IS NULL) AS ReturnTransactions,
+             count(*) FILTER (WHERE NOT is_ret) AS ns, count(*) FILTER (WHERE is_ret) AS nr
+      FROM r GROUP BY product_key),
+lab AS (SELECT product_key, descr FROM (
+          SELECT product_key, descr, row_number() OVER (PARTITION BY product_key ORDER BY count(*) DESC, descr) AS rn
+          FROM r WHERE NOT is_ret GROUP BY product_key, descr) WHERE rn = 1),
+rates AS (SELECT lab.descr AS Description, p.StockCode, p.SalesUnits, p.ReturnedUnits, p.SalesTransactions,
+                 p.ReturnTransactions,
+                 round_even(CAST(p.ReturnedUnits AS DOUBLE) * 100 / CAST(p.SalesUnits AS DOUBLE) * 100, 0) / 100 AS ReturnRate_pct,
+                 p.product_key
+          FROM p LEFT JOIN lab USING (product_key)
+          WHERE ns > 0 AND nr > 0 AND ReturnedUnits <= SalesUnits AND SalesTransactions >= 3)"""
+
+_RR_ARGS = dict(
+    strip_code=STRIP_SQL.format("StockCode"), strip_desc=STRIP_SQL.format("Description"), strip_inv=STRIP_SQL.format("Invoice")
+)
+_RR_ORDER = "ORDER BY ReturnRate_pct DESC, SalesTransactions DESC, SalesUnits DESC, product_key"
+_RR_COLS = "Description, StockCode, SalesUnits, ReturnedUnits, SalesTransactions, ReturnTransactions, ReturnRate_pct"
+
+PRODUCT_RETURN_RATE_SQL = f"WITH {CLEAN_ROWS_CTE}" + _RETURN_RATE.format(extra="", **_RR_ARGS) + f"\nSELECT {_RR_COLS} FROM rates {_RR_ORDER}"
+
+PRODUCT_RETURN_RATE_BY_COUNTRY_SQL = (
+    f"WITH {CLEAN_ROWS_CTE}" + _RETURN_RATE.format(extra="AND Country = 'Germany'", **_RR_ARGS)
+    + f"\nSELECT {_RR_COLS} FROM rates {_RR_ORDER}"
+)
+
+RETURN_RISK_BANDS_SQL = f"WITH {CLEAN_ROWS_CTE}" + _RETURN_RATE.format(extra="", **_RR_ARGS) + f"""
+SELECT {_RR_COLS},
+       CASE WHEN ReturnRate_pct >= 35 THEN 'Critical' WHEN ReturnRate_pct >= 25 THEN 'High'
+            WHEN ReturnRate_pct >= 15 THEN 'Elevated' ELSE 'Normal' END AS RiskBand
+FROM rates {_RR_ORDER} LIMIT 15"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from salescope import schema as S
 from salescope.functions import elapsed_whole_days, round_half_even
+from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import known_customer_rows, product_sales
 from salescope.operators.ranking import ROWS_PER_BUCKET, exact_rank
 
@@ -169,3 +170,65 @@ def one_time_buyers(metrics: DataFrame) -> DataFrame:
 def segment_drilldown(scored: DataFrame, segments=("At Risk", "Champions")) -> DataFrame:
     """Scored customers of the chosen segments; scores stay those of the whole population."""
     return scored.filter(F.col("Segment").isin(list(segments)))
+
+
+# Reference SQL (DuckDB) for the scores above, stated over the clean rows.
+RFM_METRICS_CTE = f"""{CLEAN_ROWS_CTE},
+per_customer AS (SELECT CustomerID, max(InvoiceDate) AS last, count(DISTINCT Invoice) AS Frequency, sum(Revenue) AS Monetary
+                 FROM clean WHERE IsProduct AND NOT IsReturn AND Revenue > 0 AND CustomerID <> 'Guest'
+                 GROUP BY CustomerID),
+ref AS (SELECT max(last) + INTERVAL 1 DAY AS r FROM per_customer),
+metrics AS (SELECT CustomerID, CAST(floor((epoch_us(r) - epoch_us(last)) / 86400000000.0) AS BIGINT) AS Recency,
+                   Frequency, Monetary FROM per_customer, ref)"""
+
+RFM_CTE = f"""{RFM_METRICS_CTE},
+sizes AS (SELECT count(*) AS n, least(4, count(*)) AS k FROM metrics),
+ranked AS (SELECT metrics.*, n, k,
+                  row_number() OVER (ORDER BY Recency, CustomerID) AS rr,
+                  row_number() OVER (ORDER BY Frequency, CustomerID) AS rf,
+                  row_number() OVER (ORDER BY Monetary, CustomerID) AS rm
+           FROM metrics, sizes),
+scored AS (SELECT CustomerID, Recency, Frequency, Monetary,
+                  CAST(CASE WHEN n = 1 THEN 1 ELSE k + 1 - greatest(1, ((rr - 1) * k + n - 2) // (n - 1)) END AS INTEGER) AS R_Score,
+                  CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ((rf - 1) * k + n - 2) // (n - 1)) + 4 - k END AS INTEGER) AS F_Score,
+                  CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ((rm - 1) * k + n - 2) // (n - 1)) + 4 - k END AS INTEGER) AS M_Score
+           FROM ranked),
+rfm AS (SELECT *, R_Score + F_Score + M_Score AS RFM_Score,
+               CASE WHEN Frequency = 1 THEN 'One-Time Buyers'
+                    WHEN R_Score >= 3 AND F_Score >= 3 AND M_Score >= 3 THEN 'Champions'
+                    WHEN R_Score >= 3 AND F_Score >= 3 THEN 'Loyal Customers'
+                    WHEN R_Score >= 3 AND M_Score >= 3 THEN 'High Spenders'
+                    WHEN R_Score >= 3 AND F_Score <= 2 THEN 'Recent Customers'
+                    WHEN R_Score <= 2 AND F_Score >= 3 AND M_Score >= 3 THEN 'At Risk'
+                    WHEN R_Score <= 2 AND F_Score >= 3 THEN 'Needs Attention'
+                    WHEN R_Score = 1 AND F_Score = 1 AND M_Score = 1 THEN 'Lost'
+                    ELSE 'Potential Loyalists' END AS Segment
+        FROM scored)"""
+
+RFM_METRICS_SQL = f"WITH {RFM_METRICS_CTE}\nSELECT * FROM metrics"
+
+RFM_SQL = f"WITH {RFM_CTE}\nSELECT * FROM rfm ORDER BY RFM_Score DESC, CustomerID"
+
+SEGMENT_SUMMARY_SQL = f"""WITH {RFM_CTE}
+SELECT Segment, count(*) AS Customers,
+       round_even(avg(CAST(Recency AS DOUBLE)) * 100, 0) / 100 AS Avg_Recency_Days,
+       round_even(avg(CAST(Frequency AS DOUBLE)) * 100, 0) / 100 AS Avg_Frequency,
+       round_even(avg(CAST(Monetary AS DOUBLE)) * 100, 0) / 100 AS Avg_Revenue,
+       round_even(CAST(sum(Monetary) AS DOUBLE) * 100, 0) / 100 AS Total_Revenue
+FROM rfm GROUP BY Segment ORDER BY Total_Revenue DESC, Segment"""
+
+SEGMENT_SHARES_SQL = f"""WITH {RFM_CTE},
+per AS (SELECT Segment, count(*) AS c, sum(Monetary) AS m FROM rfm GROUP BY Segment)
+SELECT Segment,
+       round_even(CAST(c AS DOUBLE) * 100 / sum(c) OVER () * 10, 0) / 10 AS Customer_pct,
+       round_even(CASE WHEN sum(m) OVER () = 0 THEN 0.0
+                       ELSE CAST(m AS DOUBLE) * 100 / CAST(sum(m) OVER () AS DOUBLE) END * 10, 0) / 10 AS Revenue_pct
+FROM per ORDER BY Segment"""
+
+ONE_TIME_BUYERS_SQL = f"""WITH {RFM_METRICS_CTE}
+SELECT count(*) AS customers, count(*) FILTER (WHERE Frequency = 1) AS one_time_customers,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE Frequency = 1) AS DOUBLE) * 100 / count(*) END AS share_pct
+FROM metrics"""
+
+SEGMENT_DRILLDOWN_SQL = f"""WITH {RFM_CTE}
+SELECT * FROM rfm WHERE Segment IN ('At Risk', 'Champions') ORDER BY RFM_Score DESC, CustomerID"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import round_half_even
 from salescope.operators.returns import return_summary
+from salescope.operators.rfm import RFM_CTE
 
 # Default uplift percentages and their allowed ranges: VIP retention, win-back,
 # fewer returns, new customers.
@@ -111,3 +112,39 @@ def default_scenario(spark: SparkSession) -> DataFrame:
         [(0, "Default assumptions", *DEFAULT_PCTS.values())],
         "scenario_id long, name string, vip_pct double, winback_pct double, returns_pct double, new_pct double",
     )
+
+
+# Reference SQL (DuckDB) for the pools and projections above.
+SCENARIO_BASES_CTE = f"""{RFM_CTE},
+raw_bases AS (
+  SELECT (SELECT round_even(CAST(sum(Revenue) AS DOUBLE) * 100, 0) / 100 FROM clean) AS base_revenue,
+         (SELECT coalesce(CAST(sum(Monetary) FILTER (WHERE Segment IN ('Champions', 'Loyal Customers')) AS DOUBLE), 0) FROM rfm) AS vip_pool,
+         (SELECT coalesce(CAST(sum(Monetary) FILTER (WHERE Segment = 'At Risk') AS DOUBLE), 0) FROM rfm) AS risk_pool,
+         (SELECT coalesce(CAST(sum(Monetary) FILTER (WHERE Segment = 'Recent Customers') AS DOUBLE), 0) FROM rfm) AS new_pool,
+         (SELECT round_even(abs(CAST(coalesce(sum(Revenue) FILTER (WHERE IsReturn), 0) AS DOUBLE)) * 100, 0) / 100 FROM clean) AS lost_revenue),
+bases AS (
+  SELECT base_revenue,
+         CASE WHEN base_revenue > 0 AND vip_pool = 0 THEN base_revenue * 0.30 ELSE vip_pool END AS vip_pool,
+         CASE WHEN base_revenue > 0 AND risk_pool = 0 THEN base_revenue * 0.10 ELSE risk_pool END AS risk_pool,
+         CASE WHEN base_revenue > 0 AND new_pool = 0 THEN base_revenue * 0.05 ELSE new_pool END AS new_pool,
+         lost_revenue
+  FROM raw_bases)"""
+
+SCENARIO_BASES_SQL = f"WITH {SCENARIO_BASES_CTE}\nSELECT * FROM bases"
+
+SCENARIO_PROJECTION_SQL = f"""WITH {SCENARIO_BASES_CTE},
+pct AS (SELECT scenario_id, name,
+               least(greatest(coalesce(vip_pct, 10.0), 0.0), 30.0) AS vip_pct,
+               least(greatest(coalesce(winback_pct, 20.0), 0.0), 50.0) AS winback_pct,
+               least(greatest(coalesce(returns_pct, 15.0), 0.0), 50.0) AS returns_pct,
+               least(greatest(coalesce(new_pct, 5.0), 0.0), 30.0) AS new_pct
+        FROM scenarios),
+u AS (SELECT pct.*, base_revenue,
+             vip_pool * vip_pct / 100 AS revenue_from_vip, risk_pool * winback_pct / 100 AS revenue_from_winback,
+             lost_revenue * returns_pct / 100 AS revenue_from_returns, new_pool * new_pct / 100 AS revenue_from_new
+      FROM pct, bases)
+SELECT *, revenue_from_vip + revenue_from_winback + revenue_from_returns + revenue_from_new AS total_uplift,
+       base_revenue + (revenue_from_vip + revenue_from_winback + revenue_from_returns + revenue_from_new) AS projected_revenue,
+       CASE WHEN base_revenue > 0
+            THEN (revenue_from_vip + revenue_from_winback + revenue_from_returns + revenue_from_new) * 100 / base_revenue END AS uplift_pct
+FROM u ORDER BY scenario_id"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope import schema as S
 from salescope.functions import month_key, round_half_even, week_start
+from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import product_sales
 
 
@@ -95,3 +96,28 @@ def approx_monthly_customers(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct(S.CUSTOMER_ID, rsd).alias("Customers"))
         .orderBy(S.YEAR_MONTH)
     )
+
+
+# Reference SQL (DuckDB) for the analyses above, stated over the clean rows.
+KPI_SUMMARY_SQL = f"""WITH {CLEAN_ROWS_CTE},
+base AS (SELECT sum(Revenue) AS rev, count(DISTINCT Invoice) AS orders,
+                count(DISTINCT CustomerID) FILTER (WHERE CustomerID <> 'Guest') AS customers,
+                count(*) AS n, count(*) FILTER (WHERE IsReturn) AS r FROM clean),
+inv AS (SELECT avg(CAST(s AS DOUBLE)) AS aov FROM (SELECT sum(Revenue) AS s FROM clean WHERE Invoice IS NOT NULL GROUP BY Invoice)),
+ctry AS (SELECT Country FROM clean WHERE Country IS NOT NULL GROUP BY Country ORDER BY sum(Revenue) DESC, Country LIMIT 1),
+prod AS (SELECT Description FROM clean WHERE IsProduct AND NOT IsReturn AND Revenue > 0 AND Description IS NOT NULL
+         GROUP BY Description ORDER BY sum(Revenue) DESC, Description LIMIT 1)
+SELECT round_even(CAST(rev AS DOUBLE) * 100, 0) / 100 AS total_revenue, orders AS total_orders,
+       round_even(aov * 100, 0) / 100 AS avg_order_value, customers AS unique_customers,
+       (SELECT Country FROM ctry) AS top_country, (SELECT Description FROM prod) AS best_product,
+       CASE WHEN n > 0 THEN round_even(CAST(r AS DOUBLE) * 100 / n * 100, 0) / 100 END AS return_rate_pct
+FROM base, inv"""
+
+DATASET_PROFILE_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT count(*) AS rows, 11 AS columns,
+       coalesce(strftime(min(InvoiceDate), '%b %Y'), 'N/A') AS first_month,
+       coalesce(strftime(max(InvoiceDate), '%b %Y'), 'N/A') AS last_month,
+       sum(Revenue) AS net_revenue,
+       count(DISTINCT CustomerID) FILTER (WHERE CustomerID <> 'Guest') AS customers,
+       count(DISTINCT Country) AS countries
+FROM clean"""
