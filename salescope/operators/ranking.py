@@ -23,12 +23,12 @@ MAX_BUCKETS = 512
 SAMPLES_PER_BUCKET = 64
 
 
-def _bucket_expr(keys: Sequence[str], boundaries: list[tuple]) -> Column:
+def _bucket_expr(keys: Sequence[str], types: Sequence, boundaries: list[tuple]) -> Column:
     """Index of the first boundary not below the key (binary search as nested ``when``)."""
     key = F.struct(*[F.col(k) for k in keys])
 
     def bound(i: int) -> Column:
-        return F.struct(*[F.lit(v) for v in boundaries[i]])
+        return F.struct(*[F.lit(v).cast(t).alias(k) for v, t, k in zip(boundaries[i], types, keys)])
 
     def node(lo: int, hi: int) -> Column:
         if lo == hi:
@@ -60,7 +60,8 @@ def exact_rank(
         fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
         sample = sorted(tuple(r) for r in df.select(*keys).sample(False, fraction, seed=7).collect())
         picks = sorted({sample[(i * len(sample)) // buckets] for i in range(1, buckets)}) if sample else []
-        bucket = _bucket_expr(keys, picks) if picks else F.lit(0)
+        types = [df.schema[k].dataType for k in keys]
+        bucket = _bucket_expr(keys, types, picks) if picks else F.lit(0)
     bucketed = df.withColumn("_bucket", bucket)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: the running total is over at most MAX_BUCKETS rows.

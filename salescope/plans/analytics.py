@@ -244,11 +244,15 @@ def segment_drilldown(spark: SparkSession, data_dir: str, segments=("At Risk", "
 class RuleInputs:
     """Inputs the eight rules share: clean lines and scored customers, each computed once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.clean = _shared_clean(spark, data_dir)
-        self.scored = rfm.rfm(self.clean)
+    def __init__(self, clean: DataFrame, reference_date=None):
+        self.clean = clean
+        self.scored = rfm.rfm(clean, reference_date)
         self.totals = rules.scored_totals(self.scored)
 
+    @classmethod
+    def from_dir(cls, spark: SparkSession, data_dir: str) -> "RuleInputs":
+        return cls(_shared_clean(spark, data_dir))
+
     def champions(self) -> DataFrame:
         return rules.rule_champions(self.totals)
 
@@ -290,47 +294,47 @@ class RuleInputs:
 
 
 def rule_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).champions()
+    return RuleInputs.from_dir(spark, data_dir).champions()
 
 
 def rule_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).at_risk()
+    return RuleInputs.from_dir(spark, data_dir).at_risk()
 
 
 def rule_potential_loyalists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).potential_loyalists()
+    return RuleInputs.from_dir(spark, data_dir).potential_loyalists()
 
 
 def rule_high_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).high_returns()
+    return RuleInputs.from_dir(spark, data_dir).high_returns()
 
 
 def rule_low_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).low_revenue()
+    return RuleInputs.from_dir(spark, data_dir).low_revenue()
 
 
 def rule_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).peak_hours()
+    return RuleInputs.from_dir(spark, data_dir).peak_hours()
 
 
 def rule_one_time_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).one_time_buyers()
+    return RuleInputs.from_dir(spark, data_dir).one_time_buyers()
 
 
 def rule_return_spike(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).return_spike()
+    return RuleInputs.from_dir(spark, data_dir).return_spike()
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RuleInputs(spark, data_dir).recommendations()
+    return RuleInputs.from_dir(spark, data_dir).recommendations()
 
 
 def recommendation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.recommendation_counts(RuleInputs(spark, data_dir).recommendations())
+    return rules.recommendation_counts(RuleInputs.from_dir(spark, data_dir).recommendations())
 
 
 def recommendations_by_priority(spark: SparkSession, data_dir: str, priorities=("High",)) -> DataFrame:
-    return rules.recommendations_by_priority(RuleInputs(spark, data_dir).recommendations(), priorities)
+    return rules.recommendations_by_priority(RuleInputs.from_dir(spark, data_dir).recommendations(), priorities)
 
 
 # -- scenarios and report -----------------------------------------------------

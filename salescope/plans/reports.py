@@ -32,7 +32,7 @@ def export_recommendations(recs: DataFrame, path: str) -> None:
 def write_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all recommendations (whatever priority filter a viewer uses) and read the file back."""
     target = out_dir or fresh_output_dir(spark, "recommendations")
-    export_recommendations(RuleInputs(spark, data_dir).recommendations(), target)
+    export_recommendations(RuleInputs.from_dir(spark, data_dir).recommendations(), target)
     return read_csv(spark, target, RECOMMENDATION_SCHEMA).orderBy("position")
 
 
@@ -67,7 +67,7 @@ def write_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     rows, so numbering it with an unpartitioned window is cheap.
     """
     target = out_dir or fresh_output_dir(spark, "report")
-    paths = publish_report(report_tables(RuleInputs(spark, data_dir)), target)
+    paths = publish_report(report_tables(RuleInputs.from_dir(spark, data_dir)), target)
     exec_part = spark.read.parquet(paths["executive_summary"]).select(
         F.lit("executive_summary").alias("part"),
         "line",
