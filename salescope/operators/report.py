@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.operators.rules import COMMON_COLUMNS
-from salescope.operators.scenarios import DEFAULT_PCTS
+from salescope.operators.scenarios import DEFAULT_PCTS, SCENARIO_BASES_CTE
+from salescope.operators.summary import KPI_SUMMARY_SQL
 
 
 def _num(section: str, metric: str, value: Column) -> Column:
@@ -81,3 +82,36 @@ def recommendations_for_report(recs: DataFrame) -> DataFrame:
         *[c for c in COMMON_COLUMNS if c != "impact_pct"],
         (F.col("impact_pct") / 100.0).alias("impact"),
     ).orderBy("position")
+
+
+# Reference SQL (DuckDB) for the executive summary, over the raw tables.
+def _line(n: int, section: str, metric: str, value: str, text: str = "NULL") -> str:
+    return f"SELECT {n} AS line, '{section}' AS section, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value, {text} AS text_value FROM k, p"
+
+
+EXECUTIVE_SUMMARY_SQL = f"""WITH {SCENARIO_BASES_CTE},
+k AS ({KPI_SUMMARY_SQL}),
+p AS (SELECT base_revenue, vip_pool * 10.0 / 100 AS vip, risk_pool * 20.0 / 100 AS winback,
+             lost_revenue * 15.0 / 100 AS ret, new_pool * 5.0 / 100 AS new FROM bases)
+""" + "\nUNION ALL ".join(
+    [
+        _line(1, "KPI", "Total Net Revenue", "coalesce(total_revenue, 0)"),
+        _line(2, "KPI", "Total Orders", "coalesce(total_orders, 0)"),
+        _line(3, "KPI", "Average Order Value", "coalesce(avg_order_value, 0)"),
+        _line(4, "KPI", "Unique Customers", "coalesce(unique_customers, 0)"),
+        _line(5, "KPI", "Top Country", "NULL", "coalesce(top_country, 'N/A')"),
+        _line(6, "KPI", "Best Selling Product", "NULL", "coalesce(best_product, 'N/A')"),
+        _line(7, "KPI", "Return Rate", "coalesce(return_rate_pct, 0) / 100"),
+        _line(8, "Assumptions", "VIP Retention Increase Rate", "0.10"),
+        _line(9, "Assumptions", "Win-Back Engagement Rate", "0.20"),
+        _line(10, "Assumptions", "Product Returns Reduction Rate", "0.15"),
+        _line(11, "Assumptions", "New Customer Acquisition Growth", "0.05"),
+        _line(12, "Projection", "Base Revenue", "base_revenue"),
+        _line(13, "Projection", "VIP Retention Uplift", "vip"),
+        _line(14, "Projection", "Win-Back Revenue", "winback"),
+        _line(15, "Projection", "Returns Savings", "ret"),
+        _line(16, "Projection", "New Customer Revenue Uplift", "new"),
+        _line(17, "Projection", "Total Projected Uplift", "vip + winback + ret + new"),
+        _line(18, "Projection", "Projected Total Revenue", "base_revenue + (vip + winback + ret + new)"),
+    ]
+) + "\nORDER BY line"

@@ -9,6 +9,7 @@ from salescope import schema as S
 from salescope.functions import month_key, round_half_even, week_start
 from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import product_sales
+from salescope.operators.rfm import RFM_CTE
 
 
 def _leader(df: DataFrame, name: str, value: Column, alias: str) -> DataFrame:
@@ -121,3 +122,12 @@ SELECT count(*) AS rows, 11 AS columns,
        count(DISTINCT CustomerID) FILTER (WHERE CustomerID <> 'Guest') AS customers,
        count(DISTINCT Country) AS countries
 FROM clean"""
+
+DIMENSION_VALUES_SQL = f"""WITH {RFM_CTE}
+SELECT DISTINCT dimension, value FROM (
+  SELECT 'country' AS dimension, Country AS value FROM clean WHERE Country IS NOT NULL
+  UNION ALL SELECT 'product', Description FROM clean WHERE IsProduct AND Description IS NOT NULL
+  UNION ALL SELECT 'week', strftime(date_trunc('week', InvoiceDate), '%Y-%m-%d') FROM clean
+  UNION ALL SELECT 'day', strftime(InvoiceDate, '%Y-%m-%d') FROM clean
+  UNION ALL SELECT 'segment', Segment FROM rfm)
+ORDER BY dimension, value"""
