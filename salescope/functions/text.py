@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from salescope.schema import NULL_TOKENS
 
-# Unicode white space at either end (Java's Unicode class plus the ASCII separators 0x1C-0x1F).
-_EDGE_WS = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# Unicode white space: the characters Python's str.strip() removes.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove Unicode white space at both ends; ``trim`` only removes spaces."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove Unicode white space at both ends; ``trim`` only removes spaces.
+
+    ``btrim`` with an explicit character set avoids a regular expression per row.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def casefold(c: Column) -> Column:

@@ -174,46 +174,41 @@ def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
     columns of the same aggregate, so there is no self-join.
     """
     threshold = max(1, int(min_sales))
-    rows = product_rows(df).filter(
-        F.col(S.QUANTITY).isNotNull()
-        & (F.col(S.QUANTITY) != 0)
-        & F.col(S.DESCRIPTION).isNotNull()
-        & (strip_ws(F.col(S.DESCRIPTION)) != "")
-    )
+    rows = product_rows(df)
     is_ret = F.col(S.QUANTITY) < 0
     if S.IS_RETURN in rows.columns:
         is_ret = _truthy(F.col(S.IS_RETURN), rows.schema[S.IS_RETURN].dataType) | is_ret
-    desc = strip_ws(F.col(S.DESCRIPTION))
-    if S.STOCK_CODE in rows.columns:
-        code = F.col(S.STOCK_CODE).cast("string")
-        has_code = code.isNotNull() & (strip_ws(code) != "")
-        key = F.when(has_code, F.concat(F.lit("code:"), casefold(code))).otherwise(
-            F.concat(F.lit("desc:"), casefold(desc))
-        )
-    else:
-        code = F.lit(None).cast("string")
-        key = F.concat(F.lit("desc:"), casefold(desc))
-    if S.INVOICE in rows.columns:
-        inv = F.nullif(strip_ws(F.col(S.INVOICE).cast("string")), F.lit(""))
-    else:
-        inv = F.lit(None).cast("string")
-
-    base = rows.select(
-        key.alias("product_key"),
+    code = F.col(S.STOCK_CODE).cast("string") if S.STOCK_CODE in rows.columns else F.lit(None).cast("string")
+    inv = strip_ws(F.col(S.INVOICE).cast("string")) if S.INVOICE in rows.columns else F.lit(None).cast("string")
+    # Strip each text column once, then filter on the stripped values.
+    stripped = rows.select(
+        F.col(S.QUANTITY).alias("qty"),
         is_ret.alias("is_ret"),
-        F.abs(F.col(S.QUANTITY)).alias("units"),
-        desc.alias("desc"),
-        inv.alias("inv"),
+        strip_ws(F.col(S.DESCRIPTION)).alias("desc"),
+        strip_ws(code).alias("code_s"),
         code.alias("code"),
+        F.nullif(inv, F.lit("")).alias("inv"),
+    ).filter(F.col("qty").isNotNull() & (F.col("qty") != 0) & F.col("desc").isNotNull() & (F.col("desc") != ""))
+    # The product key: the case-folded code, or the case-folded description when the code is
+    # blank; the flag keeps the two kinds of key apart.
+    by_code = F.col("code_s").isNotNull() & (F.col("code_s") != "")
+    base = stripped.select(
+        by_code.alias("key_is_code"),
+        casefold(F.when(by_code, F.col("code")).otherwise(F.col("desc"))).alias("key"),
+        "is_ret",
+        F.abs(F.col("qty")).alias("units"),
+        "desc",
+        "inv",
+        "code",
     )
     # One row per (product, side, invoice); rows without an invoice each count as their own.
-    per_invoice = base.groupBy("product_key", "is_ret", "inv").agg(
+    per_invoice = base.groupBy("key_is_code", "key", "is_ret", "inv").agg(
         F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines"), F.min("code").alias("code")
     )
     sale, ret = ~F.col("is_ret"), F.col("is_ret")
     tx = F.when(F.col("inv").isNull(), F.col("lines")).otherwise(F.lit(1))
     zero = F.lit(0).cast(T.DecimalType(22, 3))
-    per_product = per_invoice.groupBy("product_key").agg(
+    per_product = per_invoice.groupBy("key_is_code", "key").agg(
         F.min("code").alias(S.STOCK_CODE),
         F.coalesce(F.sum(F.when(sale, F.col("units"))), zero).cast(T.DecimalType(22, 3)).alias("SalesUnits"),
         F.coalesce(F.sum(F.when(ret, F.col("units"))), zero).cast(T.DecimalType(22, 3)).alias("ReturnedUnits"),
@@ -230,15 +225,16 @@ def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
     )
     labels = (
         base.filter(~F.col("is_ret"))
-        .groupBy("product_key", "desc")
+        .groupBy("key_is_code", "key", "desc")
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("product_key")
+        .groupBy("key_is_code", "key")
         .agg(F.min_by("desc", F.struct(-F.col("n"), F.col("desc"))).alias(S.DESCRIPTION))
     )
     rate = round_half_even(F.col("ReturnedUnits").cast("double") * 100.0 / F.col("SalesUnits").cast("double"), 2)
     return (
-        kept.join(labels, "product_key", "left")
+        kept.join(labels, ["key_is_code", "key"], "left")
         .withColumn("ReturnRate_pct", rate)
+        .withColumn("product_key", F.concat(F.when(F.col("key_is_code"), "code:").otherwise("desc:"), F.col("key")))
         .orderBy(*risk_order())
         .select(
             S.DESCRIPTION,
