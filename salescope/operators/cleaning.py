@@ -148,7 +148,7 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(S.YEAR_MONTH, month_key(F.col(S.INVOICE_DATE)))
 
 
-# Reference SQL (DuckDB, over a view named invoice_lines): the clean rows as a
+# Equivalent DuckDB SQL (over a view named invoice_lines): the clean rows as a
 # common table expression ``clean``, used to state each analysis independently.
 STRIP_SQL = r"regexp_replace({0}, '^[\s\x{{0B}}\x{{1C}}-\x{{1F}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{1C}}-\x{{1F}}\x{{85}}\p{{Z}}]+$', '', 'g')"
 

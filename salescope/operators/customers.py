@@ -213,7 +213,7 @@ def approx_clv_percentiles(clv: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ).select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("percentile"), "value")
 
 
-# Reference SQL (DuckDB) for the analyses above, stated over the clean rows.
+# Equivalent DuckDB SQL for the analyses above, stated over the clean rows.
 COUNTRY_PERFORMANCE_SQL = f"""WITH {CLEAN_ROWS_CTE}
 SELECT Country, sum(Revenue) AS Revenue, count(DISTINCT CustomerID) AS UniqueCustomers, count(DISTINCT Invoice) AS Orders
 FROM clean WHERE Country IS NOT NULL GROUP BY Country ORDER BY Revenue DESC, Country"""

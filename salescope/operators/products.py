@@ -286,7 +286,7 @@ def public_return_rates(rates: DataFrame) -> DataFrame:
     return rates.select(*RETURN_RATE_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the analyses above, stated over the clean rows.
+# Equivalent DuckDB SQL for the analyses above, stated over the clean rows.
 _SALES = "clean WHERE IsProduct AND NOT IsReturn AND Revenue > 0"
 
 TOP_PRODUCTS_SQL = f"""WITH {CLEAN_ROWS_CTE}

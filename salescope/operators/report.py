@@ -84,7 +84,7 @@ def recommendations_for_report(recs: DataFrame) -> DataFrame:
     ).orderBy("position")
 
 
-# Reference SQL (DuckDB) for the executive summary, over the raw tables.
+# Equivalent DuckDB SQL for the executive summary, over the raw tables.
 def _line(n: int, section: str, metric: str, value: str, text: str = "NULL") -> str:
     return f"SELECT {n} AS line, '{section}' AS section, '{metric}' AS metric, CAST({value} AS DOUBLE) AS value, {text} AS text_value FROM k, p"
 

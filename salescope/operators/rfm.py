@@ -172,7 +172,7 @@ def segment_drilldown(scored: DataFrame, segments=("At Risk", "Champions")) -> D
     return scored.filter(F.col("Segment").isin(list(segments)))
 
 
-# Reference SQL (DuckDB) for the scores above, stated over the clean rows.
+# Equivalent DuckDB SQL for the scores above, stated over the clean rows.
 RFM_METRICS_CTE = f"""{CLEAN_ROWS_CTE},
 per_customer AS (SELECT CustomerID, max(InvoiceDate) AS last, count(DISTINCT Invoice) AS Frequency, sum(Revenue) AS Monetary
                  FROM clean WHERE IsProduct AND NOT IsReturn AND Revenue > 0 AND CustomerID <> 'Guest'

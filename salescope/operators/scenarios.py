@@ -114,7 +114,7 @@ def default_scenario(spark: SparkSession) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the pools and projections above.
+# Equivalent DuckDB SQL for the pools and projections above.
 SCENARIO_BASES_CTE = f"""{RFM_CTE},
 raw_bases AS (
   SELECT (SELECT round_even(CAST(sum(Revenue) AS DOUBLE) * 100, 0) / 100 FROM clean) AS base_revenue,

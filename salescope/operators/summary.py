@@ -21,8 +21,8 @@ def _leader(df: DataFrame, name: str, value: Column, alias: str) -> DataFrame:
 def kpi_summary(df: DataFrame) -> DataFrame:
     """Total revenue, orders, average order value, known customers, top country, best product, return rate.
 
-    Several small aggregates of the same clean rows; Spark reuses the shared
-    shuffle of the clean table between them.
+    Several small aggregates of the same clean rows, joined as one-row tables;
+    over a published clean table each is a column-pruned scan.
     """
     base = df.agg(
         F.sum(S.REVENUE).alias("_revenue"),
@@ -99,7 +99,7 @@ def approx_monthly_customers(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the analyses above, stated over the clean rows.
+# Equivalent DuckDB SQL for the analyses above, stated over the clean rows.
 KPI_SUMMARY_SQL = f"""WITH {CLEAN_ROWS_CTE},
 base AS (SELECT sum(Revenue) AS rev, count(DISTINCT Invoice) AS orders,
                 count(DISTINCT CustomerID) FILTER (WHERE CustomerID <> 'Guest') AS customers,

@@ -42,12 +42,20 @@ def _input_signature(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(entries))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def published_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of ``data_dir``'s export, published once per session and input version."""
     source = table_path(data_dir, INVOICE_LINES)
     key = (spark.sparkContext.applicationId, source, _input_signature(spark, source))
     with _LOCK:
         path = _PUBLISHED.get(key)
+        if path is not None and not _exists(spark, path):
+            path = None
         if path is None:
             path = fresh_output_dir(spark, "clean-lines")
             clean = clean_transactions(spread_small_scan(read_invoice_lines(spark, data_dir)))
