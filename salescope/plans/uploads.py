@@ -54,8 +54,12 @@ def source_findings(decoded: DataFrame) -> DataFrame:
         F.col("error").alias("detail"),
         F.lit(False).alias("valid"),
     )
-    findings = found.unionByName(rejected)
-    meta = headers.select("source", "path", "kind")
+    # Validity over all findings of a source: a decoding failure part-way through a
+    # file invalidates the findings of the rows read before it.
+    findings = found.unionByName(rejected).withColumn(
+        "valid", ~F.max(F.col("severity") == "error").over(Window.partitionBy("source"))
+    )
+    meta = headers.select("source", "path", "kind").distinct()
     with_meta = findings.join(meta, "source")
     # A workbook is accepted only when all of its sheets are valid; its findings are few.
     workbook_ok = F.min(F.col("valid").cast("int")).over(Window.partitionBy("path")) == 1

@@ -93,7 +93,7 @@ BAD_BOOK = make_xlsx(
 
 
 def test_csv_decoding_keeps_text_and_maps_headers():
-    rows = U.decode_file("/in/a.CSV", CSV_TEXT.encode("utf-8"))
+    rows = list(U.decode_file("/in/a.CSV", CSV_TEXT.encode("utf-8")))
     header = rows[0]
     assert header["record"] == 0 and header["precleaned"] is False
     assert header["header"] == ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
@@ -106,7 +106,7 @@ def test_csv_decoding_keeps_text_and_maps_headers():
 
 
 def test_xlsx_decoding_of_numbers_and_dates():
-    rows = U.decode_file("/in/b.xlsx", GOOD_BOOK)
+    rows = list(U.decode_file("/in/b.xlsx", GOOD_BOOK))
     heads = [r for r in rows if r["record"] == 0]
     assert [h["sheet"] for h in heads] == ["Year 2024", "Year 2025"]
     data = [r for r in rows if r["record"] > 0]
@@ -120,8 +120,8 @@ def test_xlsx_decoding_of_numbers_and_dates():
 
 
 def test_unsupported_and_corrupt_files_become_findings():
-    assert U.decode_file("/in/c.xls", b"\xd0\xcf")[0]["error"] == "unsupported file type"
-    broken = U.decode_file("/in/d.xlsx", b"not a zip")
+    assert list(U.decode_file("/in/c.xls", b"\xd0\xcf"))[0]["error"] == "unsupported file type"
+    broken = list(U.decode_file("/in/d.xlsx", b"not a zip"))
     assert len(broken) == 1 and broken[0]["error"]
 
 
@@ -185,3 +185,31 @@ def test_upload_job_publishes_clean_rows(spark, files, tmp_path):
     # A rerun replaces the outputs instead of appending.
     jobs.run_upload_ingest(files, str(tmp_path / "run"))
     assert spark.read.parquet(out["clean"]).count() == len(rows)
+
+
+def test_workbook_failing_part_way_is_rejected_whole(spark):
+    good = make_xlsx({"Year 2024": [HEADER, [6001, "K1", "Kettle", 1, 45292.5, 20, 5.0, "Peru"]]}, date_col=4)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as src, zipfile.ZipFile(buf, "w") as dst:
+        for item in src.infolist():
+            data = src.read(item.filename)
+            if item.filename == "xl/workbook.xml":
+                data = data.replace(b"</sheets>", b'<sheet name="Broken" sheetId="2" r:id="rId2"/></sheets>')
+            if item.filename == "xl/_rels/workbook.xml.rels":
+                data = data.replace(
+                    b"</Relationships>",
+                    b'<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/></Relationships>',
+                )
+            dst.writestr(item, data)
+        # Made-up damaged sheet: the XML stops in the middle of a row.
+        dst.writestr("xl/worksheets/sheet2.xml", "<worksheet><sheetData><row r=\"1\"><c r=\"A1\"")
+    content = buf.getvalue()
+    decoded = list(U.decode_file("/in/half.xlsx", content))
+    assert decoded[-1]["error"]
+    files = spark.createDataFrame(
+        [("/in/half.xlsx", dt.datetime(2024, 8, 1), len(content), content)],
+        "path string, modificationTime timestamp, length long, content binary",
+    )
+    findings = jobs.source_findings(U.decode_uploads(files)).collect()
+    assert findings and not any(r.accepted for r in findings)
+    assert any(r.check == "unreadable" for r in findings)
