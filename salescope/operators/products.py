@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope import schema as S
-from salescope.functions import casefold, month_key, round_half_even, strip_ws
+from salescope.functions import casefold, round_half_even, strip_ws
 from salescope.operators.cleaning import CLEAN_ROWS_CTE, STRIP_SQL
 from salescope.operators.filters import filter_descriptions, product_rows, product_sales
 
