@@ -84,15 +84,15 @@ def score_rfm(metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persis
     metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     n = metrics.count()
     k = min(4, n)
-    ranks = []
+    # The ranks are chained on the customer table itself (a rank keeps every
+    # column), so no join back on CustomerID is needed: one exchange per metric.
+    ranked = metrics
     for metric in ("Recency", "Frequency", "Monetary"):
-        r = exact_rank(
-            metrics.select(S.CUSTOMER_ID, metric), [metric, S.CUSTOMER_ID], "_r", rows_per_bucket, count=n
-        )
-        ranks.append(r.select(S.CUSTOMER_ID, F.col("_r").alias(f"_r_{metric}")))
-    joined = metrics
-    for r in ranks:
-        joined = joined.join(r, S.CUSTOMER_ID)
+        ranked = exact_rank(ranked, [metric, S.CUSTOMER_ID], f"_r_{metric}", rows_per_bucket, count=n)
+        if metric != "Monetary":
+            # The next rank reads this one several times (sample, sizes, window).
+            ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    joined = ranked
     if n <= 1:
         rs = fs = ms = F.lit(1)
     else:

@@ -53,3 +53,17 @@ def test_bucket_formula_equals_qcut(spark, n):
     df = spark.createDataFrame([(r,) for r in range(1, n + 1)], "r long")
     got = [row[0] for row in df.select(_bucket(df.r, n, k)).collect()]
     assert got == list(expected)
+
+
+def test_rfm_scores_do_not_depend_on_bucketing(spark):
+    import os
+
+    from salescope.operators import rfm
+    from salescope.plans import analytics
+    from tests.conftest import assert_rows_equal, data_root
+
+    clean = analytics.clean_lines(spark, os.path.join(data_root(), "sf0.001"))
+    one_bucket = rfm.rfm(clean).collect()
+    many_buckets = rfm.rfm(clean, rows_per_bucket=9).collect()
+    assert len(one_bucket) > 20
+    assert_rows_equal(many_buckets, one_bucket, ordered=True)
