@@ -24,6 +24,7 @@ from salescope.functions import elapsed_whole_days, round_half_even
 from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import known_customer_rows, product_sales
 from salescope.operators.ranking import ROWS_PER_BUCKET, exact_rank
+from salescope.session import fresh_output_dir
 
 
 def rfm_metrics(df: DataFrame, reference_date=None) -> DataFrame:
@@ -78,8 +79,9 @@ def segment_of(r: Column, f: Column, m: Column, frequency: Column) -> Column:
 def score_rfm(metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persist: bool = True) -> DataFrame:
     """Score customers 1-4 on each metric and assign a segment; sorted by RFM_Score descending.
 
-    The metrics are persisted while the three ranks are taken, and the scored
-    table is persisted for the rules, scenarios and reports that read it.
+    The metrics are persisted while the three ranks are taken; the scored
+    table is written once to the shared folder for the rules, scenarios and
+    reports that read it.
     """
     metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     n = metrics.count()
@@ -87,11 +89,13 @@ def score_rfm(metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persis
     # The ranks are chained on the customer table itself (a rank keeps every
     # column), so no join back on CustomerID is needed: one exchange per metric.
     ranked = metrics
+    intermediates = [metrics]
     for metric in ("Recency", "Frequency", "Monetary"):
         ranked = exact_rank(ranked, [metric, S.CUSTOMER_ID], f"_r_{metric}", rows_per_bucket, count=n)
         if metric != "Monetary":
             # The next rank reads this one several times (sample, sizes, window).
             ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+            intermediates.append(ranked)
     joined = ranked
     if n <= 1:
         rs = fs = ms = F.lit(1)
@@ -111,10 +115,18 @@ def score_rfm(metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persis
     scored = scored.withColumn("RFM_Score", F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).withColumn(
         "Segment", segment_of(F.col("R_Score"), F.col("F_Score"), F.col("M_Score"), F.col("Frequency"))
     )
-    scored = scored.orderBy(F.col("RFM_Score").desc(), F.col(S.CUSTOMER_ID).asc())
-    if persist:
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    return scored
+    order = (F.col("RFM_Score").desc(), F.col(S.CUSTOMER_ID).asc())
+    if not persist:
+        return scored.orderBy(*order)
+    # Written once as a table in the shared folder: the rules, scenarios and
+    # report read a plain scan of it, the lineage of ranks and persisted
+    # intermediates is cut, and a lost executor cannot change any score.
+    spark = scored.sparkSession
+    path = fresh_output_dir(spark, "rfm-scores")
+    scored.write.mode("overwrite").parquet(path)
+    for frame in intermediates:
+        frame.unpersist()
+    return spark.read.parquet(path).orderBy(*order)
 
 
 def rfm(df: DataFrame, reference_date=None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:

@@ -9,12 +9,15 @@ Parquet table instead of re-parsing the export; the operators in
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import cleaning, customers, filters, products, returns, revenue, rfm, rules, scenarios, summary, validation
 from salescope.operators import report as report_ops
 from salescope.plans.store import published_clean_lines
+from salescope.session import fresh_output_dir
 from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines, read_scenarios, spread_small_scan
 
 
@@ -147,7 +150,11 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _persisted_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_lifetime_value(clean_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Customer values written once to the shared folder: ranks and percentiles read them several times."""
+    clv = customers.customer_lifetime_value(clean_lines(spark, data_dir))
+    path = fresh_output_dir(spark, "customer-values")
+    clv.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def churned_customers(spark: SparkSession, data_dir: str, days_threshold: int = 90) -> DataFrame:
@@ -242,41 +249,77 @@ def segment_drilldown(spark: SparkSession, data_dir: str, segments=("At Risk", "
 
 
 class RuleInputs:
-    """Inputs the eight rules share: clean lines and scored customers, each computed once."""
+    """Inputs the eight rules share: clean lines and scored customers, each computed once.
+
+    Each rule's plan is built once per instance; the one-row RFM totals every
+    rule reads are kept in memory so the union of all rules computes them once.
+    """
 
     def __init__(self, clean: DataFrame, reference_date=None):
         self.clean = clean
         self.scored = rfm.rfm(clean, reference_date)
-        self.totals = rules.scored_totals(self.scored)
+        self.totals = rules.scored_totals(self.scored).persist(StorageLevel.MEMORY_AND_DISK)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "RuleInputs":
         return cls(_shared_clean(spark, data_dir))
 
-    def champions(self) -> DataFrame:
+    @cached_property
+    def _champions(self) -> DataFrame:
         return rules.rule_champions(self.totals)
 
-    def at_risk(self) -> DataFrame:
+    @cached_property
+    def _at_risk(self) -> DataFrame:
         return rules.rule_at_risk(self.totals)
 
-    def potential_loyalists(self) -> DataFrame:
+    @cached_property
+    def _potential_loyalists(self) -> DataFrame:
         return rules.rule_potential_loyalists(self.totals)
 
-    def high_returns(self) -> DataFrame:
+    @cached_property
+    def _high_returns(self) -> DataFrame:
         return rules.rule_high_returns(products.product_return_rate(self.clean), self.totals)
 
-    def low_revenue(self) -> DataFrame:
+    @cached_property
+    def _low_revenue(self) -> DataFrame:
         return rules.rule_low_revenue(products.worst_products(self.clean, 20), self.totals)
 
-    def peak_hours(self) -> DataFrame:
+    @cached_property
+    def _peak_hours(self) -> DataFrame:
         return rules.rule_peak_hours(self.clean, self.totals)
 
-    def one_time_buyers(self) -> DataFrame:
+    @cached_property
+    def _one_time_buyers(self) -> DataFrame:
         return rules.rule_one_time_buyers(self.totals)
 
-    def return_spike(self) -> DataFrame:
+    @cached_property
+    def _return_spike(self) -> DataFrame:
         return rules.rule_return_spike(returns.return_rate_over_time(self.clean), self.totals)
 
+    def champions(self) -> DataFrame:
+        return self._champions
+
+    def at_risk(self) -> DataFrame:
+        return self._at_risk
+
+    def potential_loyalists(self) -> DataFrame:
+        return self._potential_loyalists
+
+    def high_returns(self) -> DataFrame:
+        return self._high_returns
+
+    def low_revenue(self) -> DataFrame:
+        return self._low_revenue
+
+    def peak_hours(self) -> DataFrame:
+        return self._peak_hours
+
+    def one_time_buyers(self) -> DataFrame:
+        return self._one_time_buyers
+
+    def return_spike(self) -> DataFrame:
+        return self._return_spike
+
     def all_rules(self) -> list[DataFrame]:
         return [
             self.champions(),
@@ -289,9 +332,13 @@ class RuleInputs:
             self.return_spike(),
         ]
 
-    def recommendations(self) -> DataFrame:
+    @cached_property
+    def _recommendations(self) -> DataFrame:
         return rules.recommendations(self.all_rules())
 
+    def recommendations(self) -> DataFrame:
+        return self._recommendations
+
 
 def rule_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RuleInputs.from_dir(spark, data_dir).champions()
