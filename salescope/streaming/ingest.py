@@ -81,7 +81,15 @@ class CleanTableSink:
             return
         earlier = self._earlier(spark, self.table_path, months, batch_id)
         keys = [S.YEAR_MONTH, *S.CLEAN_COLUMNS]
-        fresh = cleaned if earlier is None else _null_safe_anti(cleaned, earlier.select(*keys), keys)
+        if earlier is None:
+            fresh = cleaned
+        else:
+            # Only earlier rows with an invoice time present in the batch can be
+            # copies.  The batch's keys are small, so the semi join filters the
+            # month's rows where they are read instead of shuffling them all.
+            stamps = cleaned.select(S.YEAR_MONTH, S.INVOICE_DATE).distinct()
+            candidates = earlier.select(*keys).join(stamps, [S.YEAR_MONTH, S.INVOICE_DATE], "left_semi")
+            fresh = _null_safe_anti(cleaned, candidates, keys)
         fresh = fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).persist()
         (
             fresh.write.mode("overwrite")
@@ -101,8 +109,11 @@ class CleanTableSink:
         invoices = fresh.filter(F.col(S.INVOICE).isNotNull()).select(month, S.INVOICE).distinct()
         customers = fresh.select(month, S.CUSTOMER_ID).distinct()
         if earlier is not None:
-            invoices = invoices.join(earlier.select(month, S.INVOICE).distinct(), [month, S.INVOICE], "left_anti")
-            customers = customers.join(earlier.select(month, S.CUSTOMER_ID).distinct(), [month, S.CUSTOMER_ID], "left_anti")
+            # Earlier keys are narrowed to the batch's own keys before the anti join.
+            seen_invoices = earlier.select(month, S.INVOICE).join(invoices, [month, S.INVOICE], "left_semi").distinct()
+            seen_customers = earlier.select(month, S.CUSTOMER_ID).join(customers, [month, S.CUSTOMER_ID], "left_semi").distinct()
+            invoices = invoices.join(seen_invoices, [month, S.INVOICE], "left_anti")
+            customers = customers.join(seen_customers, [month, S.CUSTOMER_ID], "left_anti")
         deltas = (
             revenue.join(invoices.groupBy(month).agg(F.count(F.lit(1)).alias("Orders")), month, "left")
             .join(customers.groupBy(month).agg(F.count(F.lit(1)).alias("Customers")), month, "left")
