@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope import schema as S
-from salescope.functions import round_half_even
-from salescope.operators.revenue import revenue_by_hour, revenue_by_weekday
+from salescope.functions import hour_of_day, month_key, round_half_even, weekday_index, weekday_name
 
 IMPACT_TYPE = "Heuristic estimate"
 COMMON_COLUMNS = ("rule", "type", "segment", "title", "message", "impact_pct", "priority", "impact_type")
@@ -70,6 +70,77 @@ def scored_totals(scored: DataFrame) -> DataFrame:
     )
 
 
+def line_evidence(clean: DataFrame) -> DataFrame:
+    """One pass over the clean lines for every line-level rule input.
+
+    A single ``GROUPING SETS`` aggregate yields revenue per hour of day, per
+    weekday, return counts and losses per month, and sales revenue per product
+    description; each row carries the ``set`` it belongs to.  One scan and one
+    exchange replace four, and the result is small (bounded by the calendar
+    and the number of descriptions).
+    """
+    ts = F.col(S.INVOICE_DATE)
+    sale = F.col(S.IS_PRODUCT) & ~F.col(S.IS_RETURN) & (F.col(S.REVENUE) > 0)
+    base = clean.select(
+        hour_of_day(ts).alias("Hour"),
+        weekday_index(ts).alias("DayIndex"),
+        month_key(ts).alias(S.YEAR_MONTH),
+        F.when(sale, F.col(S.DESCRIPTION)).alias("SaleDescription"),
+        F.col(S.REVENUE),
+        F.col(S.IS_RETURN),
+    )
+    sets = [["Hour"], ["DayIndex"], [S.YEAR_MONTH], ["SaleDescription"]]
+    agg = base.groupingSets(sets, "Hour", "DayIndex", S.YEAR_MONTH, "SaleDescription").agg(
+        F.sum(S.REVENUE).alias("Revenue"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(S.IS_RETURN)).alias("return_rows"),
+        F.sum(F.when(F.col(S.IS_RETURN), F.col(S.REVENUE))).alias("returned"),
+        F.grouping_id("Hour", "DayIndex", S.YEAR_MONTH, "SaleDescription").alias("_gid"),
+    )
+    # grouping_id sets a bit for every column not grouped: the four sets differ in one bit each.
+    kind = (
+        F.when(F.col("_gid") == 0b0111, "hour")
+        .when(F.col("_gid") == 0b1011, "weekday")
+        .when(F.col("_gid") == 0b1101, "month")
+        .otherwise("product")
+    )
+    return agg.withColumn("set", kind).drop("_gid")
+
+
+def hours_from(evidence: DataFrame) -> DataFrame:
+    """``Hour, Revenue`` per hour of day that has rows."""
+    return evidence.filter(F.col("set") == "hour").select("Hour", "Revenue")
+
+
+def weekdays_from(evidence: DataFrame) -> DataFrame:
+    """``DayOfWeek, DayIndex, Revenue`` per weekday that has rows."""
+    return evidence.filter(F.col("set") == "weekday").select(
+        weekday_name(F.col("DayIndex")).alias("DayOfWeek"), "DayIndex", "Revenue"
+    )
+
+
+def monthly_returns_from(evidence: DataFrame) -> DataFrame:
+    """The monthly return table (as ``return_rate_over_time``) from the evidence."""
+    zero = F.lit(0).cast(T.DecimalType(37, 7))
+    return evidence.filter(F.col("set") == "month").select(
+        S.YEAR_MONTH,
+        F.col("rows").alias("TotalRows"),
+        F.col("return_rows").alias("ReturnRows"),
+        F.abs(F.coalesce(F.col("returned"), zero)).alias("RevenueLost"),
+        round_half_even(F.col("return_rows") * 100.0 / F.col("rows"), 2).alias("ReturnRate_pct"),
+    )
+
+
+def weakest_products_from(evidence: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` descriptions with the lowest positive sales revenue (as ``worst_products``)."""
+    return (
+        evidence.filter((F.col("set") == "product") & F.col("SaleDescription").isNotNull() & (F.col("Revenue") > 0))
+        .select(F.col("SaleDescription").alias(S.DESCRIPTION), "Revenue")
+        .orderBy(F.col("Revenue").asc(), F.col(S.DESCRIPTION).asc())
+        .limit(n)
+    )
+
+
 def rule_champions(totals: DataFrame) -> DataFrame:
     share = round_half_even(F.col("champ_m") * 100.0 / F.col("total"), 1)
     ev = totals.withColumn("share_pct", share)
@@ -191,9 +262,12 @@ def rule_low_revenue(worst: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def rule_peak_hours(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Two hours carrying at least 40% of net revenue (over ``revenue_by_hour`` of the clean rows)."""
-    hours = revenue_by_hour(df)
+def rule_peak_hours(hours: DataFrame, weekdays: DataFrame, totals: DataFrame) -> DataFrame:
+    """Two hours carrying at least 40% of net revenue.
+
+    ``hours`` has ``Hour, Revenue`` per hour with rows (as ``revenue_by_hour``);
+    ``weekdays`` has ``DayOfWeek, DayIndex, Revenue`` (as ``revenue_by_weekday``).
+    """
     # At most 24 hour rows: the ordering window is over the hour table only.
     top2 = hours.withColumn(
         "_pos", F.row_number().over(Window.orderBy(F.col("Revenue").desc(), F.col("Hour").asc()))
@@ -205,7 +279,7 @@ def rule_peak_hours(df: DataFrame, totals: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_pos") <= 2, F.col("Hour"))).alias("hour_2_raw"),
         F.count_if(F.col("_pos") <= 2).alias("_k"),
     ).withColumn("hour_2", F.when(F.col("_k") >= 2, F.col("hour_2_raw")))
-    days = revenue_by_weekday(df).filter(F.col("Revenue").isNotNull())
+    days = weekdays.filter(F.col("Revenue").isNotNull())
     day_ev = days.agg(F.min_by("DayOfWeek", F.struct(-F.col("Revenue"), F.col("DayIndex"))).alias("peak_day"))
     share = round_half_even(F.col("top2") * 100.0 / F.col("hours_total"), 1)
     ev = hour_ev.crossJoin(day_ev).crossJoin(totals.select("n")).withColumn("share_pct", share)

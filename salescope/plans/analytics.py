@@ -259,6 +259,8 @@ class RuleInputs:
         self.clean = clean
         self.scored = rfm.rfm(clean, reference_date)
         self.totals = rules.scored_totals(self.scored).persist(StorageLevel.MEMORY_AND_DISK)
+        # Hours, weekdays, monthly returns and product sales in one pass; small, so kept in memory.
+        self.evidence = rules.line_evidence(clean).persist(StorageLevel.MEMORY_AND_DISK)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "RuleInputs":
@@ -282,11 +284,13 @@ class RuleInputs:
 
     @cached_property
     def _low_revenue(self) -> DataFrame:
-        return rules.rule_low_revenue(products.worst_products(self.clean, 20), self.totals)
+        return rules.rule_low_revenue(rules.weakest_products_from(self.evidence, 20), self.totals)
 
     @cached_property
     def _peak_hours(self) -> DataFrame:
-        return rules.rule_peak_hours(self.clean, self.totals)
+        return rules.rule_peak_hours(
+            rules.hours_from(self.evidence), rules.weekdays_from(self.evidence), self.totals
+        )
 
     @cached_property
     def _one_time_buyers(self) -> DataFrame:
@@ -294,7 +298,7 @@ class RuleInputs:
 
     @cached_property
     def _return_spike(self) -> DataFrame:
-        return rules.rule_return_spike(returns.return_rate_over_time(self.clean), self.totals)
+        return rules.rule_return_spike(rules.monthly_returns_from(self.evidence), self.totals)
 
     def champions(self) -> DataFrame:
         return self._champions

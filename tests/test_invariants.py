@@ -93,3 +93,20 @@ def test_quantities_parse_like_plain_decimals(spark, values):
             return None
 
     assert got == [rule(v) for v in values]
+
+
+def test_fused_rule_evidence_equals_the_separate_analyses(clean):
+    from salescope.operators import products, rules
+
+    evidence = rules.line_evidence(clean).cache()
+    assert_rows_equal(
+        rules.hours_from(evidence).collect(), revenue.revenue_by_hour(clean).select("Hour", "Revenue").collect()
+    )
+    weekdays = revenue.revenue_by_weekday(clean).filter(F.col("Revenue").isNotNull()).select("DayOfWeek", "DayIndex", "Revenue")
+    assert_rows_equal(rules.weekdays_from(evidence).collect(), weekdays.collect())
+    assert_rows_equal(rules.monthly_returns_from(evidence).collect(), returns.return_rate_over_time(clean).collect())
+    assert_rows_equal(
+        rules.weakest_products_from(evidence, 20).collect(),
+        products.worst_products(clean, 20).select("Description", "Revenue").collect(),
+        ordered=True,
+    )
