@@ -21,38 +21,54 @@ def _leader(df: DataFrame, name: str, value: Column, alias: str) -> DataFrame:
 def kpi_summary(df: DataFrame) -> DataFrame:
     """Total revenue, orders, average order value, known customers, top country, best product, return rate.
 
-    Several small aggregates of the same clean rows, joined as one-row tables;
-    over a published clean table each is a column-pruned scan.
+    One ``GROUPING SETS`` aggregate reads the clean rows once: per invoice,
+    per country, per product-sale description, per customer and the grand
+    total.  A one-row aggregate over that result picks every figure, so
+    distinct counts are group counts and leaders are arg-max picks.
     """
-    base = df.agg(
-        F.sum(S.REVENUE).alias("_revenue"),
-        F.countDistinct(S.INVOICE).alias("total_orders"),
-        F.countDistinct(F.when(F.col(S.CUSTOMER_ID) != S.GUEST, F.col(S.CUSTOMER_ID))).alias("unique_customers"),
+    sale = F.col(S.IS_PRODUCT) & ~F.col(S.IS_RETURN) & (F.col(S.REVENUE) > 0)
+    base = df.select(
+        F.col(S.INVOICE),
+        F.col(S.COUNTRY),
+        F.when(sale, F.col(S.DESCRIPTION)).alias("SaleDescription"),
+        F.col(S.CUSTOMER_ID),
+        F.col(S.REVENUE),
+        F.col(S.IS_RETURN),
+    )
+    keys = [S.INVOICE, S.COUNTRY, "SaleDescription", S.CUSTOMER_ID]
+    grouped = base.groupingSets([[S.INVOICE], [S.COUNTRY], ["SaleDescription"], [S.CUSTOMER_ID], []], *keys).agg(
+        F.sum(S.REVENUE).alias("_rev"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(S.IS_RETURN)).alias("_returns"),
+        F.grouping_id(*keys).alias("_gid"),
     )
-    per_invoice = (
-        df.filter(F.col(S.INVOICE).isNotNull())
-        .groupBy(S.INVOICE)
-        .agg(F.sum(S.REVENUE).alias("_inv"))
-        .agg(F.avg(F.col("_inv").cast("double")).alias("_aov"))
+    # grouping_id has a bit per key not grouped (first key highest).
+    by_invoice = (F.col("_gid") == 0b0111) & F.col(S.INVOICE).isNotNull()
+    by_country = (F.col("_gid") == 0b1011) & F.col(S.COUNTRY).isNotNull()
+    by_product = (F.col("_gid") == 0b1101) & F.col("SaleDescription").isNotNull()
+    by_customer = (F.col("_gid") == 0b1110) & (F.col(S.CUSTOMER_ID) != S.GUEST)
+    total = F.col("_gid") == 0b1111
+    picked = grouped.agg(
+        F.max(F.when(total, F.col("_rev"))).alias("_revenue"),
+        F.count_if(by_invoice).alias("total_orders"),
+        F.avg(F.when(by_invoice, F.col("_rev").cast("double"))).alias("_aov"),
+        F.count_if(by_customer).alias("unique_customers"),
+        F.min_by(F.when(by_country, F.col(S.COUNTRY)), F.when(by_country, F.struct(-F.col("_rev"), F.col(S.COUNTRY)))).alias("top_country"),
+        F.min_by(
+            F.when(by_product, F.col("SaleDescription")), F.when(by_product, F.struct(-F.col("_rev"), F.col("SaleDescription")))
+        ).alias("best_product"),
+        F.max(F.when(total, F.col("_rows"))).alias("_n"),
+        F.max(F.when(total, F.col("_returns"))).alias("_r"),
     )
-    country = _leader(df, S.COUNTRY, F.col(S.REVENUE), "top_country")
-    product = _leader(product_sales(df), S.DESCRIPTION, F.col(S.REVENUE), "best_product")
-    rate = F.when(F.col("_rows") > 0, round_half_even(F.col("_returns") * 100.0 / F.col("_rows"), 2))
-    return (
-        base.crossJoin(per_invoice)
-        .crossJoin(country)
-        .crossJoin(product)
-        .select(
-            round_half_even(F.col("_revenue"), 2).alias("total_revenue"),
-            F.col("total_orders").cast("long"),
-            round_half_even(F.col("_aov"), 2).alias("avg_order_value"),
-            F.col("unique_customers").cast("long"),
-            "top_country",
-            "best_product",
-            rate.alias("return_rate_pct"),
-        )
+    rate = F.when(F.col("_n") > 0, round_half_even(F.col("_r") * 100.0 / F.col("_n"), 2))
+    return picked.select(
+        round_half_even(F.col("_revenue"), 2).alias("total_revenue"),
+        F.col("total_orders").cast("long"),
+        round_half_even(F.col("_aov"), 2).alias("avg_order_value"),
+        F.col("unique_customers").cast("long"),
+        "top_country",
+        "best_product",
+        rate.alias("return_rate_pct"),
     )
 
 
