@@ -88,14 +88,22 @@ def score_rfm(metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persis
     k = min(4, n)
     # The ranks are chained on the customer table itself (a rank keeps every
     # column), so no join back on CustomerID is needed: one exchange per metric.
-    ranked = metrics
     intermediates = [metrics]
-    for metric in ("Recency", "Frequency", "Monetary"):
-        ranked = exact_rank(ranked, [metric, S.CUSTOMER_ID], f"_r_{metric}", rows_per_bucket, count=n)
-        if metric != "Monetary":
-            # The next rank reads this one several times (sample, sizes, window).
-            ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-            intermediates.append(ranked)
+    if n <= rows_per_bucket:
+        # Few enough customers for one sorted bucket: the three ranks are
+        # windows over the same single exchange (at most rows_per_bucket rows).
+        def rank_by(metric: str) -> Column:
+            return F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col(metric), F.col(S.CUSTOMER_ID)))
+
+        ranked = metrics.select("*", *[rank_by(m).alias(f"_r_{m}") for m in ("Recency", "Frequency", "Monetary")])
+    else:
+        ranked = metrics
+        for metric in ("Recency", "Frequency", "Monetary"):
+            ranked = exact_rank(ranked, [metric, S.CUSTOMER_ID], f"_r_{metric}", rows_per_bucket, count=n)
+            if metric != "Monetary":
+                # The next rank reads this one several times (sample, sizes, window).
+                ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+                intermediates.append(ranked)
     joined = ranked
     if n <= 1:
         rs = fs = ms = F.lit(1)
