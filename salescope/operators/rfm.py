@@ -76,7 +76,9 @@ def segment_of(r: Column, f: Column, m: Column, frequency: Column) -> Column:
     )
 
 
-def score_rfm(metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persist: bool = True) -> DataFrame:
+def score_rfm(
+    metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persist: bool = True, path: str | None = None
+) -> DataFrame:
     """Score customers 1-4 on each metric and assign a segment; sorted by RFM_Score descending.
 
     The metrics are persisted while the three ranks are taken; the scored
@@ -130,16 +132,25 @@ def score_rfm(metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persis
     # report read a plain scan of it, the lineage of ranks and persisted
     # intermediates is cut, and a lost executor cannot change any score.
     spark = scored.sparkSession
-    path = fresh_output_dir(spark, "rfm-scores")
+    path = path or fresh_output_dir(spark, "rfm-scores")
     scored.write.mode("overwrite").parquet(path)
     for frame in intermediates:
         frame.unpersist()
-    return spark.read.parquet(path).orderBy(*order)
+    return read_scores(spark, path)
 
 
-def rfm(df: DataFrame, reference_date=None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Scored customer table from clean rows: metrics, three exact ranks, scores and segment."""
-    return score_rfm(rfm_metrics(df, reference_date), rows_per_bucket)
+def read_scores(spark, path: str) -> DataFrame:
+    """A written scored-customer table, ordered by RFM_Score descending then CustomerID."""
+    return spark.read.parquet(path).orderBy(F.col("RFM_Score").desc(), F.col(S.CUSTOMER_ID).asc())
+
+
+def rfm(df: DataFrame, reference_date=None, rows_per_bucket: int = ROWS_PER_BUCKET, path: str | None = None) -> DataFrame:
+    """Scored customer table from clean rows: metrics, three exact ranks, scores and segment.
+
+    The table is written to ``path`` (a fresh folder in the shared folder by
+    default) and read back.
+    """
+    return score_rfm(rfm_metrics(df, reference_date), rows_per_bucket, path=path)
 
 
 def segment_summary(scored: DataFrame) -> DataFrame:

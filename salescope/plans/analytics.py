@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import cleaning, customers, filters, products, returns, revenue, rfm, rules, scenarios, summary, validation
 from salescope.operators import report as report_ops
-from salescope.plans.store import published_clean_lines
+from salescope.plans.store import published_clean_lines, published_scores
 from salescope.session import fresh_output_dir
 from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines, read_scenarios, spread_small_scan
 
@@ -209,8 +209,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _shared_clean(spark, data_dir)
-    return summary.dimension_values(clean, rfm.rfm(clean))
+    return summary.dimension_values(_shared_clean(spark, data_dir), published_scores(spark, data_dir))
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,15 +224,15 @@ def rfm_metrics(spark: SparkSession, data_dir: str, reference_date=None) -> Data
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
-    return rfm.rfm(clean_lines(spark, data_dir), reference_date)
+    return published_scores(spark, data_dir, reference_date)
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.segment_summary(rfm.rfm(clean_lines(spark, data_dir)))
+    return rfm.segment_summary(published_scores(spark, data_dir))
 
 
 def segment_shares(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
-    scored = rfm.rfm(clean_lines(spark, data_dir))
+    scored = published_scores(spark, data_dir)
     return rfm.segment_shares(scored) if segments is None else rfm.segment_shares(scored, segments)
 
 
@@ -242,7 +241,7 @@ def one_time_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_drilldown(spark: SparkSession, data_dir: str, segments=("At Risk", "Champions")) -> DataFrame:
-    return rfm.segment_drilldown(rfm.rfm(clean_lines(spark, data_dir)), segments)
+    return rfm.segment_drilldown(published_scores(spark, data_dir), segments)
 
 
 # -- recommendations ----------------------------------------------------------
@@ -255,16 +254,16 @@ class RuleInputs:
     rule reads are kept in memory so the union of all rules computes them once.
     """
 
-    def __init__(self, clean: DataFrame, reference_date=None):
+    def __init__(self, clean: DataFrame, reference_date=None, scored: DataFrame | None = None):
         self.clean = clean
-        self.scored = rfm.rfm(clean, reference_date)
+        self.scored = scored if scored is not None else rfm.rfm(clean, reference_date)
         self.totals = rules.scored_totals(self.scored).persist(StorageLevel.MEMORY_AND_DISK)
         # Hours, weekdays, monthly returns and product sales in one pass; small, so kept in memory.
         self.evidence = rules.line_evidence(clean).persist(StorageLevel.MEMORY_AND_DISK)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "RuleInputs":
-        return cls(_shared_clean(spark, data_dir))
+        return cls(_shared_clean(spark, data_dir), scored=published_scores(spark, data_dir))
 
     @cached_property
     def _champions(self) -> DataFrame:
@@ -392,8 +391,7 @@ def recommendations_by_priority(spark: SparkSession, data_dir: str, priorities=(
 
 
 def scenario_bases(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _shared_clean(spark, data_dir)
-    return scenarios.scenario_bases(clean, rfm.rfm(clean))
+    return scenarios.scenario_bases(_shared_clean(spark, data_dir), published_scores(spark, data_dir))
 
 
 def scenario_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,6 +400,6 @@ def scenario_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _shared_clean(spark, data_dir)
-    bases = scenarios.scenario_bases(clean, rfm.rfm(clean))
+    bases = scenarios.scenario_bases(clean, published_scores(spark, data_dir))
     projection = scenarios.scenario_projection(scenarios.default_scenario(spark), bases)
     return report_ops.executive_summary(summary.kpi_summary(clean), projection)

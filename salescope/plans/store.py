@@ -19,6 +19,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescope.operators import rfm
 from salescope.operators.cleaning import clean_transactions
 from salescope.plans.publish import write_clean_table
 from salescope.session import fresh_output_dir
@@ -26,6 +27,7 @@ from salescope.sources.tables import INVOICE_LINES, read_clean_table, read_invoi
 
 _LOCK = threading.Lock()
 _PUBLISHED: dict[tuple, str] = {}
+_SCORED: dict[tuple, str] = {}
 
 
 def _input_signature(spark: SparkSession, path: str) -> tuple:
@@ -62,3 +64,23 @@ def published_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             write_clean_table(clean, path)
             _PUBLISHED[key] = path
     return read_clean_table(spark, path)
+
+
+def published_scores(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
+    """RFM scores of ``data_dir``'s clean lines, written once per clean-table version and reference date.
+
+    Every rule, scenario, segment view and report of the session reads the
+    same scored table, so scores are computed once and cannot differ between
+    the jobs that show them.
+    """
+    clean = published_clean_lines(spark, data_dir)
+    source = table_path(data_dir, INVOICE_LINES)
+    key = (spark.sparkContext.applicationId, source, _input_signature(spark, source), str(reference_date))
+    with _LOCK:
+        path = _SCORED.get(key)
+        if path is not None and _exists(spark, path):
+            return rfm.read_scores(spark, path)
+        path = fresh_output_dir(spark, "rfm-scores")
+        scored = rfm.rfm(clean, reference_date, path=path)
+        _SCORED[key] = path
+    return scored
