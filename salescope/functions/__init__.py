@@ -12,23 +12,19 @@ from salescope.functions.calendar import (
     weekday_index,
     weekday_name,
 )
-from salescope.functions.numeric import ratio_pct, round_half_even, to_double
+from salescope.functions.numeric import round_half_even
 from salescope.functions.parse import parse_decimal, parse_local_timestamp
-from salescope.functions.text import blank_to_null, casefold, null_tokens_to_null, strip_ws
+from salescope.functions.text import casefold, strip_ws
 
 __all__ = [
-    "blank_to_null",
     "casefold",
     "elapsed_whole_days",
     "hour_of_day",
     "month_key",
-    "null_tokens_to_null",
     "parse_decimal",
     "parse_local_timestamp",
-    "ratio_pct",
     "round_half_even",
     "strip_ws",
-    "to_double",
     "week_start",
     "weekday_index",
     "weekday_name",

@@ -1,4 +1,4 @@
-"""Rounding and ratio expressions."""
+"""Rounding expressions."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def round_half_even(c: Column, places: int) -> Column:
     """Round a double half to even at ``places`` decimals (banker's rounding, as pandas does).
 
@@ -17,9 +13,4 @@ def round_half_even(c: Column, places: int) -> Column:
     rounds half up.
     """
     scale = float(10**places)
-    return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
-
-
-def ratio_pct(numerator: Column, denominator: Column) -> Column:
-    """100 * numerator / denominator as a double; null when the denominator is zero or null."""
-    return F.try_divide(numerator.cast("double") * F.lit(100.0), denominator.cast("double"))
+    return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
\ No newline at end of file

@@ -137,12 +137,6 @@ def accept_precleaned(df: DataFrame) -> DataFrame:
     return _canonical_order(out)
 
 
-def is_precleaned(df: DataFrame) -> bool:
-    """True when a table already carries the columns only the cleaning step adds."""
-    cols = {c.strip() for c in df.columns}
-    return {S.REVENUE, S.IS_RETURN}.issubset(cols) and bool(cols & set(S.CUSTOMER_ALIASES))
-
-
 def with_month(df: DataFrame) -> DataFrame:
     """Add the ``YearMonth`` partition key of the clean table."""
     return df.withColumn(S.YEAR_MONTH, month_key(F.col(S.INVOICE_DATE)))

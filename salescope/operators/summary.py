@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from salescope import schema as S
 from salescope.functions import month_key, round_half_even, week_start
 from salescope.operators.cleaning import CLEAN_ROWS_CTE
-from salescope.operators.filters import product_sales
 from salescope.operators.rfm import RFM_CTE
 
 
