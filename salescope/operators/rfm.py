@@ -7,8 +7,9 @@ Scores are quantile buckets of exact ranks.  With ``n`` customers, rank ``r``
     R_Score = k + 1 - bucket        F_Score = M_Score = bucket + 4 - k
 
 which equals pandas' ``qcut`` on first-come ranks; ``ntile`` gives different
-bucket sizes.  Ranks come from :func:`salescope.operators.ranking.exact_rank`,
-so no step puts all customers into one task.
+bucket sizes.  Ranks come from :func:`salescope.operators.ranking.exact_rank`
+(or, when all customers fit one bucket, from one sorted exchange), so no task
+ranks more than one bucket of customers.
 """
 
 from __future__ import annotations
@@ -88,8 +89,6 @@ def score_rfm(
     metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     n = metrics.count()
     k = min(4, n)
-    # The ranks are chained on the customer table itself (a rank keeps every
-    # column), so no join back on CustomerID is needed: one exchange per metric.
     intermediates = [metrics]
     if n <= rows_per_bucket:
         # Few enough customers for one sorted bucket: the three ranks are
@@ -99,6 +98,8 @@ def score_rfm(
 
         ranked = metrics.select("*", *[rank_by(m).alias(f"_r_{m}") for m in ("Recency", "Frequency", "Monetary")])
     else:
+        # The ranks are chained on the customer table itself (a rank keeps every
+        # column), so no join back on CustomerID is needed: one exchange per metric.
         ranked = metrics
         for metric in ("Recency", "Frequency", "Monetary"):
             ranked = exact_rank(ranked, [metric, S.CUSTOMER_ID], f"_r_{metric}", rows_per_bucket, count=n)
