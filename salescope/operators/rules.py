@@ -397,3 +397,58 @@ def recommendation_counts(recs: DataFrame) -> DataFrame:
 def recommendations_by_priority(recs: DataFrame, priorities=("High",)) -> DataFrame:
     """Recommendations of the chosen priorities; positions are not renumbered."""
     return recs.filter(F.col("priority").isin(list(priorities))).orderBy("position")
+
+
+# Equivalent DuckDB SQL: which rules fire and with which priority, from the raw
+# tables (stated independently of the Spark code above), and their counts.
+def _fired_rules_sql() -> str:
+    from salescope.operators.cleaning import STRIP_SQL
+    from salescope.operators.products import _RETURN_RATE
+    from salescope.operators.rfm import RFM_CTE
+
+    rates = _RETURN_RATE.format(
+        extra="",
+        strip_code=STRIP_SQL.format("StockCode"),
+        strip_desc=STRIP_SQL.format("Description"),
+        strip_inv=STRIP_SQL.format("Invoice"),
+    )
+    return f"""WITH {RFM_CTE}{rates},
+tot AS (SELECT count(*) AS n,
+               count(*) FILTER (WHERE Segment = 'Champions') AS champ_n,
+               count(*) FILTER (WHERE Segment = 'At Risk') AS risk_n,
+               count(*) FILTER (WHERE Segment = 'Potential Loyalists') AS pl_n,
+               count(*) FILTER (WHERE Frequency = 1) AS one_n FROM rfm),
+hours AS (SELECT hour(InvoiceDate) AS h, sum(Revenue) AS rev FROM clean GROUP BY 1),
+htot AS (SELECT CAST(sum(rev) AS DOUBLE) AS total,
+                (SELECT CAST(sum(rev) AS DOUBLE) FROM (SELECT rev FROM hours ORDER BY rev DESC, h LIMIT 2)) AS top2
+         FROM hours),
+months AS (SELECT strftime(InvoiceDate, '%Y-%m') AS ym,
+                  round_even(CAST(count(*) FILTER (WHERE IsReturn) AS DOUBLE) * 100 / count(*) * 100, 0) / 100 AS rate
+           FROM clean GROUP BY 1),
+spike AS (SELECT (SELECT count(*) FROM months) AS m, (SELECT avg(rate) FROM months) AS mean_rate,
+                 (SELECT rate FROM months ORDER BY rate DESC, ym LIMIT 1) AS top_rate),
+worst AS (SELECT count(*) AS c FROM (
+            SELECT Description FROM clean WHERE IsProduct AND NOT IsReturn AND Revenue > 0 AND Description IS NOT NULL
+            GROUP BY Description HAVING sum(Revenue) > 0)),
+fired AS (
+  SELECT 1 AS rule, 'High' AS priority FROM tot WHERE n > 0 AND champ_n > 0
+  UNION ALL SELECT 2, 'High' FROM tot WHERE n > 0 AND risk_n > 0
+  UNION ALL SELECT 3, 'Medium' FROM tot WHERE n > 0 AND pl_n > 0
+  UNION ALL SELECT 4, 'Medium' FROM tot WHERE n > 0 AND (SELECT count(*) FROM rates WHERE ReturnRate_pct > 20) > 0
+  UNION ALL SELECT 5, 'Low' FROM tot, worst WHERE n > 0 AND c > 0
+  UNION ALL SELECT 6, 'Medium' FROM tot, htot
+            WHERE n > 0 AND total > 0 AND round_even(top2 * 100 / total * 10, 0) / 10 >= 40
+  UNION ALL SELECT 7, 'High' FROM tot WHERE n > 0 AND one_n > 0
+  UNION ALL SELECT 8, 'High' FROM tot, spike WHERE n > 0 AND m >= 3 AND top_rate - mean_rate >= 5
+)"""
+
+
+FIRED_RULES_SQL = _fired_rules_sql() + "\nSELECT rule, priority FROM fired ORDER BY rule"
+
+RECOMMENDATION_COUNTS_SQL = (
+    _fired_rules_sql()
+    + """
+SELECT count(*) AS total, count(*) FILTER (WHERE priority = 'High') AS high,
+       count(*) FILTER (WHERE priority = 'Medium') AS medium, count(*) FILTER (WHERE priority = 'Low') AS low
+FROM fired"""
+)

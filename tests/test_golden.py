@@ -131,3 +131,17 @@ def test_scenario_bases_and_default_projection(spark, clean):
     proj = scenarios.scenario_projection(scenarios.default_scenario(spark), scenarios.scenario_bases(clean, scored)).first()
     assert proj.total_uplift == pytest.approx(29.1375)
     assert proj.projected_revenue == pytest.approx(284.1375)
+
+
+def test_fired_rules_match_the_duckdb_statement(clean):
+    import duckdb
+    import pandas as pd
+
+    con = duckdb.connect()
+    frame = pd.DataFrame(ROWS, columns=[h.replace(" ", "_") for h in HEADER])
+    con.register("golden", frame)
+    con.execute("CREATE VIEW invoice_lines AS SELECT * FROM golden")
+    expected = con.execute(rules.FIRED_RULES_SQL).fetchall()
+    got = sorted((r.rule, r.priority) for r in RuleInputs(clean).recommendations().collect())
+    assert got == expected
+    assert 3 not in {rule for rule, _ in expected}
