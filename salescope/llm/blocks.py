@@ -8,10 +8,12 @@ with probability N / 2**64 for each key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 BLOCK_BYTES = 4 << 20
 #: ASCII white space: U+0020 and U+0009 to U+000D.
@@ -121,3 +123,21 @@ def unpack_places(blob: bytes) -> np.ndarray:
 def hash_parts(spark) -> int:
     """Parts to deal hashes into: a few for each shuffle partition, so that each fits in a task's memory."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_text_columns(docs: DataFrame, text_column: str, compute: Callable[[np.ndarray, np.ndarray], list[pa.Array]], added: str) -> DataFrame:
+    """``docs`` plus columns that ``compute`` derives from blocks of whole texts, without a shuffle.
+
+    ``added`` lists the new columns as DDL; columns of ``docs`` with these names are replaced.
+    """
+    new = T.StructType.fromDDL(added)
+    docs = docs.drop(*new.names)
+    schema = T.StructType([*docs.schema.fields, *new.fields])
+    at, names = docs.columns.index(text_column), schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in text_blocks(batch.column(at)):
+                yield pa.RecordBatch.from_arrays([*batch.slice(low, high - low).columns, *compute(data, offsets)], names=names)
+
+    return docs.mapInArrow(run, schema)

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.decontamination import with_benchmark_matches
+from salescope.llm.language import identify_languages, train_language_model
+from salescope.llm.licenses import scan_licenses
 from salescope.llm.lines import remove_repeated_lines
+from salescope.llm.perplexity import score_texts
+from salescope.llm.quality import judge_quality
 from salescope.llm.substrings import remove_repeated_passages
 from salescope.llm.tokens import encode_and_decode
+from salescope.llm.toxicity import train_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +39,49 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_and_decode(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return encoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _id_remainder(divisor: int) -> Column:
+    """A stable split of documents by the checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a third of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents")
+    model = train_language_model(docs.filter(_id_remainder(3) != 1).select("text", "lang"))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_id_remainder(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses named in each document, and those whose wording it holds."""
+    found = scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", F.col("license_score").alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds a passage of, with the passage's fewest edits."""
+    found = with_benchmark_matches(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("matches"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_toxicity(docs, _table(spark, data_dir, "labels").filter(_id_remainder(5) != 0))
+    score = F.col("toxicity")
+    return model.score(docs).select("doc_id", (_id_remainder(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality signals of each document and the verdict of the voting rules."""
+    judged = judge_quality(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document; a seventh of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_texts(docs, "crc32(CAST(doc_id AS string)) % 7 <> 2")
+    return scored.withColumn("held_out", _id_remainder(7) == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
