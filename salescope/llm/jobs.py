@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.decontamination import with_benchmark_matches
+from salescope.llm.jaccard import similar_documents
 from salescope.llm.language import identify_languages, train_language_model
 from salescope.llm.licenses import scan_licenses
 from salescope.llm.lines import remove_repeated_lines
@@ -85,3 +86,8 @@ def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_texts(docs, "crc32(CAST(doc_id AS string)) % 7 <> 2")
     return scored.withColumn("held_out", _id_remainder(7) == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
+    return similar_documents(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
