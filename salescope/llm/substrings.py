@@ -91,9 +91,9 @@ def _merge(window: int):
     def run(answers: pa.Table) -> pa.Table:
         layout = next(r for r in answers.to_pylist() if r["first"] is not None)
         ids, prints, first = (np.frombuffer(layout[c], np.int64) for c in ("ids", "prints", "first"))
-        change = np.zeros(first[-1] + 1, np.int64)
-        for places in map(unpack_places, answers["places"].to_pylist()):
-            change += np.bincount(places, minlength=len(change)) - np.bincount(places + window, minlength=len(change))
+        places = np.concatenate([unpack_places(p) for p in answers["places"].to_pylist()])
+        size = first[-1] + 1
+        change = np.bincount(places, minlength=size) - np.bincount(places + window, minlength=size)
         # Intervals of neighbouring texts may touch, so a text's first word always begins one.
         covered = np.cumsum(change)[:-1] > 0
         edge = covered.copy()
