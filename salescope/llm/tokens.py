@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from salescope.llm.blocks import BYTE_BASE, SPACE, range_hashes, text_blocks
 
 REACH = 16
 MEAN_CHUNK = 512
-#: Remembered words and chunks of a task; at this many the memory starts anew.
-WORDS_KEPT, CHUNKS_KEPT = 400_000, 40_000
+#: Remembered words and chunks of a task.  Words that were not met while this many others came are forgotten.
+WORDS_KEPT, CHUNKS_KEPT = 250_000, 40_000
 _ENCODED = "doc_id long, ids binary, decoded string"
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 _loaded: dict[str, object] = {}
@@ -57,18 +58,22 @@ class ChunkEncoder:
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
         self.words: dict[bytes, tuple[bytes, bytes]] = {}
+        self.older: dict[bytes, tuple[bytes, bytes]] = {}
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes, bytes]] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > WORDS_KEPT:
-            self.words, new = {}, list(words)
+        if len(self.words) > WORDS_KEPT:
+            self.words, self.older = {}, self.words
+        new = words.difference(self.words)
+        met = new.intersection(self.older)
+        self.words.update((w, self.older[w]) for w in met)
+        new = list(new - met)
         for low in range(0, len(new), 20_000):
             some = new[low : low + 20_000]
             ids = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)]
             texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
             sizes = np.cumsum([0, *map(len, ids)]) * 4
-            flat = np.fromiter((i for x in ids for i in x), "<u4", sizes[-1] // 4).tobytes()
+            flat = np.fromiter(chain.from_iterable(ids), "<u4", sizes[-1] // 4).tobytes()
             self.words.update((w, (flat[a:b], t.encode())) for w, a, b, t in zip(some, sizes.tolist(), sizes[1:].tolist(), texts))
 
     def encode(self, texts: list[list[bytes]]) -> Iterator[tuple[bytes, bytes]]:
