@@ -24,7 +24,7 @@ from salescope.llm.blocks import BYTE_BASE, SPACE, range_hashes, text_blocks
 REACH = 16
 MEAN_CHUNK = 512
 #: Remembered words and chunks of a task.  Words that were not met while this many others came are forgotten.
-WORDS_KEPT, CHUNKS_KEPT = 250_000, 40_000
+WORDS_KEPT, CHUNKS_KEPT = 400_000, 40_000
 _ENCODED = "doc_id long, ids binary, decoded string"
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 _loaded: dict[str, object] = {}
@@ -52,6 +52,22 @@ def separates_at_space(definition: str) -> bool:
     return all(encode(a + s + b) == encode(a) + encode(b) for a in parts for b in parts for s in (" ", "\n", "\t \r")) and tokenizer.decoder is None
 
 
+def case_folder(definition: str):
+    """A function that lower-cases A-Z in a block's bytes where that changes no token, so more words are alike."""
+    tokenizer = load_tokenizer(definition)
+    added = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+    letters = "".join(map(chr, range(65, 91)))
+    same = tokenizer.encode(letters, add_special_tokens=False).ids == tokenizer.encode(letters.lower(), add_special_tokens=False).ids
+
+    def fold(data: np.ndarray) -> np.ndarray:
+        raw = data.tobytes()
+        small = raw.lower()
+        # Added tokens are told from text by case.
+        return np.frombuffer(small, np.uint8) if same and all(small.count(t) == raw.count(t) for t in added) else data
+
+    return fold
+
+
 class ChunkEncoder:
     """Encodes texts and remembers their words and chunks."""
 
@@ -145,10 +161,10 @@ def chunk_texts(data: np.ndarray, offsets: np.ndarray, mean_bytes: int = MEAN_CH
 
 def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(definition)
+        encoder, fold = ChunkEncoder(definition), case_folder(definition)
         for batch in batches:
             for low, high, data, offsets in text_blocks(batch.column(1), 1 << 20):
-                ids, decoded = zip(*encoder.encode(chunk_texts(data, offsets)))
+                ids, decoded = zip(*encoder.encode(chunk_texts(fold(data), offsets)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())], schema=ENCODED)
 
     return run

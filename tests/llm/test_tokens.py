@@ -10,10 +10,11 @@ from tests.llm.conftest import invented_texts
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_equals_whole_text_encoding(make_docs, monkeypatch):
+@pytest.mark.parametrize("extra", [[], ["<|ENDOFTEXT|> A"]])
+def test_equals_whole_text_encoding(make_docs, extra):
     # Made-up corner cases: special tokens as text, a word of many chunks, combining marks, odd spaces.
-    odd = ["<|endoftext|> a<|startoftext|>b", "Ab1é" * 3000, "é ́x A b c\x85d", "it's we'LL 'S ' s", "!!?? 12345 Σας"]
-    texts = invented_texts() + odd + [" ".join(odd) * 40]
+    odd = ["<|endoftext|> a<|startoftext|>b", "Ab1é" * 3000, "é ́x A b c\x85d", "it's we'LL 'S ' s", "!!?? 12345 Σας", "\x01 a\x01b \x85 \u2003 c"]
+    texts = invented_texts() + odd + [" ".join(odd) * 40] + extra
     rows = sorted(tokens.encode_and_decode(make_docs(texts), FILE).collect())
     with open(FILE, encoding="utf-8") as f:
         whole = tokens.load_tokenizer(f.read())
