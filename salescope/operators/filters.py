@@ -1,8 +1,8 @@
 """Row filters over the clean line table.
 
 All are plain ``filter`` calls on columns the scan can see, so Catalyst pushes
-them into the Parquet reader (and onto the ``YearMonth`` partitions of a
-published clean table).
+them into the Parquet reader.  Whole months of a published clean table are left
+out where it is read (``read_clean_table``).
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def known_customer_rows(df: DataFrame) -> DataFrame:
     return df.filter(F.col(S.CUSTOMER_ID) != F.lit(S.GUEST))
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -66,7 +66,7 @@ def _ts(d: dt.date) -> F.Column:
 
 def filter_date_range(df: DataFrame, start, end) -> DataFrame:
     """Rows on calendar dates ``start`` to ``end``, both inclusive, as a half-open time range."""
-    s, e = _as_date(start), _as_date(end) + dt.timedelta(days=1)
+    s, e = as_date(start), as_date(end) + dt.timedelta(days=1)
     return df.filter((F.col(S.INVOICE_DATE) >= _ts(s)) & (F.col(S.INVOICE_DATE) < _ts(e)))
 
 
@@ -77,7 +77,7 @@ def filter_day(df: DataFrame, day) -> DataFrame:
 
 def filter_week(df: DataFrame, monday) -> DataFrame:
     """Rows of the Monday-start week beginning on ``monday``."""
-    m = _as_date(monday)
+    m = as_date(monday)
     return filter_date_range(df, m, m + dt.timedelta(days=6))
 
 

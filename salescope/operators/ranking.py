@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 512
 SAMPLES_PER_BUCKET = 64
 
 
@@ -53,8 +52,9 @@ def exact_rank(
     ranking), so callers should persist it when it is expensive.
     """
     n = df.count() if count is None else count
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
+    # As many buckets as shuffle partitions, or more where those would grow too large.
+    buckets = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / rows_per_bucket))
+    if n == 0:
         bucket = F.lit(0)
     else:
         fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
@@ -64,7 +64,7 @@ def exact_rank(
         bucket = _bucket_expr(keys, types, picks) if picks else F.lit(0)
     bucketed = df.withColumn("_bucket", bucket)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: the running total is over at most MAX_BUCKETS rows.
+    # One row per bucket: the running total is over the buckets alone.
     offsets = sizes.select(
         "_bucket",
         F.coalesce(

@@ -7,9 +7,8 @@ Scores are quantile buckets of exact ranks.  With ``n`` customers, rank ``r``
     R_Score = k + 1 - bucket        F_Score = M_Score = bucket + 4 - k
 
 which equals pandas' ``qcut`` on first-come ranks; ``ntile`` gives different
-bucket sizes.  Ranks come from :func:`salescope.operators.ranking.exact_rank`
-(or, when all customers fit one bucket, from one sorted exchange), so no task
-ranks more than one bucket of customers.
+bucket sizes.  Only the customers at the bucket limits are looked up by exact
+rank; all others are scored by comparison with them.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from salescope import schema as S
 from salescope.functions import elapsed_whole_days, round_half_even
 from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import known_customer_rows, product_sales
-from salescope.operators.ranking import ROWS_PER_BUCKET, exact_rank
+from salescope.operators.ranking import exact_rank
 from salescope.session import fresh_output_dir
 
 
@@ -55,11 +54,28 @@ def rfm_metrics(df: DataFrame, reference_date=None) -> DataFrame:
     )
 
 
-def _bucket(rank: Column, n: int, k: int) -> Column:
-    if n <= 1:
-        return F.lit(1)
-    numer = (rank - 1) * k
-    return F.greatest(F.lit(1), ((numer + (n - 2)) / F.lit(n - 1)).cast("long"))
+def cut_ranks(n: int, k: int) -> list[int]:
+    """Rank of the last of ``n`` customers in each of ``k`` quantile buckets but the highest."""
+    return [1 + b * (n - 1) // k for b in range(1, k)]
+
+
+def _cuts(metrics: DataFrame, metric: str, n: int, k: int) -> list[tuple]:
+    """The last ``(metric, CustomerID)`` of each quantile bucket but the highest: at most three rows."""
+    wanted = cut_ranks(n, k)
+    if not wanted:
+        return []
+    ranked = exact_rank(metrics.select(metric, S.CUSTOMER_ID), [metric, S.CUSTOMER_ID], "_r", count=n)
+    return sorted(tuple(r) for r in ranked.filter(F.col("_r").isin(wanted)).select(metric, S.CUSTOMER_ID).collect())
+
+
+def _bucket(metrics: DataFrame, metric: str, cuts: list[tuple]) -> Column:
+    """Quantile bucket from 1: one more than the cuts that a customer lies above."""
+    value, customer = F.col(metric), F.col(S.CUSTOMER_ID)
+    above = F.lit(1)
+    for cut, last in cuts:
+        edge = F.lit(cut).cast(metrics.schema[metric].dataType)
+        above += ((value > edge) | ((value == edge) & (customer > F.lit(last)))).cast("int")
+    return above
 
 
 def segment_of(r: Column, f: Column, m: Column, frequency: Column) -> Column:
@@ -77,81 +93,56 @@ def segment_of(r: Column, f: Column, m: Column, frequency: Column) -> Column:
     )
 
 
-def score_rfm(
-    metrics: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET, persist: bool = True, path: str | None = None
-) -> DataFrame:
+def score_rfm(metrics: DataFrame, path: str | None = None) -> DataFrame:
     """Score customers 1-4 on each metric and assign a segment; sorted by RFM_Score descending.
 
-    The metrics are persisted while the three ranks are taken; the scored
-    table is written once to the shared folder for the rules, scenarios and
-    reports that read it.
+    The metrics are persisted while the cuts are found; the scored table is
+    written once to the shared folder for the rules, scenarios and reports
+    that read it.
     """
     metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     n = metrics.count()
     k = min(4, n)
-    intermediates = [metrics]
-    if n <= rows_per_bucket:
-        # Few enough customers for one sorted bucket: the three ranks are
-        # windows over the same single exchange (at most rows_per_bucket rows).
-        def rank_by(metric: str) -> Column:
-            return F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col(metric), F.col(S.CUSTOMER_ID)))
-
-        ranked = metrics.select("*", *[rank_by(m).alias(f"_r_{m}") for m in ("Recency", "Frequency", "Monetary")])
-    else:
-        # The ranks are chained on the customer table itself (a rank keeps every
-        # column), so no join back on CustomerID is needed: one exchange per metric.
-        ranked = metrics
-        for metric in ("Recency", "Frequency", "Monetary"):
-            ranked = exact_rank(ranked, [metric, S.CUSTOMER_ID], f"_r_{metric}", rows_per_bucket, count=n)
-            if metric != "Monetary":
-                # The next rank reads this one several times (sample, sizes, window).
-                ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-                intermediates.append(ranked)
-    joined = ranked
-    if n <= 1:
-        rs = fs = ms = F.lit(1)
-    else:
-        rs = F.lit(k + 1) - _bucket(F.col("_r_Recency"), n, k)
-        fs = _bucket(F.col("_r_Frequency"), n, k) + (4 - k)
-        ms = _bucket(F.col("_r_Monetary"), n, k) + (4 - k)
-    scored = joined.select(
+    recency, frequency, monetary = (_bucket(metrics, m, _cuts(metrics, m, n, k)) for m in ("Recency", "Frequency", "Monetary"))
+    lift = 4 - k if n > 1 else 0
+    scored = metrics.select(
         S.CUSTOMER_ID,
         "Recency",
         "Frequency",
         "Monetary",
-        rs.cast("int").alias("R_Score"),
-        fs.cast("int").alias("F_Score"),
-        ms.cast("int").alias("M_Score"),
+        (F.lit(k + 1 if n > 1 else 2) - recency).cast("int").alias("R_Score"),
+        (frequency + lift).cast("int").alias("F_Score"),
+        (monetary + lift).cast("int").alias("M_Score"),
     )
     scored = scored.withColumn("RFM_Score", F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).withColumn(
         "Segment", segment_of(F.col("R_Score"), F.col("F_Score"), F.col("M_Score"), F.col("Frequency"))
     )
-    order = (F.col("RFM_Score").desc(), F.col(S.CUSTOMER_ID).asc())
-    if not persist:
-        return scored.orderBy(*order)
     # Written once as a table in the shared folder: the rules, scenarios and
-    # report read a plain scan of it, the lineage of ranks and persisted
-    # intermediates is cut, and a lost executor cannot change any score.
+    # report read a plain scan of it, and a lost executor cannot change any score.
     spark = scored.sparkSession
     path = path or fresh_output_dir(spark, "rfm-scores")
     scored.write.mode("overwrite").parquet(path)
-    for frame in intermediates:
-        frame.unpersist()
-    return read_scores(spark, path)
+    metrics.unpersist()
+    return best_first(read_scores(spark, path))
 
 
 def read_scores(spark, path: str) -> DataFrame:
-    """A written scored-customer table, ordered by RFM_Score descending then CustomerID."""
-    return spark.read.parquet(path).orderBy(F.col("RFM_Score").desc(), F.col(S.CUSTOMER_ID).asc())
+    """A written scored-customer table, in no order."""
+    return spark.read.parquet(path)
+
+
+def best_first(scored: DataFrame) -> DataFrame:
+    """Scored customers by RFM_Score descending, then CustomerID."""
+    return scored.orderBy(F.col("RFM_Score").desc(), F.col(S.CUSTOMER_ID).asc())
 
 
-def rfm(df: DataFrame, reference_date=None, rows_per_bucket: int = ROWS_PER_BUCKET, path: str | None = None) -> DataFrame:
-    """Scored customer table from clean rows: metrics, three exact ranks, scores and segment.
+def rfm(df: DataFrame, reference_date=None, path: str | None = None) -> DataFrame:
+    """Scored customer table from clean rows: metrics, exact quantile cuts, scores and segment.
 
     The table is written to ``path`` (a fresh folder in the shared folder by
     default) and read back.
     """
-    return score_rfm(rfm_metrics(df, reference_date), rows_per_bucket, path=path)
+    return score_rfm(rfm_metrics(df, reference_date), path)
 
 
 def segment_summary(scored: DataFrame) -> DataFrame:
@@ -162,7 +153,7 @@ def segment_summary(scored: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("Customers"),
             round_half_even(F.avg(F.col("Recency").cast("double")), 2).alias("Avg_Recency_Days"),
             round_half_even(F.avg(F.col("Frequency").cast("double")), 2).alias("Avg_Frequency"),
-            round_half_even(F.avg(F.col("Monetary").cast("double")), 2).alias("Avg_Revenue"),
+            round_half_even(F.sum("Monetary").cast("double") / F.count(F.lit(1)), 2).alias("Avg_Revenue"),
             round_half_even(F.sum("Monetary"), 2).alias("Total_Revenue"),
         )
         .orderBy(F.col("Total_Revenue").desc(), F.col("Segment").asc())
@@ -245,7 +236,7 @@ SEGMENT_SUMMARY_SQL = f"""WITH {RFM_CTE}
 SELECT Segment, count(*) AS Customers,
        round_even(avg(CAST(Recency AS DOUBLE)) * 100, 0) / 100 AS Avg_Recency_Days,
        round_even(avg(CAST(Frequency AS DOUBLE)) * 100, 0) / 100 AS Avg_Frequency,
-       round_even(avg(CAST(Monetary AS DOUBLE)) * 100, 0) / 100 AS Avg_Revenue,
+       round_even(CAST(sum(Monetary) AS DOUBLE) / count(*) * 100, 0) / 100 AS Avg_Revenue,
        round_even(CAST(sum(Monetary) AS DOUBLE) * 100, 0) / 100 AS Total_Revenue
 FROM rfm GROUP BY Segment ORDER BY Total_Revenue DESC, Segment"""
 

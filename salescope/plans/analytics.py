@@ -9,6 +9,8 @@ Parquet table instead of re-parsing the export; the operators in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -26,9 +28,11 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_clean_lines(spark, data_dir)
 
 
-def _shared_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines for jobs that read them in several branches: the published table is already shared."""
-    return published_clean_lines(spark, data_dir)
+def clean_lines_between(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
+    """The clean lines of the dates ``start`` to ``end``, both inclusive; other months are not read."""
+    first, last = filters.as_date(start), filters.as_date(end)
+    rows = published_clean_lines(spark, data_dir, (f"{first:%Y-%m}", f"{last:%Y-%m}"))
+    return filters.filter_date_range(rows, first, last)
 
 
 # -- cleaning and loading ---------------------------------------------------
@@ -60,7 +64,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_filtered(
     spark: SparkSession, data_dir: str, start="2024-01-01", end="2025-06-30", country: str | None = "Germany"
 ) -> DataFrame:
-    rows = filters.filter_country(filters.filter_date_range(clean_lines(spark, data_dir), start, end), country)
+    rows = filters.filter_country(clean_lines_between(spark, data_dir, start, end), country)
     return revenue.monthly_revenue(rows)
 
 
@@ -73,7 +77,7 @@ def revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_revenue_for_day(spark: SparkSession, data_dir: str, day="2024-11-14") -> DataFrame:
-    return revenue.revenue_by_hour(filters.filter_day(clean_lines(spark, data_dir), day))
+    return revenue.revenue_by_hour(clean_lines_between(spark, data_dir, day, day))
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +85,7 @@ def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_revenue_for_week(spark: SparkSession, data_dir: str, monday="2024-11-11") -> DataFrame:
-    return revenue.revenue_by_weekday(filters.filter_week(clean_lines(spark, data_dir), monday))
+    return revenue.revenue_by_weekday(clean_lines_between(spark, data_dir, monday, filters.as_date(monday) + dt.timedelta(days=6)))
 
 
 def avg_revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +213,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.dimension_values(_shared_clean(spark, data_dir), published_scores(spark, data_dir))
+    return summary.dimension_values(clean_lines(spark, data_dir), published_scores(spark, data_dir))
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +228,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str, reference_date=None) -> Data
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
-    return published_scores(spark, data_dir, reference_date)
+    return rfm.best_first(published_scores(spark, data_dir, reference_date))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +245,7 @@ def one_time_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_drilldown(spark: SparkSession, data_dir: str, segments=("At Risk", "Champions")) -> DataFrame:
-    return rfm.segment_drilldown(published_scores(spark, data_dir), segments)
+    return rfm.best_first(rfm.segment_drilldown(published_scores(spark, data_dir), segments))
 
 
 # -- recommendations ----------------------------------------------------------
@@ -263,7 +267,7 @@ class RuleInputs:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "RuleInputs":
-        return cls(_shared_clean(spark, data_dir), scored=published_scores(spark, data_dir))
+        return cls(clean_lines(spark, data_dir), scored=published_scores(spark, data_dir))
 
     @cached_property
     def _champions(self) -> DataFrame:
@@ -391,7 +395,7 @@ def recommendations_by_priority(spark: SparkSession, data_dir: str, priorities=(
 
 
 def scenario_bases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scenarios.scenario_bases(_shared_clean(spark, data_dir), published_scores(spark, data_dir))
+    return scenarios.scenario_bases(clean_lines(spark, data_dir), published_scores(spark, data_dir))
 
 
 def scenario_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +403,7 @@ def scenario_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _shared_clean(spark, data_dir)
+    clean = clean_lines(spark, data_dir)
     bases = scenarios.scenario_bases(clean, published_scores(spark, data_dir))
     projection = scenarios.scenario_projection(scenarios.default_scenario(spark), bases)
     return report_ops.executive_summary(summary.kpi_summary(clean), projection)

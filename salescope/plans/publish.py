@@ -17,10 +17,10 @@ from salescope.sources.tables import read_clean_table
 def write_clean_table(clean: DataFrame, path: str, csv_path: str | None = None) -> None:
     """Publish the clean line table as Parquet partitioned by ``YearMonth``; optionally a CSV copy with header.
 
-    No shuffle is added: each task sorts its rows by month and writes one file
-    per month it holds, so a month is never funnelled through a single task.
+    Rows are gathered by month first, so files do not multiply with the tasks;
+    Spark splits the large months over several tasks.
     """
-    with_month(clean).write.mode("overwrite").partitionBy(S.YEAR_MONTH).parquet(path)
+    with_month(clean).hint("rebalance", S.YEAR_MONTH).write.mode("overwrite").partitionBy(S.YEAR_MONTH).parquet(path)
     if csv_path is not None:
         written = read_clean_table(clean.sparkSession, path)
         write_csv(written, csv_path)

@@ -50,8 +50,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def published_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines of ``data_dir``'s export, published once per session and input version."""
+def published_clean_lines(spark: SparkSession, data_dir: str, months: tuple[str, str] | None = None) -> DataFrame:
+    """The clean lines of ``data_dir``'s export, published once per session and input version; all months or a range."""
     source = table_path(data_dir, INVOICE_LINES)
     key = (spark.sparkContext.applicationId, source, _input_signature(spark, source))
     with _LOCK:
@@ -63,7 +63,7 @@ def published_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             clean = clean_transactions(spread_small_scan(read_invoice_lines(spark, data_dir)))
             write_clean_table(clean, path)
             _PUBLISHED[key] = path
-    return read_clean_table(spark, path)
+    return read_clean_table(spark, path, months)
 
 
 def published_scores(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
@@ -81,6 +81,6 @@ def published_scores(spark: SparkSession, data_dir: str, reference_date=None) ->
         if path is not None and _exists(spark, path):
             return rfm.read_scores(spark, path)
         path = fresh_output_dir(spark, "rfm-scores")
-        scored = rfm.rfm(clean, reference_date, path=path)
+        rfm.rfm(clean, reference_date, path=path)
         _SCORED[key] = path
-    return scored
+    return rfm.read_scores(spark, path)

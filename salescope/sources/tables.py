@@ -58,13 +58,16 @@ def read_landing_files(spark: SparkSession, folder: str, recursive: bool = True)
     )
 
 
-def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_table(spark: SparkSession, path: str, months: tuple[str, str] | None = None) -> DataFrame:
     """A published clean line table (Parquet partitioned by ``YearMonth``), with its usual columns.
 
-    Filtering on ``YearMonth`` prunes partitions; the month column is kept out
-    of the result so it has the columns of ``clean_transactions``.
+    ``months`` (first and last, ``yyyy-MM``) reads only those partitions.  The
+    month column is kept out of the result so it has the columns of
+    ``clean_transactions``.
     """
     df = spark.read.parquet(path)
+    if months:
+        df = df.filter(F.col(S.YEAR_MONTH).between(*months))
     cols = [c for c in (S.SOURCE_FILE, S.SOURCE_SHEET) if c in df.columns] + list(S.CLEAN_COLUMNS)
     return df.select(*cols)
 

@@ -28,11 +28,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope import schema as S
 from salescope.operators.cleaning import clean_transactions, with_month
 from salescope.operators.revenue import with_growth
+from salescope.session import fresh_output_dir
+from salescope.sources.tables import INVOICE_LINES, read_invoice_lines, table_path
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -65,10 +68,13 @@ class CleanTableSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
-    def _earlier(self, spark: SparkSession, path: str, months: list[str], batch_id: int) -> DataFrame | None:
+    def _earlier(self, batch: DataFrame, path: str, months: list[str], batch_id: int) -> DataFrame | None:
+        spark = batch.sparkSession
         if not _exists(spark, path):
             return None
-        return spark.read.parquet(path).filter(F.col(S.YEAR_MONTH).isin(months) & (F.col(BATCH_COLUMN) < batch_id))
+        # Declared, because a first batch that broke off leaves a folder without data files.
+        schema = T.StructType([*batch.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        return spark.read.schema(schema).parquet(path).filter(F.col(S.YEAR_MONTH).isin(months) & (F.col(BATCH_COLUMN) < batch_id))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -79,7 +85,7 @@ class CleanTableSink:
             if self.monthly_path:
                 self._publish_monthly(spark)
             return
-        earlier = self._earlier(spark, self.table_path, months, batch_id)
+        earlier = self._earlier(cleaned, self.table_path, months, batch_id)
         keys = [S.YEAR_MONTH, *S.CLEAN_COLUMNS]
         if earlier is None:
             fresh = cleaned
@@ -179,3 +185,23 @@ def start_clean_ingest(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def _ingest_stored_lines(spark: SparkSession, data_dir: str, folder: str, monthly_path: str | None = None) -> None:
+    """Stream the stored export of ``data_dir`` into a clean table below ``folder`` until no line is left."""
+    lines = raw_line_stream(spark, table_path(data_dir, INVOICE_LINES), read_invoice_lines(spark, data_dir).schema)
+    start_clean_ingest(lines, f"{folder}/clean", f"{folder}/progress", monthly_path, available_now=True).awaitTermination()
+
+
+def incremental_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean line table after the stored export has streamed in, file by file."""
+    folder = fresh_output_dir(spark, "stream")
+    _ingest_stored_lines(spark, data_dir, folder)
+    return read_streamed_clean_table(spark, f"{folder}/clean")
+
+
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly revenue table kept while the stored export streams in."""
+    folder = fresh_output_dir(spark, "stream")
+    _ingest_stored_lines(spark, data_dir, folder, f"{folder}/monthly")
+    return spark.read.parquet(f"{folder}/monthly").orderBy(S.YEAR_MONTH)

@@ -75,3 +75,12 @@ def test_elapsed_days_floor(spark):
         "a timestamp_ntz, b timestamp_ntz",
     )
     assert [r[0] for r in df.select(elapsed_whole_days(F.col("a"), F.col("b"))).collect()] == [0, 2, -2]
+
+
+def test_values_that_end_in_a_line_break_are_rejected(spark):
+    # Made-up dirt: a plain value followed by a line break is not a plain value.
+    from salescope.functions.parse import parse_decimal, parse_local_timestamp
+
+    rows = spark.createDataFrame([("3\n", "2024-01-02 09:00\n"), ("3", "1/2/2024 9:00\n"), ("3", "2024-01-02 09:00")], "n string, t string")
+    found = [tuple(r) for r in rows.select(parse_decimal(F.col("n"), 12, 3).isNull(), parse_local_timestamp(F.col("t")).isNull()).collect()]
+    assert found == [(True, True), (False, True), (False, False)]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from salescope.operators.ranking import exact_percentiles, exact_rank
-from salescope.operators.rfm import _bucket
+from salescope.operators.rfm import cut_ranks
 
 
 def _brute_ranks(rows):
@@ -46,12 +46,11 @@ def test_exact_percentiles_match_numpy(spark):
 
 
 @pytest.mark.parametrize("n", list(range(2, 40)) + [97, 250])
-def test_bucket_formula_equals_qcut(spark, n):
+def test_bucket_formula_equals_qcut(n):
     k = min(4, n)
     ranks = pd.Series(range(1, n + 1))
     expected = pd.qcut(ranks, q=k, labels=False) + 1
-    df = spark.createDataFrame([(r,) for r in range(1, n + 1)], "r long")
-    got = [row[0] for row in df.select(_bucket(df.r, n, k)).collect()]
+    got = [1 + sum(r > cut for cut in cut_ranks(n, k)) for r in ranks]
     assert got == list(expected)
 
 
@@ -63,7 +62,24 @@ def test_rfm_scores_do_not_depend_on_bucketing(spark):
     from tests.conftest import assert_rows_equal, data_root
 
     clean = analytics.clean_lines(spark, os.path.join(data_root(), "sf0.001"))
-    one_bucket = rfm.rfm(clean).collect()
-    many_buckets = rfm.rfm(clean, rows_per_bucket=9).collect()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one_bucket = rfm.rfm(clean).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        many_buckets = rfm.rfm(clean).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert len(one_bucket) > 20
     assert_rows_equal(many_buckets, one_bucket, ordered=True)
+
+
+def test_scores_of_ties_and_few_customers(spark):
+    from salescope.operators.rfm import score_rfm
+
+    for n, expected in ((1, [1]), (2, [3, 4]), (3, [2, 3, 4]), (4, [1, 2, 3, 4]), (5, [1, 1, 2, 3, 4])):
+        rows = spark.createDataFrame([(f"c{i}", 7, 2, 5.0) for i in range(n)], "CustomerID string, Recency long, Frequency long, Monetary double")
+        scored = sorted(score_rfm(rows).collect(), key=lambda r: r.CustomerID)
+        # All metrics tie, so the customer number decides.
+        assert [r.F_Score for r in scored] == [r.M_Score for r in scored] == expected
+        assert [r.R_Score for r in scored] == ([1] if n == 1 else [5 - x for x in expected] if n >= 4 else [n + 1 - x + (4 - n) for x in expected])
