@@ -24,6 +24,7 @@ present month.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,7 +190,9 @@ def start_clean_ingest(
 
 def _ingest_stored_lines(spark: SparkSession, data_dir: str, folder: str, monthly_path: str | None = None) -> None:
     """Stream the stored export of ``data_dir`` into a clean table below ``folder`` until no line is left."""
-    lines = raw_line_stream(spark, table_path(data_dir, INVOICE_LINES), read_invoice_lines(spark, data_dir).schema)
+    # As a pattern the path may be a single file; Spark wants a plain one to be a folder.
+    pattern = f"{os.path.dirname(table_path(data_dir, INVOICE_LINES))}/{{{INVOICE_LINES}.parquet}}"
+    lines = raw_line_stream(spark, pattern, read_invoice_lines(spark, data_dir).schema)
     start_clean_ingest(lines, f"{folder}/clean", f"{folder}/progress", monthly_path, available_now=True).awaitTermination()
 
 

@@ -73,3 +73,12 @@ def test_stream_restarts_from_checkpoint(spark, tmp_path):
     start_clean_ingest(raw_line_stream(spark, str(landing), schema), table, ckpt, available_now=True).awaitTermination()
     expected = clean_transactions(_frame(spark, [r for b in BATCHES for r in b]))
     assert_rows_equal(read_streamed_clean_table(spark, table).collect(), expected.collect())
+
+
+def test_stored_export_streams_into_the_batch_result(spark, small_dir):
+    from salescope.plans import analytics
+    from salescope.streaming.ingest import incremental_clean_ingest, streaming_monthly_revenue
+
+    streamed, batch = incremental_clean_ingest(spark, small_dir), analytics.clean_transactions(spark, small_dir)
+    assert streamed.count() == batch.count() and streamed.exceptAll(batch).isEmpty()
+    assert streaming_monthly_revenue(spark, small_dir).collect() == analytics.monthly_revenue(spark, small_dir).collect()
