@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.areas import link_areas
 from salescope.llm.blocks import BYTE_BASE, LOWER, WORD_BASE, deal, hash_parts, mix, range_hashes, text_blocks, window_starts, words
 from salescope.llm.components import connected_components
 from salescope.session import fresh_output_dir
@@ -132,78 +133,7 @@ def _place(percent: int):
     return run
 
 
-def _region_links(rows: pa.Table) -> pa.Table:
-    """Links between each region's smallest set and its others, once for each pair."""
-    pivot, members = rows["pivot"].to_numpy(), rows["set"].to_numpy()
-    order = np.lexsort((members, pivot))
-    pivot, members = pivot[order], members[order]
-    new = np.r_[True, pivot[1:] != pivot[:-1]]
-    hub = members[new][np.cumsum(new) - 1]
-    pairs = np.unique(np.c_[members, hub][members != hub], axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-
-def link_area(sets: np.ndarray, sizes: np.ndarray, members: list[np.ndarray], percent: int) -> np.ndarray:
-    """Smallest linked set, directly or by way of others, for every set of an area.
-
-    ``members`` holds each set's shared shingles, ``sizes`` the number of all its shingles.
-    """
-    n = len(sets)
-    shingles = np.concatenate(members)
-    owner = np.repeat(np.arange(n), [len(m) for m in members])
-    order = np.argsort(shingles, kind="stable")
-    ranked, owner = shingles[order], owner[order]
-    label, open_ = np.arange(n), np.ones(n, bool)
-    reach = 1 - percent / 100 + 1e-9
-    distances: list[np.ndarray] = []
-    while True:
-        count = np.bincount(label[open_], minlength=n)
-        largest = int(np.argmax(count))
-        outside = np.flatnonzero(open_ & (label != largest))
-        inside = np.flatnonzero(open_ & (label == largest))
-        if not len(outside):
-            return _smallest(sets, label)
-        # Comparing a text with all others settles its pairs, so the smaller side is compared.
-        pivot = int(outside[0] if len(distances) and len(outside) <= len(inside) else inside[0])
-        open_[pivot] = False
-        others = open_ & (label != label[pivot])
-        for known in distances:
-            others &= np.abs(known - known[pivot]) <= reach
-        if not others.any():
-            continue
-        low, high = np.searchsorted(ranked, members[pivot]), np.searchsorted(ranked, members[pivot], "right")
-        span = high - low
-        at = np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span) + np.repeat(low, span)
-        common = np.bincount(owner[at], minlength=n)
-        union = sizes + sizes[pivot] - common
-        if len(distances) < 16:
-            distances.append(1 - common / union)
-        linked = np.unique(label[100 * common >= percent * union])
-        label[np.isin(label, linked)] = label[pivot]
-
-
-def _smallest(sets: np.ndarray, label: np.ndarray) -> np.ndarray:
-    least = np.full(len(sets), np.iinfo(np.int64).max)
-    np.minimum.at(least, label, sets)
-    return least[label]
-
-
-def _link_areas(percent: int):
-    def run(rows: pa.Table) -> pa.Table:
-        area = rows["area"].to_numpy()
-        order = np.argsort(area, kind="stable")
-        cuts = np.flatnonzero(np.r_[True, np.diff(area[order]) != 0])
-        sets, sizes, near = rows["set"].to_numpy(), rows["n_shingles"].to_numpy(), rows["near"]
-        out = np.empty(len(sets), np.int64)
-        for low, high in zip(cuts, [*cuts[1:], len(order)]):
-            mine = order[low:high]
-            out[mine] = link_area(sets[mine], sizes[mine], [np.frombuffer(near[int(i)].as_py(), "<u8") for i in mine], percent)
-        return pa.table({"set": sets, "group": out})
-
-    return run
-
-
-def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85, text_column: str = "text") -> DataFrame:
+def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85, text_column: str = "text", task_shingles: int = 1_000_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
     Two texts are linked when their sets of ``shingle_words``-word shingles
@@ -212,7 +142,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     to.  A text without words, or null, is linked with nothing.  Words are
     separated by ASCII white space and compared without regard to the case of
     A-Z.  Rows with one id are separate rows of the result.  ``docs`` has to
-    give the same rows when read again, as a stored table does.
+    give the same rows when read again, as a stored table does.  A group of
+    similar texts with more than ``task_shingles`` shingles is divided among
+    tasks.
     """
     spark = docs.sparkSession
     parts = hash_parts(spark)
@@ -225,11 +157,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     answers = rows.mapInArrow(_ask(shingle_words, parts), _MESSAGE).groupBy("part").applyInArrow(_answer, _MESSAGE)
     texts = stored(answers.groupBy("block").applyInArrow(_place(percent), _TEXTS))
-    regions = texts.filter("pivots IS NOT NULL").select("set", F.explode("pivots").alias("pivot")).distinct()
-    links = regions.groupBy(F.pmod("pivot", F.lit(parts))).applyInArrow(_region_links, "a long, b long")
+    near = texts.filter("pivots IS NOT NULL")
+    regions = near.groupBy("set").agg(F.first("pivots").alias("pivots")).select("set", F.explode("pivots").alias("pivot"))
+    # Each region's smallest set stands for it.
+    hubs = regions.groupBy("pivot").agg(F.min("set").alias("hub"))
+    links = regions.join(hubs, "pivot").filter("set <> hub").select("set", "hub")
     areas = connected_components(links).toDF("set", "area")
-    near = texts.filter("near IS NOT NULL").join(areas, "set").groupBy("set").agg(F.first("area").alias("area"), F.first("n_shingles").alias("n_shingles"), F.first("near").alias("near"))
-    groups = near.groupBy(F.pmod(F.xxhash64("area"), F.lit(parts))).applyInArrow(_link_areas(percent), "set long, group long")
+    near = near.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("near").alias("near"))
+    groups = link_areas(near, areas, percent, task_shingles, parts, stored)
     first = texts.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first")).join(groups, "set", "left")
     group = F.coalesce("group", "set")
     first = stored(first.select("set", group.alias("group"), "first"))

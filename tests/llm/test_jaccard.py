@@ -45,6 +45,21 @@ def test_matches_all_pairs(make_docs, size, percent, seed):
     assert sorted(map(tuple, rows)) == sorted(expected(texts, size, percent, ids))
 
 
+@pytest.mark.parametrize(("percent", "seed", "task_shingles"), [(85, 6, 150), (60, 7, 400)])
+def test_divided_areas_match_all_pairs(make_docs, percent, seed, task_shingles):
+    """Texts made up from one template: some linked by chains, some too different, all in one area."""
+    draw = random.Random(seed)
+    template = [f"t{i}" for i in range(60)]
+    texts = near_copies(seed)
+    for changes in [0, 1, 1, 2, 2, 3, 3, 4, 5, 6, 8, 10] * 6:
+        words = list(template)
+        for _ in range(changes):
+            words[draw.randrange(60)] = f"c{draw.randint(0, 9)}"
+        texts.append(" ".join(words))
+    rows = similar_documents(make_docs(texts), 2, percent, task_shingles=task_shingles).collect()
+    assert sorted(map(tuple, rows)) == sorted(expected(texts, 2, percent, range(len(texts))))
+
+
 def test_empty_table(make_docs):
     assert similar_documents(make_docs([])).collect() == []
 
