@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope import schema as S
 from salescope.functions import month_key, parse_decimal, parse_local_timestamp, strip_ws
@@ -56,21 +57,14 @@ def product_flag(code: Column) -> Column:
     return ~code.isin(*S.FEE_CODES)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Parse, filter and de-duplicate raw invoice lines.
-
-    * ``CustomerID``: Guest for missing, stripped, one trailing ``.0`` removed.
-    * ``StockCode``: stripped and upper-cased; ``IsProduct`` is false for fee codes.
-    * ``Quantity`` / ``UnitPrice`` parse as plain decimals; ``InvoiceDate`` from the
-      accepted layouts.  Rows with an unparseable or missing quantity or date, or a
-      price that is not above zero, are dropped; zero quantities stay.
-    * One row per distinct whole row (extra columns, such as provenance, take part).
-    * ``IsReturn = Quantity < 0`` and ``Revenue = Quantity * UnitPrice`` (exact).
+def parse_lines(raw: DataFrame) -> DataFrame:
+    """The first half of cleaning: columns typed and normalised, unusable rows dropped, repeats kept.
 
-    A step whose column is absent is skipped.
+    Numbers and dates that already have their type are taken as they are.
     """
     df = normalize_columns(raw)
     cols = df.columns
+    types = {f.name: f.dataType for f in df.schema.fields}
     projected = []
     for c in cols:
         col = F.col(f"`{c}`")
@@ -78,11 +72,11 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
             col = normalize_customer_id(col)
         elif c == S.STOCK_CODE:
             col = normalize_stock_code(col)
-        elif c == S.QUANTITY:
+        elif c == S.QUANTITY and types[c] != S.QUANTITY_TYPE:
             col = parse_decimal(col, S.QUANTITY_TYPE.precision, S.QUANTITY_TYPE.scale)
-        elif c == S.UNIT_PRICE:
+        elif c == S.UNIT_PRICE and types[c] != S.PRICE_TYPE:
             col = parse_decimal(col, S.PRICE_TYPE.precision, S.PRICE_TYPE.scale)
-        elif c == S.INVOICE_DATE:
+        elif c == S.INVOICE_DATE and types[c] != T.TimestampNTZType():
             col = parse_local_timestamp(col)
         projected.append(col.alias(c))
     typed = df.select(*projected)
@@ -94,10 +88,12 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         keep = keep & F.col(S.UNIT_PRICE).isNotNull() & (F.col(S.UNIT_PRICE) > 0)
     if S.INVOICE_DATE in cols:
         keep = keep & F.col(S.INVOICE_DATE).isNotNull()
+    return typed.filter(keep)
 
-    # Derived columns are functions of the others, so they are added after the
-    # shuffle to keep it narrow.
-    out = typed.filter(keep).dropDuplicates()
+
+def derive_columns(out: DataFrame) -> DataFrame:
+    """The second half, after de-duplication: flags and revenue, which follow from the other columns."""
+    cols = out.columns
     if S.STOCK_CODE in cols:
         out = out.withColumn(S.IS_PRODUCT, product_flag(F.col(S.STOCK_CODE)))
     else:
@@ -109,6 +105,22 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return _canonical_order(out)
 
 
+def clean_transactions(raw: DataFrame) -> DataFrame:
+    """Parse, filter and de-duplicate raw invoice lines.
+
+    * ``CustomerID``: Guest for missing, stripped, one trailing ``.0`` removed.
+    * ``StockCode``: stripped and upper-cased; ``IsProduct`` is false for fee codes.
+    * ``Quantity`` / ``UnitPrice`` parse as plain decimals; ``InvoiceDate`` from the
+      accepted layouts.  Rows with an unparseable or missing quantity or date, or a
+      price that is not above zero, are dropped; zero quantities stay.
+    * One row per distinct whole row (extra columns, such as provenance, take part).
+    * ``IsReturn = Quantity < 0`` and ``Revenue = Quantity * UnitPrice`` (exact).
+
+    A step whose column is absent is skipped.
+    """
+    return derive_columns(parse_lines(raw).dropDuplicates())
+
+
 def _canonical_order(df: DataFrame) -> DataFrame:
     """Provenance columns first, then the clean columns in their usual order, then extras."""
     lead = [c for c in (S.SOURCE_FILE, S.SOURCE_SHEET) if c in df.columns]

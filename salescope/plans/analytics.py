@@ -16,11 +16,11 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import cleaning, customers, filters, products, returns, revenue, rfm, rules, scenarios, summary, validation
+from salescope.operators import baskets, cleaning, cohorts, customers, filters, migration, products, restatements, returns, revenue, rfm, rules, scenarios, summary, validation
 from salescope.operators import report as report_ops
 from salescope.plans.store import published_clean_lines, published_scores
 from salescope.session import fresh_output_dir
-from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines, read_scenarios, spread_small_scan
+from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines, read_scenarios, read_table, spread_small_scan
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +96,25 @@ def avg_activity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.avg_activity_by_hour(clean_lines(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.revenue_restatements(spread_small_scan(read_table(spark, data_dir, "export_feed")))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.customer_cohorts(clean_lines(spark, data_dir))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return migration.segment_migration(clean_lines(spark, data_dir))
+
+
 # -- products ---------------------------------------------------------------
 
 
+def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    return baskets.product_pairs(clean_lines(spark, data_dir), min_orders)
+
+
 def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return products.top_products(clean_lines(spark, data_dir), n)
 

@@ -12,7 +12,7 @@ import pytest
 
 from salescope.session import build_session
 
-TABLES = ("invoice_lines", "upload_files", "cleaned_uploads", "scenarios")
+TABLES = ("invoice_lines", "upload_files", "cleaned_uploads", "scenarios", "export_feed")
 
 
 def data_root() -> str:
