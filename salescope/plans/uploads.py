@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope import schema as S
-from salescope.functions import parse_decimal, parse_local_timestamp
+from salescope.functions import month_key, parse_decimal, parse_local_timestamp
 from salescope.operators.cleaning import clean_transactions, normalize_stock_code, product_flag
 from salescope.operators.validation import FINDING_COLUMNS, validation_findings
 from salescope.plans.publish import write_clean_table, write_table
@@ -76,10 +76,11 @@ def accepted_sources(findings: DataFrame) -> DataFrame:
     return findings.filter(F.col("accepted")).select("source").distinct()
 
 
-def union_rows(decoded: DataFrame, findings: DataFrame, keep_flag: bool = False) -> DataFrame:
-    """Raw text rows of accepted sources stacked by column name, with provenance; repeats kept."""
-    rows = decoded.filter((F.col("record") > 0) & F.col("error").isNull()).withColumn("source", _source_id())
-    kept = rows.join(accepted_sources(findings), "source", "left_semi")
+def union_rows(decoded: DataFrame, findings: DataFrame | None, keep_flag: bool = False) -> DataFrame:
+    """Raw text rows of accepted sources (of all, without ``findings``) stacked by column name, with provenance; repeats kept."""
+    kept = decoded.filter((F.col("record") > 0) & F.col("error").isNull()).withColumn("source", _source_id())
+    if findings is not None:
+        kept = kept.join(accepted_sources(findings), "source", "left_semi")
     cols = [
         F.col("path").alias(S.SOURCE_FILE),
         F.col("sheet").alias(S.SOURCE_SHEET),
@@ -125,30 +126,81 @@ def clean_union(union: DataFrame) -> DataFrame:
     return cleaned.unionByName(passed)
 
 
-# -- registered jobs ------------------------------------------------------------
+def revenue_by_source(decoded: DataFrame, findings: DataFrame) -> DataFrame:
+    """Monthly revenue of every source on its own, accepted or not, to check what a file would add.
+
+    Without an invoice or customer column, a source's rows are counted instead.
+    """
+    source = F.when(F.col(S.SOURCE_SHEET).isNull(), F.col(S.SOURCE_FILE)).otherwise(F.concat(S.SOURCE_FILE, F.lit("#"), S.SOURCE_SHEET))
+    clean = clean_union(union_rows(decoded, None, keep_flag=True)).filter(F.col(S.INVOICE_DATE).isNotNull())
+    months = clean.groupBy(source.alias("source"), month_key(F.col(S.INVOICE_DATE)).alias(S.YEAR_MONTH)).agg(
+        F.coalesce(F.sum(S.REVENUE), F.lit(0)).cast("decimal(37,7)").alias("Revenue"),
+        F.count("*").alias("_rows"),
+        F.countDistinct(S.INVOICE).alias("_invoices"),
+        F.countDistinct(S.CUSTOMER_ID).alias("_customers"),
+    )
+    headers = decoded.filter((F.col("record") == 0) & F.col("error").isNull()).groupBy(_source_id().alias("source")).agg(F.first("header").alias("_header"))
+    accepted = findings.groupBy("source").agg(F.max("accepted").alias("accepted"))
+    previous = F.lag("Revenue").over(Window.partitionBy("source").orderBy(S.YEAR_MONTH)).cast("double")
+
+    def counted(column: str, distinct: str) -> F.Column:
+        return F.when(F.array_contains("_header", column), F.col(distinct)).otherwise(F.col("_rows"))
+
+    return (
+        months.join(headers, "source")
+        .join(accepted, "source")
+        .select(
+            "source",
+            S.YEAR_MONTH,
+            "accepted",
+            "Revenue",
+            counted(S.INVOICE, "_invoices").alias("Orders"),
+            counted(S.CUSTOMER_ID, "_customers").alias("Customers"),
+            F.when(previous != 0, (F.col("Revenue").cast("double") / previous - 1) * 100).alias("Revenue_Growth_pct"),
+        )
+        .orderBy("source", S.YEAR_MONTH)
+    )
+
+
+# -- jobs over a data folder ------------------------------------------------------
+
+
+def _files(spark: SparkSession, data_dir: str, ending: str) -> DataFrame:
+    return read_upload_files(spark, data_dir).filter(F.lower("path").endswith(ending))
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.decode_uploads(read_upload_files(spark, data_dir))
+    """All uploads, decoded once and written to the shared folder for the several passes over them."""
+    path = fresh_output_dir(spark, "decoded-uploads")
+    write_table(U.decode_uploads(read_upload_files(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.read_csv_uploads(_decoded(spark, data_dir))
+    return U.read_csv_uploads(U.decode_uploads(_files(spark, data_dir, ".csv")))
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return U.read_workbooks(_decoded(spark, data_dir))
+    return U.read_workbooks(U.decode_uploads(_files(spark, data_dir, ".xlsx")))
 
 
-def validate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return source_findings(_decoded(spark, data_dir))
+def validate_by_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the findings of every source to ``out_dir`` (a fresh folder by default) and return them."""
+    target = out_dir or fresh_output_dir(spark, "findings")
+    write_table(source_findings(_decoded(spark, data_dir)), target)
+    return spark.read.parquet(target).orderBy("source", "check", "column")
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = _decoded(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = _decoded(spark, data_dir)
     return union_rows(decoded, source_findings(decoded))
 
 
+def monthly_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = _decoded(spark, data_dir)
+    return revenue_by_source(decoded, source_findings(decoded))
+
+
 def run_upload_ingest(files: DataFrame, out_dir: str) -> dict[str, str]:
     """Decode, validate and clean uploaded files; publish findings and the clean table under ``out_dir``.
 

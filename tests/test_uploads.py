@@ -187,6 +187,28 @@ def test_upload_job_publishes_clean_rows(spark, files, tmp_path):
     assert spark.read.parquet(out["clean"]).count() == len(rows)
 
 
+def test_revenue_of_each_source(files):
+    no_invoice = "StockCode,Quantity,InvoiceDate,Price\nA,1,2024-01-02 09:00:00,2\nB,1,2024-01-02 09:00:00,2\nA,3,2024-02-02 09:00:00,2\n".encode()
+    extra = files.sparkSession.createDataFrame([("/in/x.csv", dt.datetime(2024, 1, 1), len(no_invoice), no_invoice)], files.schema)
+    decoded = U.decode_uploads(files.union(extra))
+    found = {(r.source, r.YearMonth): tuple(r)[2:] for r in jobs.revenue_by_source(decoded, jobs.source_findings(decoded)).collect()}
+    assert found["/in/x.csv", "2024-01"] == (False, Decimal(4), 2, 2, None)
+    assert found["/in/x.csv", "2024-02"] == (False, Decimal(6), 1, 1, 50.0)
+    assert found["/in/2024-01/a.CSV", "2024-01"] == (True, Decimal(40), 1, 1, None)
+    assert found["/in/2024-02/pre.csv", "2024-02"] == (True, Decimal(-15), 2, 2, None)
+    assert found["/in/2024-05/bad.xlsx#Year 2024", "2024-01"] == (False, Decimal(20), 1, 1, None)
+    assert "/in/2024-05/bad.xlsx#Notes" not in {source for source, _ in found}
+
+
+def test_jobs_over_a_stored_listing(spark, files, tmp_path):
+    files.write.parquet(str(tmp_path / "upload_files.parquet"))
+    findings = jobs.validate_by_source(spark, str(tmp_path), str(tmp_path / "findings"))
+    assert findings.count() == spark.read.parquet(str(tmp_path / "findings")).count() > 0
+    assert jobs.union_sources(spark, str(tmp_path)).count() == 4 + 2 + 3
+    assert jobs.read_csv_uploads(spark, str(tmp_path)).count() == 4 + 2 + 1
+    assert jobs.read_workbooks(spark, str(tmp_path)).select("path").distinct().count() == 2
+
+
 def test_workbook_failing_part_way_is_rejected_whole(spark):
     good = make_xlsx({"Year 2024": [HEADER, [6001, "K1", "Kettle", 1, 45292.5, 20, 5.0, "Peru"]]}, date_col=4)
     buf = io.BytesIO()
