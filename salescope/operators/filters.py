@@ -8,9 +8,9 @@ out where it is read (``read_clean_table``).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope import schema as S
@@ -81,6 +81,14 @@ def filter_week(df: DataFrame, monday) -> DataFrame:
     return filter_date_range(df, m, m + dt.timedelta(days=6))
 
 
+def first_rows(df: DataFrame, n: int, order: list[F.Column], by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows in an order; with ``by``, the first ``n`` of each group."""
+    if not by:
+        return df.orderBy(*order).limit(n)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
+
+
 def filter_country(df: DataFrame, country: str | None) -> DataFrame:
     """Rows of one country, compared exactly; ``None`` keeps everything."""
     if country is None:

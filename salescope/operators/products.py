@@ -3,10 +3,13 @@
 Top-k results use ``orderBy(...).limit(n)``, which Spark plans as a per-partition
 top-n followed by a merge of at most ``n`` rows per partition.  Where a top-k
 list filters the line table again it is broadcast: its size is bounded by ``n``.
+``by`` names columns whose values are analysed each on their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,36 +17,25 @@ from pyspark.sql import types as T
 from salescope import schema as S
 from salescope.functions import casefold, round_half_even, strip_ws
 from salescope.operators.cleaning import CLEAN_ROWS_CTE, STRIP_SQL
-from salescope.operators.filters import filter_descriptions, product_rows, product_sales
+from salescope.operators.filters import filter_descriptions, first_rows, product_rows, product_sales
 
 
-def _grouped_sales(df: DataFrame) -> DataFrame:
-    return product_sales(df).filter(F.col(S.DESCRIPTION).isNotNull()).groupBy(S.DESCRIPTION)
+def _grouped_sales(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return product_sales(df).filter(F.col(S.DESCRIPTION).isNotNull()).groupBy(*by, S.DESCRIPTION)
 
 
-def top_products(df: DataFrame, n: int = 10) -> DataFrame:
+def top_products(df: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Best sellers by sales revenue, grouped by the description as written."""
-    return (
-        _grouped_sales(df)
-        .agg(
-            F.sum(S.REVENUE).alias("Revenue"),
-            F.sum(S.QUANTITY).alias("Quantity"),
-            F.count(F.lit(1)).alias("Transactions"),
-        )
-        .orderBy(F.col("Revenue").desc(), F.col(S.DESCRIPTION).asc())
-        .limit(n)
+    sales = _grouped_sales(df, by).agg(
+        F.sum(S.REVENUE).alias("Revenue"), F.sum(S.QUANTITY).alias("Quantity"), F.count(F.lit(1)).alias("Transactions")
     )
+    return first_rows(sales, n, [F.col("Revenue").desc(), F.col(S.DESCRIPTION).asc()], by)
 
 
-def worst_products(df: DataFrame, n: int = 10) -> DataFrame:
+def worst_products(df: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Lowest positive sales revenue, grouped by the description as written."""
-    return (
-        _grouped_sales(df)
-        .agg(F.sum(S.REVENUE).alias("Revenue"), F.sum(S.QUANTITY).alias("Quantity"))
-        .filter(F.col("Revenue") > 0)
-        .orderBy(F.col("Revenue").asc(), F.col(S.DESCRIPTION).asc())
-        .limit(n)
-    )
+    sales = _grouped_sales(df, by).agg(F.sum(S.REVENUE).alias("Revenue"), F.sum(S.QUANTITY).alias("Quantity"))
+    return first_rows(sales.filter(F.col("Revenue") > 0), n, [F.col("Revenue").asc(), F.col(S.DESCRIPTION).asc()], by)
 
 
 def top_net_products(df: DataFrame, n: int = 3) -> DataFrame:
@@ -57,7 +49,7 @@ def top_net_products(df: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def monthly_product_revenue(df: DataFrame, n: int = 5) -> DataFrame:
+def monthly_product_revenue(df: DataFrame, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Monthly revenue of the top ``n`` products on a dense month grid, zero where a product did not sell.
 
     Product sales with stripped, non-blank descriptions are ranked by total
@@ -66,47 +58,44 @@ def monthly_product_revenue(df: DataFrame, n: int = 5) -> DataFrame:
     ``n`` times the number of months.
     """
     sales = product_sales(df).select(
-        strip_ws(F.col(S.DESCRIPTION)).alias(S.DESCRIPTION), S.INVOICE_DATE, S.REVENUE
+        *by, strip_ws(F.col(S.DESCRIPTION)).alias(S.DESCRIPTION), S.INVOICE_DATE, S.REVENUE
     )
     sales = sales.filter(F.col(S.DESCRIPTION).isNotNull() & (F.col(S.DESCRIPTION) != ""))
     if n < 1:
         return _empty_trend(df)
-    top = (
-        sales.groupBy(S.DESCRIPTION)
-        .agg(F.sum(S.REVENUE).alias("total"))
-        .orderBy(F.col("total").desc(), F.col(S.DESCRIPTION).asc())
-        .limit(n)
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.col("total").desc(), F.col(S.DESCRIPTION).asc())))
-        .select(S.DESCRIPTION, "rank")
+    best = [F.col("total").desc(), F.col(S.DESCRIPTION).asc()]
+    totals = sales.groupBy(*by, S.DESCRIPTION).agg(F.sum(S.REVENUE).alias("total"))
+    top = first_rows(totals, n, best, by).select(
+        *by, S.DESCRIPTION, F.row_number().over(Window.partitionBy(*by).orderBy(*best)).alias("rank")
     )
+    names = top.select(*by, S.DESCRIPTION)
     monthly = (
-        sales.join(F.broadcast(top.select(S.DESCRIPTION)), S.DESCRIPTION, "left_semi")
-        .groupBy(F.trunc(F.to_date(S.INVOICE_DATE), "month").alias("month"), S.DESCRIPTION)
+        sales.join(names if by else F.broadcast(names), [*by, S.DESCRIPTION], "left_semi")
+        .groupBy(*by, F.trunc(F.to_date(S.INVOICE_DATE), "month").alias("month"), S.DESCRIPTION)
         .agg(F.sum(S.REVENUE).alias("Revenue"))
     )
-    return dense_month_grid(monthly, top)
+    return dense_month_grid(monthly, top, by)
 
 
-def dense_month_grid(monthly: DataFrame, products: DataFrame) -> DataFrame:
+def dense_month_grid(monthly: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fill (month, product) cells between the first and last month of ``monthly`` with zeros.
 
     ``products`` holds at most a parameter-bounded number of rows
     (``Description``, ``rank``); every product gets every month of the span.
     """
-    bounds = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    grid = (
-        products.crossJoin(F.broadcast(bounds))
-        .filter(F.col("lo").isNotNull())
-        .select(
-            S.DESCRIPTION,
-            "rank",
-            F.explode(F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
-        )
+    bounds = monthly.groupBy(*by).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    spans = products.join(bounds, list(by)) if by else products.crossJoin(F.broadcast(bounds))
+    grid = spans.filter(F.col("lo").isNotNull()).select(
+        *by,
+        S.DESCRIPTION,
+        "rank",
+        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     zero = F.lit(0).cast(T.DecimalType(37, 7))
     return (
-        grid.join(monthly, ["month", S.DESCRIPTION], "left")
+        grid.join(monthly, [*by, "month", S.DESCRIPTION], "left")
         .select(
+            *by,
             F.date_format("month", "yyyy-MM").alias(S.YEAR_MONTH),
             S.DESCRIPTION,
             F.coalesce(F.col("Revenue"), zero).alias("Revenue"),
@@ -163,15 +152,14 @@ def _truthy(c: Column, dtype: T.DataType) -> Column:
     return F.coalesce(F.lower(strip_ws(c.cast("string"))).isin("true", "1", "yes"), F.lit(False))
 
 
-def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
+def product_return_rate(df: DataFrame, min_sales: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """Returned units over sold units per product, for products with enough sales.
 
-    Two plain hash aggregates instead of distinct counts: lines are first
-    reduced to one row per (product, sale or return, invoice), which makes the
-    invoice counts simple sums, and then to one row per product.  The label
-    (most common sales description, ties to the smallest) comes from a third
-    aggregate over (product, description) counts.  Sales and returns are
-    columns of the same aggregate, so there is no self-join.
+    One ``GROUPING SETS`` aggregate reads the lines once: per invoice, whose
+    groups are the transactions, and per description, whose counts give the
+    label (most common sales description, ties to the smallest).  Everything
+    after it works on one row per product and description.  Rows come in no
+    order; :func:`risk_order` puts the worst first.
     """
     threshold = max(1, int(min_sales))
     rows = product_rows(df)
@@ -182,6 +170,7 @@ def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
     inv = strip_ws(F.col(S.INVOICE).cast("string")) if S.INVOICE in rows.columns else F.lit(None).cast("string")
     # Strip each text column once, then filter on the stripped values.
     stripped = rows.select(
+        *by,
         F.col(S.QUANTITY).alias("qty"),
         is_ret.alias("is_ret"),
         strip_ws(F.col(S.DESCRIPTION)).alias("desc"),
@@ -193,6 +182,7 @@ def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
     # blank; the flag keeps the two kinds of key apart.
     by_code = F.col("code_s").isNotNull() & (F.col("code_s") != "")
     base = stripped.select(
+        *by,
         by_code.alias("key_is_code"),
         casefold(F.when(by_code, F.col("code")).otherwise(F.col("desc"))).alias("key"),
         "is_ret",
@@ -201,51 +191,45 @@ def product_return_rate(df: DataFrame, min_sales: int = 3) -> DataFrame:
         "inv",
         "code",
     )
-    # One row per (product, side, invoice); rows without an invoice each count as their own.
-    per_invoice = base.groupBy("key_is_code", "key", "is_ret", "inv").agg(
-        F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines"), F.min("code").alias("code")
+    product = [*by, "key_is_code", "key"]
+    keys = [*product, "is_ret", "inv", "desc", "code"]
+    groups = base.groupingSets([[*product, "is_ret", "inv"], [*product, "is_ret", "desc", "code"]], *keys).agg(
+        F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines"), F.grouping_id(*keys).alias("_gid")
     )
+    # grouping_id has a bit per key not grouped (last key lowest).
+    per_invoice, per_name = F.col("_gid") == 0b011, F.col("_gid") == 0b100
     sale, ret = ~F.col("is_ret"), F.col("is_ret")
+    # Rows without an invoice each count as their own transaction.
     tx = F.when(F.col("inv").isNull(), F.col("lines")).otherwise(F.lit(1))
-    zero = F.lit(0).cast(T.DecimalType(22, 3))
-    per_product = per_invoice.groupBy("key_is_code", "key").agg(
+    sums = {
+        "SalesUnits": F.when(per_invoice & sale, F.col("units")),
+        "ReturnedUnits": F.when(per_invoice & ret, F.col("units")),
+        "SalesTransactions": F.when(per_invoice & sale, tx),
+        "ReturnTransactions": F.when(per_invoice & ret, tx),
+        "_named": F.when(per_name & sale, F.col("lines")),
+    }
+    per_code = groups.groupBy(*product, "desc", "code").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    per_description = per_code.groupBy(*product, "desc").agg(F.min("code").alias("code"), *[F.sum(n).alias(n) for n in sums])
+    named = F.col("_named").isNotNull()
+    per_product = per_description.groupBy(*product).agg(
+        F.min_by(F.when(named, F.col("desc")), F.when(named, F.struct(-F.col("_named"), F.col("desc")))).alias(S.DESCRIPTION),
         F.min("code").alias(S.STOCK_CODE),
-        F.coalesce(F.sum(F.when(sale, F.col("units"))), zero).cast(T.DecimalType(22, 3)).alias("SalesUnits"),
-        F.coalesce(F.sum(F.when(ret, F.col("units"))), zero).cast(T.DecimalType(22, 3)).alias("ReturnedUnits"),
-        F.coalesce(F.sum(F.when(sale, tx)), F.lit(0)).cast("long").alias("SalesTransactions"),
-        F.coalesce(F.sum(F.when(ret, tx)), F.lit(0)).cast("long").alias("ReturnTransactions"),
-        F.count_if(sale).alias("_sales_groups"),
-        F.count_if(ret).alias("_return_groups"),
-    )
-    kept = per_product.filter(
-        (F.col("_sales_groups") > 0)
-        & (F.col("_return_groups") > 0)
-        & (F.col("ReturnedUnits") <= F.col("SalesUnits"))
-        & (F.col("SalesTransactions") >= threshold)
-    )
-    labels = (
-        base.filter(~F.col("is_ret"))
-        .groupBy("key_is_code", "key", "desc")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("key_is_code", "key")
-        .agg(F.min_by("desc", F.struct(-F.col("n"), F.col("desc"))).alias(S.DESCRIPTION))
+        *[F.sum(n).cast(T.DecimalType(22, 3)).alias(n) for n in ("SalesUnits", "ReturnedUnits")],
+        *[F.sum(n).cast("long").alias(n) for n in ("SalesTransactions", "ReturnTransactions")],
     )
+    # Products without a sale or without a return have a null on one side and drop out here.
+    kept = per_product.filter((F.col("ReturnedUnits") <= F.col("SalesUnits")) & (F.col("SalesTransactions") >= threshold))
     rate = round_half_even(F.col("ReturnedUnits").cast("double") * 100.0 / F.col("SalesUnits").cast("double"), 2)
-    return (
-        kept.join(labels, ["key_is_code", "key"], "left")
-        .withColumn("ReturnRate_pct", rate)
-        .withColumn("product_key", F.concat(F.when(F.col("key_is_code"), "code:").otherwise("desc:"), F.col("key")))
-        .orderBy(*risk_order())
-        .select(
-            S.DESCRIPTION,
-            S.STOCK_CODE,
-            "SalesUnits",
-            "ReturnedUnits",
-            "SalesTransactions",
-            "ReturnTransactions",
-            "ReturnRate_pct",
-            "product_key",
-        )
+    return kept.select(
+        *by,
+        S.DESCRIPTION,
+        S.STOCK_CODE,
+        "SalesUnits",
+        "ReturnedUnits",
+        "SalesTransactions",
+        "ReturnTransactions",
+        rate.alias("ReturnRate_pct"),
+        F.concat(F.when(F.col("key_is_code"), "code:").otherwise("desc:"), F.col("key")).alias("product_key"),
     )
 
 
@@ -282,8 +266,8 @@ def return_risk_bands(rates: DataFrame, n: int = 15) -> DataFrame:
 
 
 def public_return_rates(rates: DataFrame) -> DataFrame:
-    """Drop the internal product key from :func:`product_return_rate` output."""
-    return rates.select(*RETURN_RATE_COLUMNS)
+    """The rates of :func:`product_return_rate`, worst first, without the internal product key."""
+    return rates.orderBy(*risk_order()).select(*RETURN_RATE_COLUMNS)
 
 
 # Equivalent DuckDB SQL for the analyses above, stated over the clean rows.
