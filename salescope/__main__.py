@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from salescope.plans import analytics, reports, uploads
 from salescope.plans.publish import write_clean_table, write_table
@@ -17,16 +18,28 @@ def _jobs() -> dict:
         for name in dir(analytics)
         if not name.startswith("_") and callable(getattr(analytics, name))
         and getattr(getattr(analytics, name), "__module__", "") == analytics.__name__
-        and name not in ("clean_lines", "RuleInputs")
+        and name not in ("clean_lines", "clean_lines_between", "RuleInputs")
     }
     jobs["rfm"] = analytics.rfm_scores
-    for name in ("read_csv_uploads", "read_workbooks", "validate_by_source", "union_sources", "ingest_uploads"):
+    for name in ("read_csv_uploads", "read_workbooks", "preview_uploads", "validate_by_source", "union_sources", "monthly_revenue_by_source", "ingest_uploads"):
         jobs[name] = getattr(uploads, name)
     for name in ("write_recommendations", "write_report"):
         jobs[name] = getattr(reports, name)
     return jobs
 
 
+def _parameters(job, settings: list[str]) -> dict:
+    """``name=value`` settings as keyword arguments of a job; whole numbers where the default is one."""
+    known = inspect.signature(job).parameters
+    chosen = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in known or name in ("spark", "data_dir"):
+            raise SystemExit(f"unknown parameter {name!r}; this query takes: {', '.join(list(known)[2:]) or 'none'}")
+        chosen[name] = int(value) if isinstance(known[name].default, int) else value
+    return chosen
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="salescope")
     parser.add_argument("--master", default=None, help="Spark master; default: the environment's")
@@ -35,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     q = sub.add_parser("query", help="run one analysis over a data folder")
     q.add_argument("name")
     q.add_argument("--data-dir", required=True)
+    q.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the analysis, such as country=France")
     q.add_argument("--show", type=int, default=20)
     q.add_argument("--out", help="write the result as Parquet here instead of showing it")
 
@@ -57,9 +71,12 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--available-now", action="store_true")
 
     args = parser.parse_args(argv)
+    if args.command == "query":
+        job = _jobs()[args.name]
+        parameters = _parameters(job, args.set)
     spark = build_session(master=args.master)
     if args.command == "query":
-        df = _jobs()[args.name](spark, args.data_dir)
+        df = job(spark, args.data_dir, **parameters)
         if args.out:
             write_table(df, args.out)
         else:

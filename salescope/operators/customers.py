@@ -6,6 +6,8 @@ pool is a hot key, so customer-level shuffles run on known customers only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,12 +54,16 @@ def top_countries(df: DataFrame, n: int = 10, excluded=DEFAULT) -> DataFrame:
     return kept.orderBy(*order).limit(n)
 
 
-def customer_lifetime_value(df: DataFrame) -> DataFrame:
-    """Net revenue, distinct invoices and average order value per known customer."""
+def customer_lifetime_value(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Net revenue, distinct invoices and average order value per known customer.
+
+    Without an invoice column both order figures are null.  ``by`` names
+    columns whose values are analysed each on their own.
+    """
     known = known_customer_rows(df)
-    orders = F.countDistinct(S.INVOICE)
+    orders = F.countDistinct(S.INVOICE) if S.INVOICE in df.columns else F.max(F.lit(None).cast("long"))
     return (
-        known.groupBy(S.CUSTOMER_ID)
+        known.groupBy(*by, S.CUSTOMER_ID)
         .agg(F.sum(S.REVENUE).alias("TotalRevenue"), orders.alias("Orders"))
         .withColumn(
             "AvgOrderValue",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,18 @@ def _leader(df: DataFrame, name: str, value: Column, alias: str) -> DataFrame:
     return totals.agg(F.min_by(F.col(name), F.struct(-F.col("_total"), F.col(name))).alias(alias))
 
 
-def kpi_summary(df: DataFrame) -> DataFrame:
+def kpi_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total revenue, orders, average order value, known customers, top country, best product, return rate.
 
     One ``GROUPING SETS`` aggregate reads the clean rows once: per invoice,
     per country, per product-sale description, per customer and the grand
     total.  A one-row aggregate over that result picks every figure, so
-    distinct counts are group counts and leaders are arg-max picks.
+    distinct counts are group counts and leaders are arg-max picks.  ``by``
+    names columns whose values get a row each.
     """
     sale = F.col(S.IS_PRODUCT) & ~F.col(S.IS_RETURN) & (F.col(S.REVENUE) > 0)
     base = df.select(
+        *by,
         F.col(S.INVOICE),
         F.col(S.COUNTRY),
         F.when(sale, F.col(S.DESCRIPTION)).alias("SaleDescription"),
@@ -35,11 +39,12 @@ def kpi_summary(df: DataFrame) -> DataFrame:
         F.col(S.IS_RETURN),
     )
     keys = [S.INVOICE, S.COUNTRY, "SaleDescription", S.CUSTOMER_ID]
-    grouped = base.groupingSets([[S.INVOICE], [S.COUNTRY], ["SaleDescription"], [S.CUSTOMER_ID], []], *keys).agg(
+    sets = [[*by, *key] for key in ([S.INVOICE], [S.COUNTRY], ["SaleDescription"], [S.CUSTOMER_ID], [])]
+    grouped = base.groupingSets(sets, *by, *keys).agg(
         F.sum(S.REVENUE).alias("_rev"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(S.IS_RETURN)).alias("_returns"),
-        F.grouping_id(*keys).alias("_gid"),
+        F.grouping_id(*by, *keys).alias("_gid"),
     )
     # grouping_id has a bit per key not grouped (first key highest).
     by_invoice = (F.col("_gid") == 0b0111) & F.col(S.INVOICE).isNotNull()
@@ -47,7 +52,7 @@ def kpi_summary(df: DataFrame) -> DataFrame:
     by_product = (F.col("_gid") == 0b1101) & F.col("SaleDescription").isNotNull()
     by_customer = (F.col("_gid") == 0b1110) & (F.col(S.CUSTOMER_ID) != S.GUEST)
     total = F.col("_gid") == 0b1111
-    picked = grouped.agg(
+    picked = grouped.groupBy(*by).agg(
         F.max(F.when(total, F.col("_rev"))).alias("_revenue"),
         F.count_if(by_invoice).alias("total_orders"),
         F.avg(F.when(by_invoice, F.col("_rev").cast("double"))).alias("_aov"),
@@ -61,6 +66,7 @@ def kpi_summary(df: DataFrame) -> DataFrame:
     )
     rate = F.when(F.col("_n") > 0, round_half_even(F.col("_r") * 100.0 / F.col("_n"), 2))
     return picked.select(
+        *by,
         round_half_even(F.col("_revenue"), 2).alias("total_revenue"),
         F.col("total_orders").cast("long"),
         round_half_even(F.col("_aov"), 2).alias("avg_order_value"),

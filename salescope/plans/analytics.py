@@ -13,7 +13,6 @@ import datetime as dt
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import baskets, cleaning, cohorts, customers, dashboard, filters, migration, products, restatements, returns, revenue, rfm, rules, scenarios, summary, validation
@@ -170,12 +169,15 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_lifetime_value(clean_lines(spark, data_dir))
 
 
-def _persisted_clv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer values written once to the shared folder: ranks and percentiles read them several times."""
-    clv = customers.customer_lifetime_value(clean_lines(spark, data_dir))
-    path = fresh_output_dir(spark, "customer-values")
-    clv.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """A result that is read several times, written to the shared folder and read back."""
+    path = fresh_output_dir(df.sparkSession, label)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _stored_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(customers.customer_lifetime_value(clean_lines(spark, data_dir)), "customer-values")
 
 
 def churned_customers(spark: SparkSession, data_dir: str, days_threshold: int = 90) -> DataFrame:
@@ -187,15 +189,15 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.revenue_concentration(_persisted_clv(spark, data_dir))
+    return customers.revenue_concentration(_stored_clv(spark, data_dir))
 
 
 def clv_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.clv_statistics(_persisted_clv(spark, data_dir))
+    return customers.clv_statistics(_stored_clv(spark, data_dir))
 
 
 def clv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.clv_histogram(_persisted_clv(spark, data_dir))
+    return customers.clv_histogram(_stored_clv(spark, data_dir))
 
 
 def approx_clv_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,83 +287,56 @@ def segment_drilldown(spark: SparkSession, data_dir: str, segments=("At Risk", "
 
 
 class RuleInputs:
-    """Inputs the eight rules share: clean lines and scored customers, each computed once.
+    """Inputs the eight rules share: clean lines and scored customers.
 
-    Each rule's plan is built once per instance; the one-row RFM totals every
-    rule reads are kept in memory so the union of all rules computes them once.
+    What several rules read is written to the shared folder when the first rule
+    asks for it, so it is computed once and nothing stays in executor memory.
     """
 
     def __init__(self, clean: DataFrame, reference_date=None, scored: DataFrame | None = None):
         self.clean = clean
         self.scored = scored if scored is not None else rfm.rfm(clean, reference_date)
-        self.totals = rules.scored_totals(self.scored).persist(StorageLevel.MEMORY_AND_DISK)
-        # Hours, weekdays, monthly returns and product sales in one pass; small, so kept in memory.
-        self.evidence = rules.line_evidence(clean).persist(StorageLevel.MEMORY_AND_DISK)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "RuleInputs":
         return cls(clean_lines(spark, data_dir), scored=published_scores(spark, data_dir))
 
     @cached_property
-    def _champions(self) -> DataFrame:
-        return rules.rule_champions(self.totals)
+    def totals(self) -> DataFrame:
+        """RFM totals, one row."""
+        return _stored(rules.scored_totals(self.scored), "rfm-totals")
 
     @cached_property
-    def _at_risk(self) -> DataFrame:
-        return rules.rule_at_risk(self.totals)
-
-    @cached_property
-    def _potential_loyalists(self) -> DataFrame:
-        return rules.rule_potential_loyalists(self.totals)
-
-    @cached_property
-    def _high_returns(self) -> DataFrame:
-        return rules.rule_high_returns(products.product_return_rate(self.clean), self.totals)
-
-    @cached_property
-    def _low_revenue(self) -> DataFrame:
-        return rules.rule_low_revenue(rules.weakest_products_from(self.evidence, 20), self.totals)
-
-    @cached_property
-    def _peak_hours(self) -> DataFrame:
-        return rules.rule_peak_hours(
-            rules.hours_from(self.evidence), rules.weekdays_from(self.evidence), self.totals
-        )
-
-    @cached_property
-    def _one_time_buyers(self) -> DataFrame:
-        return rules.rule_one_time_buyers(self.totals)
-
-    @cached_property
-    def _return_spike(self) -> DataFrame:
-        return rules.rule_return_spike(rules.monthly_returns_from(self.evidence), self.totals)
+    def evidence(self) -> DataFrame:
+        """Hours, weekdays, monthly returns and product sales, from one pass over the lines."""
+        return _stored(rules.line_evidence(self.clean), "rule-evidence")
 
     def champions(self) -> DataFrame:
-        return self._champions
+        return rules.rule_champions(self.totals)
 
     def at_risk(self) -> DataFrame:
-        return self._at_risk
+        return rules.rule_at_risk(self.totals)
 
     def potential_loyalists(self) -> DataFrame:
-        return self._potential_loyalists
+        return rules.rule_potential_loyalists(self.totals)
 
     def high_returns(self) -> DataFrame:
-        return self._high_returns
+        return rules.rule_high_returns(products.product_return_rate(self.clean), self.totals)
 
     def low_revenue(self) -> DataFrame:
-        return self._low_revenue
+        return rules.rule_low_revenue(rules.weakest_products_from(self.evidence, 20), self.totals)
 
     def peak_hours(self) -> DataFrame:
-        return self._peak_hours
+        return rules.rule_peak_hours(rules.hours_from(self.evidence), rules.weekdays_from(self.evidence), self.totals)
 
     def one_time_buyers(self) -> DataFrame:
-        return self._one_time_buyers
+        return rules.rule_one_time_buyers(self.totals)
 
     def return_spike(self) -> DataFrame:
-        return self._return_spike
+        return rules.rule_return_spike(rules.monthly_returns_from(self.evidence), self.totals)
 
-    def all_rules(self) -> list[DataFrame]:
-        return [
+    def recommendations(self) -> DataFrame:
+        fired = [
             self.champions(),
             self.at_risk(),
             self.potential_loyalists(),
@@ -371,13 +346,7 @@ class RuleInputs:
             self.one_time_buyers(),
             self.return_spike(),
         ]
-
-    @cached_property
-    def _recommendations(self) -> DataFrame:
-        return rules.recommendations(self.all_rules())
-
-    def recommendations(self) -> DataFrame:
-        return self._recommendations
+        return rules.recommendations(fired)
 
 
 def rule_champions(spark: SparkSession, data_dir: str) -> DataFrame:

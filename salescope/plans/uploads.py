@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from salescope import schema as S
 from salescope.functions import month_key, parse_decimal, parse_local_timestamp
 from salescope.operators.cleaning import clean_transactions, normalize_stock_code, product_flag
+from salescope.operators.customers import customer_lifetime_value
+from salescope.operators.summary import kpi_summary
 from salescope.operators.validation import FINDING_COLUMNS, validation_findings
 from salescope.plans.publish import write_clean_table, write_table
 from salescope.session import fresh_output_dir
@@ -126,14 +128,80 @@ def clean_union(union: DataFrame) -> DataFrame:
     return cleaned.unionByName(passed)
 
 
+def _line_source() -> F.Column:
+    """The source of a cleaned line, from its provenance columns."""
+    return F.when(F.col(S.SOURCE_SHEET).isNull(), F.col(S.SOURCE_FILE)).otherwise(F.concat(S.SOURCE_FILE, F.lit("#"), S.SOURCE_SHEET))
+
+
+def _headers(decoded: DataFrame) -> DataFrame:
+    """``source`` and ``_header``, the columns it has, for every CSV file and sheet; none for an unreadable one."""
+    found = decoded.filter((F.col("record") == 0) & F.col("kind").isin("csv", "xlsx"))
+    return found.groupBy(_source_id().alias("source")).agg(F.flatten(F.collect_list("header")).alias("_header"))
+
+
+#: Text that passes the cleaning rule of a column, for sources without that column.
+NEUTRAL_TEXT = {S.QUANTITY: "1", S.UNIT_PRICE: "1", S.INVOICE_DATE: "2000-01-01 00:00:00"}
+
+
+def preview_sources(decoded: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headline figures and customer values of every source on its own, accepted or not.
+
+    A rule whose column a source lacks drops none of its rows, and figures that
+    need the column are null.  A source with the columns but no clean rows has
+    zero revenue and counts.
+    """
+    headers = _headers(decoded)
+
+    def has(*columns: str) -> F.Column:
+        return F.forall(F.array(*map(F.lit, columns)), lambda c: F.array_contains("_header", c))
+
+    own_amounts = has(S.REVENUE, S.CUSTOMER_ID, S.IS_RETURN)
+    amounts = own_amounts | has(S.QUANTITY, S.UNIT_PRICE)
+    rows = decoded.filter((F.col("record") > 0) & F.col("error").isNull()).withColumn("source", _source_id())
+    filled = rows.join(headers, "source").withColumns(
+        {c: F.when(has(c), F.col(c)).otherwise(F.lit(text)) for c, text in NEUTRAL_TEXT.items()}
+    )
+    lines = clean_union(union_rows(filled, None, keep_flag=True)).withColumn("source", _line_source())
+
+    def figure(name: str, needs: F.Column, empty: int | None = None) -> F.Column:
+        value = F.col(name) if empty is None else F.coalesce(F.col(name), F.lit(empty))
+        return F.when(needs, value).alias(name)
+
+    previews = (
+        headers.join(findings.groupBy("source").agg(F.max("accepted").alias("accepted")), "source", "left")
+        .join(rows.groupBy("source").agg(F.count("*").alias("rows")), "source", "left")
+        .join(kpi_summary(lines, by=["source"]), "source", "left")
+        .select(
+            "source",
+            F.coalesce("accepted", F.lit(False)).alias("accepted"),
+            F.coalesce("rows", F.lit(0)).alias("rows"),
+            figure("total_revenue", amounts, 0),
+            figure("total_orders", has(S.INVOICE), 0),
+            figure("avg_order_value", amounts & has(S.INVOICE)),
+            figure("unique_customers", has(S.CUSTOMER_ID), 0),
+            figure("top_country", amounts & has(S.COUNTRY)),
+            figure("best_product", amounts & has(S.DESCRIPTION)),
+            figure("return_rate_pct", own_amounts | has(S.QUANTITY)),
+        )
+    )
+    values = customer_lifetime_value(lines, by=["source"]).join(headers, "source")
+    values = values.select(
+        "source",
+        S.CUSTOMER_ID,
+        figure("TotalRevenue", amounts),
+        figure("Orders", has(S.INVOICE)),
+        figure("AvgOrderValue", amounts & has(S.INVOICE)),
+    )
+    return previews, values
+
+
 def revenue_by_source(decoded: DataFrame, findings: DataFrame) -> DataFrame:
     """Monthly revenue of every source on its own, accepted or not, to check what a file would add.
 
     Without an invoice or customer column, a source's rows are counted instead.
     """
-    source = F.when(F.col(S.SOURCE_SHEET).isNull(), F.col(S.SOURCE_FILE)).otherwise(F.concat(S.SOURCE_FILE, F.lit("#"), S.SOURCE_SHEET))
     clean = clean_union(union_rows(decoded, None, keep_flag=True)).filter(F.col(S.INVOICE_DATE).isNotNull())
-    months = clean.groupBy(source.alias("source"), month_key(F.col(S.INVOICE_DATE)).alias(S.YEAR_MONTH)).agg(
+    months = clean.groupBy(_line_source().alias("source"), month_key(F.col(S.INVOICE_DATE)).alias(S.YEAR_MONTH)).agg(
         F.coalesce(F.sum(S.REVENUE), F.lit(0)).cast("decimal(37,7)").alias("Revenue"),
         F.count("*").alias("_rows"),
         F.countDistinct(S.INVOICE).alias("_invoices"),
@@ -201,6 +269,17 @@ def monthly_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_by_source(decoded, source_findings(decoded))
 
 
+def preview_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``previews`` and ``customer_values`` of every source below ``out_dir`` (a fresh folder by
+    default) and return the previews."""
+    target = (out_dir or fresh_output_dir(spark, "previews")).rstrip("/")
+    decoded = _decoded(spark, data_dir)
+    previews, values = preview_sources(decoded, source_findings(decoded))
+    write_table(values, f"{target}/customer_values")
+    write_table(previews, f"{target}/previews")
+    return spark.read.parquet(f"{target}/previews").orderBy("source")
+
+
 def run_upload_ingest(files: DataFrame, out_dir: str) -> dict[str, str]:
     """Decode, validate and clean uploaded files; publish findings and the clean table under ``out_dir``.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from salescope.__main__ import main
 from tests.conftest import data_root
 
@@ -17,3 +19,11 @@ def test_query_and_publish(spark, tmp_path):
     main(["publish", "--data-dir", folder, "--out", clean, "--csv", str(tmp_path / "clean_csv")])
     assert any(name.startswith("YearMonth=") for name in os.listdir(clean))
     assert any(name.endswith(".csv") for name in os.listdir(tmp_path / "clean_csv"))
+
+
+def test_query_parameters(spark, small_dir, tmp_path):
+    out = str(tmp_path / "top")
+    main(["query", "top_products", "--data-dir", small_dir, "--set", "n=3", "--out", out])
+    assert spark.read.parquet(out).count() == 3
+    with pytest.raises(SystemExit, match="unknown parameter 'size'"):
+        main(["query", "top_products", "--data-dir", small_dir, "--set", "size=3"])

@@ -200,6 +200,27 @@ def test_revenue_of_each_source(files):
     assert "/in/2024-05/bad.xlsx#Notes" not in {source for source, _ in found}
 
 
+def test_previews_leave_out_what_a_source_lacks(spark, files, tmp_path):
+    no_price = b"Invoice,Quantity,Customer ID\n9,-1,5\n9,many,5\n"
+    no_invoice = b"Quantity,Price,Customer ID\n2,3,5\n"
+    nothing_clean = b"Invoice,Quantity,Price,Customer ID\n9,1,0,5\n"
+    more = [("/in/p.csv", no_price), ("/in/i.csv", no_invoice), ("/in/z.csv", nothing_clean), ("/in/broken.xlsx", b"no workbook")]
+    extra = spark.createDataFrame([(p, dt.datetime(2024, 9, 1), len(c), c) for p, c in more], files.schema)
+    files.unionByName(extra).write.parquet(str(tmp_path / "upload_files.parquet"))
+    found = {r.source: tuple(r)[1:] for r in jobs.preview_uploads(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert found["/in/2024-01/a.CSV"] == (True, 4, 42.5, 2, 21.25, 1, "Norway", "Kettle, large", 0.0)
+    assert found["/in/2024-02/pre.csv"] == (True, 2, -15.0, 2, -7.5, 1, "Norway", None, 50.0)
+    assert found["/in/2024-03/nocountry.csv"] == (False, 1, 20.0, 1, 20.0, 1, None, "Kettle", 0.0)
+    assert found["/in/2024-05/bad.xlsx#Notes"] == (False, 1) + (None,) * 7
+    assert found["/in/p.csv"] == (False, 2, None, 1, None, 1, None, None, 100.0)
+    assert found["/in/i.csv"] == (False, 1, 6.0, None, None, 1, None, None, 0.0)
+    assert found["/in/z.csv"] == (False, 1, 0.0, 0, None, 0, None, None, None)
+    assert found["/in/broken.xlsx#"] == (False, 0) + (None,) * 7
+    assert len(found) == 3 + 2 + 2 + 4
+    values = spark.read.parquet(str(tmp_path / "out" / "customer_values")).filter("source in ('/in/p.csv', '/in/i.csv')")
+    assert sorted(tuple(r) for r in values.collect()) == [("/in/i.csv", "5", Decimal(6), None, None), ("/in/p.csv", "5", None, 1, None)]
+
+
 def test_jobs_over_a_stored_listing(spark, files, tmp_path):
     files.write.parquet(str(tmp_path / "upload_files.parquet"))
     findings = jobs.validate_by_source(spark, str(tmp_path), str(tmp_path / "findings"))
