@@ -26,10 +26,13 @@ def kpi_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     per country, per product-sale description, per customer and the grand
     total.  A one-row aggregate over that result picks every figure, so
     distinct counts are group counts and leaders are arg-max picks.  ``by``
-    names columns whose values get a row each.
+    names columns whose values get a row each.  Figures whose columns are
+    absent are null; without ``IsProduct`` every line is a product.
     """
+    absent = [f for f in S.CLEAN_SCHEMA if f.name not in df.columns]
+    lines = df.select("*", *[F.lit(True if f.name == S.IS_PRODUCT else None).cast(f.dataType).alias(f.name) for f in absent])
     sale = F.col(S.IS_PRODUCT) & ~F.col(S.IS_RETURN) & (F.col(S.REVENUE) > 0)
-    base = df.select(
+    base = lines.select(
         *by,
         F.col(S.INVOICE),
         F.col(S.COUNTRY),
@@ -65,15 +68,19 @@ def kpi_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max(F.when(total, F.col("_returns"))).alias("_r"),
     )
     rate = F.when(F.col("_n") > 0, round_half_even(F.col("_r") * 100.0 / F.col("_n"), 2))
+
+    def known(figure: str, column: str) -> Column:
+        return (F.col(figure) if column in df.columns else F.lit(None)).cast("long").alias(figure)
+
     return picked.select(
         *by,
         round_half_even(F.col("_revenue"), 2).alias("total_revenue"),
-        F.col("total_orders").cast("long"),
+        known("total_orders", S.INVOICE),
         round_half_even(F.col("_aov"), 2).alias("avg_order_value"),
-        F.col("unique_customers").cast("long"),
+        known("unique_customers", S.CUSTOMER_ID),
         "top_country",
         "best_product",
-        rate.alias("return_rate_pct"),
+        (rate if S.IS_RETURN in df.columns else F.lit(None).cast("double")).alias("return_rate_pct"),
     )
 
 

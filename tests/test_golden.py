@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from salescope.operators import cleaning, products, revenue, rfm, rules, scenarios, summary
+from salescope.operators import cleaning, customers, products, revenue, rfm, rules, scenarios, summary
 from salescope.plans.analytics import RuleInputs
 
 HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
@@ -73,6 +73,23 @@ def test_monthly_revenue_growth(clean):
     assert rows[2].Revenue_Growth_pct == pytest.approx(66.666667, abs=1e-5)
 
 
+def test_figures_without_their_columns_are_null(clean):
+    full = summary.kpi_summary(clean).first().asDict()
+    lacking = {
+        "Invoice": {"total_orders", "avg_order_value"},
+        "CustomerID": {"unique_customers"},
+        "Country": {"top_country"},
+        "Description": {"best_product"},
+        "IsReturn": {"return_rate_pct", "best_product"},
+    }
+    for column, figures in lacking.items():
+        found = summary.kpi_summary(clean.drop(column)).first().asDict()
+        assert found == {name: None if name in figures else value for name, value in full.items()}
+    values = customers.customer_lifetime_value(clean.drop("Invoice")).collect()
+    assert {(r.Orders, r.AvgOrderValue) for r in values} == {(None, None)}
+    assert [r.TotalRevenue for r in values] == [r.TotalRevenue for r in customers.customer_lifetime_value(clean).collect()]
+
+
 def test_dense_month_grid_for_top_two(clean):
     rows = products.monthly_product_revenue(clean, 2).collect()
     grid = {(r.YearMonth, r.Description): r.Revenue for r in rows}
