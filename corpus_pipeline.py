@@ -34,8 +34,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; documents without an id stay."""
-    later = similar_documents(docs).filter("doc_id <> component_id").select("doc_id")
+    """Keep the document with the smallest id of each group of near copies; documents without an id stay.
+
+    Near copies share at least 80 % of their runs of five words.
+    """
+    later = similar_documents(docs, shingle_words=5, percent=80).filter("doc_id <> component_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 

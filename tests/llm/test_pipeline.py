@@ -15,3 +15,14 @@ def test_stages_keep_columns_and_clean_rows(spark, make_docs, tmp_path):
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert len(texts) - 1 in kept and not kept & {0, 1, 2, 20, len(texts) - 2}
+
+
+def test_near_copies_share_four_fifths_of_five_word_runs(spark, make_docs, tmp_path):
+    def pair(name, n):
+        words = [f"{name}{i}" for i in range(n)]
+        return [" ".join(words), " ".join([*words[: n // 2], "changed", *words[n // 2 + 1 :]])]
+
+    # One changed word of n leaves n - 9 of n + 1 runs: 41 / 51 and 39 / 49.
+    make_docs(pair("a", 50) + pair("b", 48)).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path)).collect()) == [0, 2, 3]
