@@ -1,10 +1,10 @@
 """Search for benchmark passages in documents, with a few edits allowed.
 
-Items are cut into overlapping segments.  By the q-gram lemma a segment of
-``m`` characters that stands in a text with at most ``k`` edits shares at
-least ``m - q + 1 - k * q`` q-grams with it, all near one diagonal.  Shared
-q-grams are counted in overlapping diagonal bands; only bands that reach the
-bound are aligned.
+Every run of 80 characters of an item is a window to search for.  By the
+q-gram lemma a window of ``m`` characters that stands in a text with at most
+``k`` edits shares at least ``m - q + 1 - k * q`` q-grams with it, all near one
+diagonal.  Shared q-grams are counted in overlapping diagonal bands; only
+windows that reach the bound are aligned.
 """
 
 from __future__ import annotations
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from salescope.llm.blocks import LOWER, mix, with_text_columns
 
 Q = 12
-SEGMENT, STEP, EDITS = 80, 40, 5
+WINDOW, EDITS = 80, 5
 #: Items with fewer letters and digits than this are too common to search for.
 LEAST = 40
 #: Characters of items held by a task at once; more items are searched in further passes.
 ITEM_CHARS = 16_000_000
 _SOLID = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _TABLE_BITS = 24
+#: Windows aligned at once.
+_LANES = 1 << 16
 
 
 def grams(text: np.ndarray) -> np.ndarray:
@@ -40,25 +42,31 @@ def grams(text: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Segments:
-    """Segments of benchmark items with an index of their q-grams."""
+class Items:
+    """Letters of benchmark items, one after the other, with an index of their q-grams."""
 
-    texts: np.ndarray
+    ids: np.ndarray
     sizes: np.ndarray
-    items: np.ndarray
+    text: np.ndarray
 
     def __post_init__(self):
-        hashes = [grams(t[:n]) for t, n in zip(self.texts, self.sizes)]
-        flat = mix(np.concatenate(hashes))
+        self.begin = np.cumsum(self.sizes) - self.sizes
+        flat = mix(np.concatenate([grams(self.letters(i)) for i in range(len(self.ids))]))
         order = np.argsort(flat, kind="stable")
         self.hashes = flat[order]
-        self.segment = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order]
-        self.place = np.concatenate([np.arange(len(h)) for h in hashes])[order]
-        self.budget = self.sizes * EDITS // SEGMENT
-        self.least = self.sizes - Q + 1 - self.budget * Q
+        counts = self.sizes - Q + 1
+        self.item = np.repeat(np.arange(len(self.ids)), counts)[order]
+        self.place = (np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts))[order]
+        self.window = np.minimum(self.sizes, WINDOW)
+        self.budget = self.window * EDITS // WINDOW
+        self.least = self.window - Q + 1 - self.budget * Q
+        self.text = np.r_[self.text, np.zeros(WINDOW, np.uint8)]
+
+    def letters(self, item: int) -> np.ndarray:
+        return self.text[self.begin[item] : self.begin[item] + self.sizes[item]]
 
     def search(self, data: np.ndarray, offsets: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, segment and edits of each segment found in a block of texts."""
+        """Text, item and edits of windows found in a block of texts, among them one with the fewest edits for each text and item."""
         solid = _SOLID[data]
         ends = np.r_[0, np.cumsum(solid)][offsets]
         text = LOWER[data[solid]]
@@ -69,57 +77,86 @@ class Segments:
         counts = high - low
         at = np.repeat(at, counts)
         entry = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
-        segment, diagonal = self.segment[entry], at - self.place[entry] + SEGMENT
+        where = np.searchsorted(ends, at, "right") - 1
+        whole = at + Q <= ends[where + 1]
+        at, entry, where = at[whole], entry[whole], where[whole]
         # Edits move an alignment by at most EDITS diagonals, so one of two overlapping bands holds all of it.
         width = EDITS + 1
-        band = np.concatenate([diagonal // width, diagonal // width - 1])
-        key = band * len(self.sizes) + np.tile(segment, 2)
-        at = np.tile(at, 2)
-        order = np.lexsort((at, key))
-        key, at = key[order], at[order]
-        fresh = np.r_[True, (key[1:] != key[:-1]) | (at[1:] != at[:-1])][: len(key)]  # a place counts once in a band
-        key, at = key[fresh], at[fresh]
-        keys, begin, shared = np.unique(key, return_index=True, return_counts=True)
-        segment = keys % len(self.sizes)
-        full = shared >= self.least[segment]
-        band, segment, inside = keys[full] // len(self.sizes), segment[full], at[begin[full]]
-        where = np.searchsorted(ends, inside, "right") - 1
-        edits = self.align(text, band * width - SEGMENT, segment, ends[where], ends[where + 1], 2 * width)
-        good = edits <= self.budget[segment]
-        return where[good], segment[good], edits[good]
-
-    def align(self, text: np.ndarray, start: np.ndarray, segment: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
-        """Fewest edits between each segment and any part of its text within ``width`` diagonals from ``start``."""
-        best = np.full(len(start), SEGMENT)
+        shift = int(self.sizes.max()) + width
+        band = (at - self.place[entry] + shift) // width
+        key = np.concatenate([band, band - 1]) * len(self.ids) + np.tile(self.item[entry], 2)
+        place, where = np.tile(self.place[entry], 2), np.tile(where, 2)
+        order = np.lexsort((place, where, key))
+        key, where, place = key[order], where[order], place[order]
+        other = np.r_[True, (key[1:] != key[:-1]) | (where[1:] != where[:-1])][: len(key)]
+        fresh = other | np.r_[True, place[1:] != place[:-1]][: len(key)]  # a place counts once in a band
+        group = np.cumsum(other)[fresh]
+        key, where, place = key[fresh], where[fresh], place[fresh]
+
+        # Windows with enough q-grams: those that reach from a place to the one that completes the number.
+        item = key % len(self.ids)
+        last = np.arange(len(key)) + self.least[item] - 1
+        reach = self.window[item] - Q
+        full = np.flatnonzero(last < len(key))
+        full = full[(group[last[full]] == group[full]) & (place[last[full]] - place[full] <= reach[full])]
+        low = np.maximum(place[last[full]] - reach[full], 0)
+        high = np.minimum(place[full], self.sizes[item[full]] - self.window[item[full]]) + 1
+        again = np.flatnonzero(group[full[1:]] == group[full[:-1]]) + 1
+        low[again] = np.maximum(low[again], high[again - 1])
+        counts = np.maximum(high - low, 0)
+        start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
+        full = np.repeat(full, counts)
+        stride = int(self.sizes.max()) + 1
+        line = group * stride + place
+        base = group[full] * stride + start
+        shared = np.searchsorted(line, base + reach[full], "right") - np.searchsorted(line, base)
+        bound = -(-(reach[full] + 1 - shared) // Q)  # fewest edits that leave so few q-grams
+        band, item, where = key[full] // len(self.ids), item[full], where[full]
+
+        # The most promising window of each text and item first, then all that could have fewer edits.
+        order = np.lexsort((bound, item, where))
+        band, item, where, start, bound = (x[order] for x in (band, item, where, start, bound))
+        first = np.r_[True, (item[1:] != item[:-1]) | (where[1:] != where[:-1])][: len(item)]
+        edits = np.full(len(item), WINDOW)
+
+        def align(some: np.ndarray) -> None:
+            for i in range(0, len(some), _LANES):
+                x = some[i : i + _LANES]
+                edits[x] = self.align(text, band[x] * width - shift + start[x], item[x], start[x], ends[where[x]], ends[where[x] + 1], 2 * width)
+
+        align(np.flatnonzero(first))
+        align(np.flatnonzero(~first & (bound < edits[first][np.cumsum(first) - 1])))
+        good = edits <= self.budget[item]
+        return where[good], item[good], edits[good]
+
+    def align(self, text: np.ndarray, start: np.ndarray, item: np.ndarray, first: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
+        """Fewest edits between each item's window from ``first`` on and any part of its text within ``width`` diagonals from ``start``."""
+        best = np.full(len(start), WINDOW)
         lanes = np.arange(width)
         cost = np.zeros((len(start), width), np.int64)
         padded = np.r_[text, np.uint8(0)]
-        for i in range(SEGMENT):
+        first = self.begin[item] + first
+        for i in range(WINDOW):
             place = start[:, None] + lanes + i
             outside = (place < low[:, None]) | (place >= high[:, None])
             letters = padded[np.where(outside, len(text), place)]
-            change = cost + (letters != self.texts[segment, i][:, None])
-            skip = np.c_[cost[:, 1:], np.full(len(start), SEGMENT)] + 1
+            change = cost + (letters != self.text[first + i][:, None])
+            skip = np.c_[cost[:, 1:], np.full(len(start), WINDOW)] + 1
             cost = np.minimum.accumulate(np.minimum(change, skip) - lanes, axis=1) + lanes
-            done = self.sizes[segment] == i + 1
+            done = self.window[item] == i + 1
             best[done] = cost[done].min(axis=1)
         return best
 
 
-def _segments(items: list[tuple[int, str]]) -> Segments | None:
-    texts, sizes, owners = [], [], []
+def _index(items: list[tuple[int, str]]) -> Items | None:
+    ids, texts = [], []
     for item, text in items:
         raw = np.frombuffer(text.encode(), np.uint8)
         raw = LOWER[raw[_SOLID[raw]]]
-        if len(raw) < LEAST:
-            continue
-        last = max(0, len(raw) - SEGMENT)
-        for start in sorted({*range(0, last + 1, STEP), last}):
-            part = raw[start : start + SEGMENT]
-            texts.append(np.pad(part, (0, SEGMENT - len(part))))
-            sizes.append(len(part))
-            owners.append(item)
-    return Segments(np.array(texts), np.array(sizes), np.array(owners)) if texts else None
+        if len(raw) >= LEAST:
+            ids.append(item)
+            texts.append(raw)
+    return Items(np.array(ids), np.array([len(t) for t in texts]), np.concatenate(texts)) if texts else None
 
 
 def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
@@ -134,20 +171,20 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_column: s
     held, chars = [], 0
 
     def search(docs: DataFrame) -> DataFrame:
-        index = _segments(held)
+        index = _index(held)
         if index is None:
             return docs
         table = docs.sparkSession.sparkContext.broadcast(index)
 
         def compute(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-            segments = table.value
-            if not hasattr(segments, "present"):
-                segments.present = np.zeros(1 << _TABLE_BITS, bool)
-                for text, size in zip(segments.texts, segments.sizes):
-                    segments.present[grams(text[:size]) >> np.uint64(64 - _TABLE_BITS)] = True
+            items = table.value
+            if not hasattr(items, "present"):
+                items.present = np.zeros(1 << _TABLE_BITS, bool)
+                for i in range(len(items.ids)):
+                    items.present[grams(items.letters(i)) >> np.uint64(64 - _TABLE_BITS)] = True
             found: list[dict[int, int]] = [{} for _ in offsets[1:]]
-            for text, segment, edits in zip(*(x.tolist() for x in segments.search(data, offsets, segments.present))):
-                item = int(segments.items[segment])
+            for text, at, edits in zip(*(x.tolist() for x in items.search(data, offsets, items.present))):
+                item = int(items.ids[at])
                 found[text][item] = min(edits, found[text].get(item, edits))
             return [pa.array([[{"item_id": i, "edits": e} for i, e in sorted(f.items())] for f in found], pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))]
 

@@ -63,6 +63,17 @@ def test_benchmark_passages_with_edits(spark, make_docs):
     assert [{m.item_id for m in r.matches} for r in rows] == [*planted, set(), set()]
 
 
+def test_any_80_characters_of_an_item_are_found(spark, make_docs):
+    draw = random.Random(3)
+    item = "".join(draw.choices("abcdefghij", k=230))
+    runs = [item[i : i + 80] for i in range(151)]
+    # Five letters that no item has, with 12 or more left between them.
+    edited = ["".join("z" if k % 15 == 9 else c for k, c in enumerate(run)) for run in runs]
+    texts = [f"{'x' * draw.randrange(9)} {run} yyyyyy" for run in runs + edited]
+    rows = sorted(with_benchmark_matches(make_docs(texts), benchmark(spark, [(4, item)])).collect(), key=lambda r: r.doc_id)
+    assert [[tuple(m) for m in r.matches] for r in rows] == [[(4, 0)]] * 151 + [[(4, 5)]] * 151
+
+
 def test_empty_benchmark(spark, make_docs):
     assert [r.matches for r in with_benchmark_matches(make_docs(["a"]), benchmark(spark, [])).collect()] == [[]]
 
