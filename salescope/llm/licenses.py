@@ -1,7 +1,8 @@
 """License notices found by templates with optional and replaceable parts.
 
-A template is a line of words: ``[a b]`` may be missing, ``<2-9>`` stands for
-two to nine words of any kind, everything else has to match word by word.
+A template is a line of words: ``[a b]`` may be missing, ``{a|b c}`` is one of
+two wordings, ``<2-9>`` stands for two to nine words of any kind, everything
+else has to match word by word.
 Each compiles to an automaton over word hashes.
 """
 
@@ -18,21 +19,64 @@ from salescope.llm.blocks import BYTE_BASE, LOWER, range_hashes, spans, with_tex
 #: Names of licenses, counted wherever their words stand consecutively.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-#: Wording of public licenses and of the notices that refer to them.
+_MIT_DISCLAIMER = (
+    "<1-3> is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability "
+    "fitness for a particular purpose and {noninfringement|non infringement} in no event shall <1-20> be liable for any claim damages or other liability "
+    "whether in an action of contract tort or otherwise arising from out of or in connection with <1-3> or the use or other dealings in <1-3>"
+)
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+    "<0-1> redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer [and] "
+    "<0-1> redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution [and] "
+)
+_BSD_ADVERTISING = "<0-1> all advertising materials mentioning features or use of this software must display the following {acknowledgement|acknowledgment} this product includes software developed by <1-30> "
+_BSD_NAMES = "<0-1> neither the name of <1-20> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission "
+_BSD_DISCLAIMER = (
+    "this software is provided by <1-20> as is and any express or implied warranties including but not limited to the implied warranties of merchantability "
+    "and fitness for a particular purpose are disclaimed in no event shall <1-20> be liable for any direct indirect incidental special exemplary or consequential damages "
+    "including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+    "arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+
+#: Notices that refer to public licenses, and licenses whose whole mandatory wording is there (``-text``).
 TEMPLATES = {
     "agpl-3.0": "gnu affero general public license [as published by the free software foundation either] version 3",
     "apache-2.0": "licensed under the apache license [version] 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+    "bsd-notice": "governed by a bsd [style] license",
+    "bsd-2-clause-text": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "bsd-3-clause-text": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-4-clause-text": _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER,
     "cc-by-4.0": "[creative commons] cc by 4 0",
     "cc-by-nc-4.0": "[creative commons] cc by nc 4 0",
     "cc-by-sa-4.0": "[creative commons] cc by sa 4 0",
     "gpl-2.0": "gnu general public license [as published by the free software foundation either] version 2",
     "gpl-3.0": "gnu general public license [as published by the free software foundation either] version 3",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-text": (
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies "
+        "the software is provided as is and <1-20> {disclaims|disclaim} all warranties with regard to this software including all implied warranties of merchantability and fitness "
+        "in no event shall <1-20> be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits "
+        "whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software"
+    ),
     "mit-notice": "under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of <1-12> to deal in <1-3> without restriction",
+    "mit-text": (
+        "permission is hereby granted free of charge to any person obtaining a copy of <1-12> to deal in <1-3> without restriction "
+        "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of <1-3> "
+        "and to permit persons to whom <1-3> {is|are} furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of <1-3> " + _MIT_DISCLAIMER
+    ),
     "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
-    "unlicense": "this is free and unencumbered software released into the public domain",
+    "unlicense-notice": "this is free and unencumbered software released into the public domain",
+    "unlicense-text": (
+        "this is free and unencumbered software released into the public domain "
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary "
+        "for any purpose commercial or {non commercial|noncommercial} and by any means "
+        "in jurisdictions that recognize copyright laws the author or authors of this software dedicate any and all copyright interest in the software to the public domain "
+        "we make this dedication for the benefit of the public at large and to the detriment of our heirs and successors "
+        "we intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law " + _MIT_DISCLAIMER
+    ),
 }
 
 #: Digits, letters and all bytes beyond ASCII belong to words.
@@ -56,8 +100,10 @@ class Template:
         #: (word, None), or (None, next state) for a free move; words of None match anything.
         self.steps: list[tuple[int | None, int | None]] = []
         self.any: set[int] = set()
+        #: Free moves that have to be made.
+        self.jumps: set[int] = set()
         self.anchor: list[int] = []
-        for optional, low, high, plain in re.findall(r"\[([^]]*)\]|<(\d+)-(\d+)>|([^\[<]+)", text):
+        for optional, one, other, low, high, plain in re.findall(r"\[([^]]*)\]|\{([^|]*)\|([^}]*)\}|<(\d+)-(\d+)>|([^\[{<]*\w[^\[{<]*)", text):
             if plain:
                 if len(_hashes(plain)) > len(self.anchor):
                     self.anchor, self.lead = _hashes(plain), len(self.steps)
@@ -65,6 +111,11 @@ class Template:
             elif optional:
                 words = _hashes(optional)
                 self.steps += [(None, len(self.steps) + 1 + len(words)), *((h, None) for h in words)]
+            elif one:
+                one, other = _hashes(one), _hashes(other)
+                self.steps += [(None, len(self.steps) + 2 + len(one)), *((h, None) for h in one)]
+                self.jumps.add(len(self.steps))
+                self.steps += [(None, len(self.steps) + 1 + len(other)), *((h, None) for h in other)]
             else:
                 for i in range(int(high)):
                     if i >= int(low):
@@ -75,7 +126,8 @@ class Template:
     def _reach(self, state: int) -> set[int]:
         found = {state}
         while state < len(self.steps) and self.steps[state][0] is None:
-            found |= self._reach(state + 1)
+            if state not in self.jumps:
+                found |= self._reach(state + 1)
             state = self.steps[state][1]
             found.add(state)
         return found

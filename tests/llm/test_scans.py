@@ -29,18 +29,73 @@ def test_templates():
     assert accepts("[some of] the work <1-3> end", "the work is end") and accepts("[some of] the work <1-3> end", "some of the work is is is end")
     assert not accepts("[some of] the work <1-3> end", "the work end") and not accepts("[some of] the work <1-3> end", "the work a b c d end")
     assert not accepts("[some of] the work", "some the work")
+    assert accepts("a {b|c d} e", "a b e") and accepts("a {b|c d} e", "a c d e")
+    assert not any(accepts("a {b|c d} e", text) for text in ("a e", "a b c d e", "a c e", "a d e"))
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+BSD_OPENING = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+BSD_CONDITIONS = """
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 
 def test_template_labels(make_docs):
-    texts = [
-        "Released under the terms of the MIT License.",
-        "Licensed under the Apache License, Version 2.0.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the Software without restriction",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the Software with restriction",
-    ]
-    rows = sorted(scan_licenses(make_docs(texts)).collect(), key=lambda r: r.doc_id)
-    assert [r.labels for r in rows] == ["mit,mit-notice", "apache,apache-2.0", "mit-text", ""]
-    assert [r.license_score for r in rows] == [1, 1, 1, 0] and len(TEMPLATES) > 5
+    expected = {
+        "Released under the terms of the MIT License.": "mit,mit-notice",
+        "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        f"Copyright\n\n{MIT}\n\nmore": "mit-text",
+        "\n".join(f" * {line}" for line in MIT.splitlines()): "mit-text",
+        MIT.replace("without restriction", "with restriction"): "",
+        MIT[: MIT.index(", including")]: "",
+        MIT.replace("\nTHE SOFTWARE IS", "\nThe Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS"): "",
+        BSD_OPENING + BSD_CONDITIONS + BSD_DISCLAIMER: "bsd-2-clause-text",
+        BSD_OPENING + BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER: "bsd-3-clause-text",
+        BSD_OPENING: "",
+        BSD_OPENING + BSD_CONDITIONS + "3. Not for military use.\n" + BSD_DISCLAIMER: "",
+    }
+    rows = sorted(scan_licenses(make_docs(list(expected))).collect(), key=lambda r: r.doc_id)
+    assert [r.labels for r in rows] == list(expected.values())
+    assert [r.license_score for r in rows] == [float(bool(x)) for x in expected.values()] and len(TEMPLATES) > 5
 
 
 def benchmark(spark, items):
