@@ -43,18 +43,17 @@ def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return range_hashes(data, starts, ends, BYTE_BASE), HEAD + (tail >> np.uint32(24)).astype(np.int64), first
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that make up at least one in 10,000 of a block."""
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word stands in a block."""
     for batch in batches:
         for _, _, data, offsets in text_blocks(batch.column(0)):
             hashes, n = np.unique(_hashed(data, offsets)[0], return_counts=True)
-            often = n * 10_000 >= n.sum()
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(n[often])], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
 def common_words(texts: DataFrame) -> np.ndarray:
     """Hashes of up to ``HEAD`` words, commonest first."""
-    counts = texts.select("text").mapInArrow(_frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return np.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()], np.int64).view(np.uint64)
 
 

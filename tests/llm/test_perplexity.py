@@ -34,6 +34,14 @@ def test_word_order_is_learned(make_docs):
     assert all(r.score > r.base_score + 8 for r in rows)
 
 
+def test_common_words_are_counted_over_all_blocks(make_docs):
+    # In either text each word is less than one in 10,000; only "twice" is in both.
+    texts = [" ".join(["twice", *(f"{name}{i}" for i in range(10_500))]) for name in "ab"]
+    head = perplexity.common_words(make_docs(texts))
+    twice = perplexity._hashed(np.frombuffer(b"twice", np.uint8), np.array([0, 5]))[0]
+    assert len(head) == perplexity.HEAD and head[0] == twice[0]
+
+
 def test_probabilities_of_units_add_up_to_one(make_docs):
     model = perplexity.train_class_model(make_docs(invented_texts()))
     assert np.allclose((10**model.step).sum(axis=1), 1)
