@@ -1,15 +1,15 @@
-"""Text probability under a class-based bigram model.
-
-The commonest words and the endings of all other words are the units of the
-model.  Exchange clustering moves units between classes while the likelihood
-of the corpus grows.  A token's probability is that of its class after the
-previous class, times that of its unit within the class and, for words known
-by their ending, that of the word among all words with this ending.
-
-Counts come from every training text.  Units are few, so their pair counts
-fit in a matrix.  Counts of all other words are added up in parts dealt out by
-hash, which answer each block of texts with sums for its texts; the
-vocabulary is nowhere held as a whole.
+"""Text probability under a class-based bigram model in which every word has a class.
+
+The commonest words and the endings of all other words are clustered first:
+exchange clustering moves them between classes while the likelihood of the
+corpus grows.  Then each other word goes to the class that makes its own
+neighbours likeliest.  A token's probability is that of its class after the
+previous class, times that of the word within its class.
+
+Counts come from every training text.  The units clustered first are few, so
+their pair counts fit in a matrix.  All other words are counted and given a
+class in parts dealt out by hash, which answer each block of texts for its
+words; the vocabulary is nowhere held as a whole.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.blocks import BYTE_BASE, LOWER, deal, hash_parts, range_hashes, text_blocks, words
+from salescope.llm.blocks import BYTE_BASE, LOWER, hash_parts, range_hashes, text_blocks, words
 from salescope.session import fresh_output_dir
 
 HEAD, ENDINGS, CLASSES = 767, 256, 32
@@ -65,9 +65,9 @@ def _units(hashes: np.ndarray, endings: np.ndarray, head: np.ndarray) -> np.ndar
     return np.where(head[order][at] == hashes, order[at], endings)
 
 
-def _sequence(units: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Units of a block as one sequence in which END stands before, between and after its texts."""
-    return np.r_[END, np.insert(units, first[1:], END)]
+def _sequence(units: np.ndarray, first: np.ndarray, end: int = END) -> np.ndarray:
+    """Units of a block as one sequence in which ``end`` stands before, between and after its texts."""
+    return np.r_[end, np.insert(units, first[1:], end)]
 
 
 def _pairs(head: np.ndarray):
@@ -147,19 +147,49 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, rounds: int = 6)
     return of
 
 
-_MESSAGE = "part long, block long, words binary, texts binary, counts binary, layout binary, ids binary"
+@dataclass
+class ClassModel:
+    """Classes and counts of the units, and how often each class follows each other one."""
+
+    head: np.ndarray
+    of: np.ndarray
+    count: np.ndarray
+    between: np.ndarray
+
+    def likeliest(self, near: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Class of words that stand ``count`` times, by how often each class comes before (first half of ``near``) and after them."""
+        between = self.between + SMOOTHING
+        size = np.log(between.sum(axis=0))
+        step = np.log(between / between.sum(axis=1, keepdims=True))
+        gain = near[:, :CLASSES] @ step + near[:, CLASSES:] @ step.T - count[:, None] * size
+        return np.argmax(gain[:, : CLASSES - 1], axis=1)
+
+
+def train_class_model(texts: DataFrame) -> ClassModel:
+    """Cluster the commonest words and the endings of all others."""
+    head = common_words(texts)
+    pairs = pair_counts(texts, head)
+    of = exchange_classes(pairs)
+    member = np.eye(CLASSES)[of]
+    return ClassModel(head, of, pairs.sum(axis=0), member.T @ pairs @ member)
+
+
+_MESSAGE = "part long, block long, words binary, cells binary, counts binary, layout binary, texts binary"
 _KINDS = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
 MESSAGE = pa.schema(list(zip((f.split(" ")[0] for f in _MESSAGE.split(", ")), _KINDS)))
-_WORD = np.dtype([("hash", "<u8"), ("trained", "<u4"), ("texts", "<u4"), ("ending", "<u2")])
-_TEXT = np.dtype([("id", "<i8"), ("null_id", "u1"), ("tokens", "<i8"), ("known", "<i8"), ("rare", "<f8"), ("head", "<f8"), ("score", "<f8")])
+_WORD = np.dtype([("hash", "<u8"), ("trained", "<u4"), ("cells", "u1"), ("class", "u1")])
+_TEXT = np.dtype([("id", "<i8"), ("null_id", "?"), ("trained", "?"), ("tokens", "<i8"), ("known", "<i8"), ("logs", "<f8")])
 
 
-def _batch(rows: list[tuple], schema: pa.Schema = MESSAGE) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(schema.types)], schema=schema)
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(MESSAGE.types)], schema=MESSAGE)
 
 
-def _ask(head: np.ndarray, count: np.ndarray, step: np.ndarray, parts: int):
-    """For each block: its rarer words by part, and a layout with what the units alone say about each text."""
+def _ask(model: ClassModel, parts: int):
+    """For each block: its rarer words by part, with the classes of their neighbours, and a layout of its texts.
+
+    The layout numbers head words by unit and rarer words, from HEAD on, in the order of parts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -167,118 +197,129 @@ def _ask(head: np.ndarray, count: np.ndarray, step: np.ndarray, parts: int):
             for low, high, data, offsets in text_blocks(batch.column(2)):
                 block += 1
                 n = high - low
-                ids, trained = batch.column(0).slice(low, n), batch.column(1).slice(low, n).to_numpy(zero_copy_only=False)
+                ids = batch.column(0).slice(low, n)
                 hashes, endings, first = _hashed(data, offsets)
-                units = _units(hashes, endings, head)
-                text = np.repeat(np.arange(n), np.diff(first))
-                common = units < HEAD
-                line = _sequence(units, first)
-                owner = np.insert(text, first[1:], np.arange(n))
+                units = _units(hashes, endings, model.head)
                 texts = np.zeros(n, _TEXT)
                 texts["id"], texts["null_id"] = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
+                texts["trained"] = batch.column(1).slice(low, n).to_numpy(zero_copy_only=False)
                 texts["tokens"] = np.diff(first) + 1
-                texts["known"] = np.bincount(text[common], minlength=n) + (count[END] > 0)
-                texts["head"] = np.bincount(text[common], np.log10(count[units[common]] + 1), minlength=n) + np.log10(count[END] + 1)
-                texts["score"] = np.bincount(owner, step[line[:-1], line[1:]], minlength=n)
-                hashes, endings, text = (x[~common] for x in (hashes, endings, text))
-                order = np.lexsort((text, hashes))
-                hashes, endings, text = hashes[order], endings[order], text[order]
-                pair = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])][: len(hashes)])
-                times = np.diff(np.r_[pair, len(hashes)])
-                layout = np.bincount(text * ENDINGS + endings - HEAD, minlength=n * ENDINGS)
-                cells = np.flatnonzero(layout)
-                rows = [(-1 - block % parts, block, None, None, None, np.c_[cells, layout[cells]].astype("<u4").T.tobytes(), texts.tobytes())]
-                hashes, endings, text = hashes[pair], endings[pair], text[pair]
-                head_of = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
-                if len(head_of):
-                    found = np.zeros(len(head_of), _WORD)
-                    found["hash"], found["ending"] = hashes[head_of], endings[head_of] - HEAD
-                    found["texts"] = np.diff(np.r_[head_of, len(hashes)])
-                    found["trained"] = np.add.reduceat(times * trained[text], head_of)
-                    part = hashes % np.uint64(parts)
-                    shares = {p: (t, c) for p, t, c in deal(part, parts, text, times)}
-                    rows += [(p, block, w.tobytes(), shares[p][0].astype("<u4").tobytes(), shares[p][1].astype("<u4").tobytes(), None, None) for p, w in deal(found["hash"], parts, found)]
+                rare = np.flatnonzero(units >= HEAD)
+                word, which = np.unique(hashes[rare], return_inverse=True)
+                order = np.argsort(word % np.uint64(parts), kind="stable")
+                rank = np.empty(len(order), np.int64)
+                rank[order] = np.arange(len(order))
+                which = rank[which]
+                found = np.zeros(len(word), _WORD)
+                found["hash"] = word[order]
+                found["class"][which] = model.of[endings[rare]]
+                text = np.repeat(np.arange(n), np.diff(first))[rare]
+                learned = texts["trained"][text]
+                found["trained"] = np.bincount(which[learned], minlength=len(word))
+                classes = model.of[_sequence(units, first)]
+                at, row = (rare + text + 1)[learned], which[learned] * 2 * CLASSES
+                cells, times = np.unique(np.r_[row + classes[at - 1], row + CLASSES + classes[at + 1]], return_counts=True)
+                found["cells"] = np.bincount(cells // (2 * CLASSES), minlength=len(word))
+                units[rare] = HEAD + which
+                rows = [(-1 - block % parts, block, None, None, None, units.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), texts.tobytes())]
+                part = (found["hash"] % np.uint64(parts)).astype(np.int64)
+                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+                cell = np.r_[0, np.cumsum(found["cells"], dtype=np.int64)]
+                cells, times = (cells % (2 * CLASSES)).astype("u1"), times.astype("<u4")
+                for a, b in zip(cuts, [*cuts[1:], len(part)]):
+                    rows.append((int(part[a]), block, found[a:b].tobytes(), cells[cell[a] : cell[b]].tobytes(), times[cell[a] : cell[b]].tobytes(), None, None))
                 yield _batch(rows)
 
     return run
 
 
-_ANSWER = np.dtype([("text", "<u4"), ("known", "<u4"), ("rare", "<f4")])
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    """For one part of the words: their training counts, as sums for each text that holds them, and totals by ending."""
-    if messages["part"][0].as_py() < 0:
-        return messages
-    held = [np.frombuffer(b, _WORD) for b in messages["words"].to_pylist()]
-    everything = np.concatenate(held)
-    word, at = np.unique(everything["hash"], return_inverse=True)
-    count = np.bincount(at, everything["trained"], minlength=len(word))
-    ending = np.zeros(len(word), np.int64)
-    ending[at] = everything["ending"]
-    totals = np.c_[np.bincount(ending, count, minlength=ENDINGS), np.bincount(ending[count > 0], minlength=ENDINGS)]
-    rows = [(None, -1, None, None, None, None, totals.astype("<f8").tobytes())]
-    low = 0
-    for block, mine, texts, times in zip(messages["block"].to_pylist(), held, messages["texts"].to_pylist(), messages["counts"].to_pylist()):
-        texts, times = np.frombuffer(texts, "<u4"), np.frombuffer(times, "<u4")
-        c = np.repeat(count[at[low : low + len(mine)]], mine["texts"])
-        low += len(mine)
-        some = np.unique(texts[c > 0])
-        if len(some):
-            sums = np.zeros(len(some), _ANSWER)
-            sums["text"] = some
-            sums["known"] = np.bincount(texts, times * (c > 0))[some]
-            sums["rare"] = np.bincount(texts, times * np.log10(c + 1))[some]
-            rows.append((None, block, None, sums.tobytes(), None, None, None))
-    return pa.Table.from_batches([_batch(rows)])
+def _answer(model: ClassModel):
+    """For one part of the words: count and class of each, sent to every block that holds it, and how many words each class got."""
+
+    def run(messages: pa.Table) -> pa.Table:
+        part = messages["part"][0].as_py()
+        if part < 0:
+            return messages
+        held = [np.frombuffer(b, _WORD) for b in messages["words"].to_pylist()]
+        everything = np.concatenate(held)
+        word, at = np.unique(everything["hash"], return_inverse=True)
+        count = np.bincount(at, everything["trained"], minlength=len(word))
+        cells = np.repeat(at, everything["cells"]) * 2 * CLASSES + np.frombuffer(b"".join(messages["cells"].to_pylist()), "u1")
+        near = np.bincount(cells, np.frombuffer(b"".join(messages["counts"].to_pylist()), "<u4"), minlength=len(word) * 2 * CLASSES)
+        # A word that no training text holds keeps the class of its ending.
+        of = np.zeros(len(word), np.int64)
+        of[at] = everything["class"]
+        of = np.where(count > 0, model.likeliest(near.reshape(-1, 2 * CLASSES), count), of)
+        rows = [(part, -1 - part, None, None, np.bincount(of[count > 0], minlength=CLASSES).astype("<i8").tobytes(), None, None)]
+        low = 0
+        for block, mine in zip(messages["block"].to_pylist(), held):
+            some = at[low : low + len(mine)]
+            low += len(mine)
+            rows.append((part, block, None, of[some].astype("u1").tobytes(), count[some].astype("<i8").tobytes(), None, None))
+        return pa.Table.from_batches([_batch(rows)])
 
+    return run
 
-_SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
+_PLACED = "block long, texts binary, line binary, counts array<long>"
 
-def _finish(total: float, distinct: float, by_ending: np.ndarray):
-    """For one block: what all parts said about its texts, put together."""
+
+def _place(model: ClassModel):
+    """For one block: the classes of its tokens in a line, and how often each follows each other one in training texts."""
 
     def run(answers: pa.Table) -> pa.Table:
-        layout = next(r for r in answers.to_pylist() if r["layout"] is not None)
-        texts = np.frombuffer(layout["ids"], _TEXT).copy()
-        for blob in answers["texts"].to_pylist():
-            if blob is not None:
-                sums = np.frombuffer(blob, _ANSWER)
-                texts["known"][sums["text"]] += sums["known"]
-                texts["rare"][sums["text"]] += sums["rare"]
-        cells, times = np.frombuffer(layout["layout"], "<u4").reshape(2, -1).astype(np.int64)
-        spread = np.bincount(cells // ENDINGS, times * np.log10(by_ending[cells % ENDINGS]), minlength=len(texts))
-        base = texts["rare"] + texts["head"] - texts["tokens"] * np.log10(total + distinct + 1)
-        ids = pa.array(texts["id"], mask=texts["null_id"].astype(bool))
-        return pa.table({"doc_id": ids, "n_tokens": texts["tokens"], "n_known": texts["known"], "train_tokens": np.full(len(texts), int(total)), "base_score": base, "score": texts["score"] + texts["rare"] - spread})
+        block = answers["block"][0].as_py()
+        if block < 0:
+            texts = line = None
+            counts = np.frombuffer(answers["counts"][0].as_py(), "<i8")
+        else:
+            rows = sorted(answers.to_pylist(), key=lambda r: r["part"])
+            layout, rows = rows[0], rows[1:]
+            texts = np.frombuffer(layout["texts"], _TEXT).copy()
+            count = np.r_[model.count[:HEAD], np.frombuffer(b"".join(r["counts"] for r in rows), "<i8")]
+            of = np.r_[model.of[:HEAD], np.frombuffer(b"".join(r["cells"] for r in rows), "u1")]
+            tokens = np.ascontiguousarray(np.frombuffer(layout["layout"], np.uint8).reshape(4, -1).T).view("<u4").ravel()
+            text = np.repeat(np.arange(len(texts)), texts["tokens"] - 1)
+            texts["known"] = np.bincount(text, count[tokens] > 0, minlength=len(texts)) + (model.count[END] > 0)
+            texts["logs"] = np.bincount(text, np.log10(count[tokens] + 1), minlength=len(texts))
+            line = _sequence(of[tokens], np.r_[0, np.cumsum(texts["tokens"] - 1)], CLASSES - 1)
+            learned = np.repeat(texts["trained"], texts["tokens"])
+            counts = np.bincount((line[:-1] * CLASSES + line[1:])[learned], minlength=CLASSES * CLASSES)
+            texts, line = texts.tobytes(), line.astype("u1").tobytes()
+        return pa.table({"block": [block], "texts": pa.array([texts], pa.binary()), "line": pa.array([line], pa.binary()), "counts": pa.array([counts.tolist()], pa.list_(pa.int64()))})
 
     return run
 
 
-@dataclass
-class ClassModel:
-    """Log10 probability of each unit after each other one, and the counts of units."""
+def class_steps(between: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """Log10 of what to multiply a word's count plus one with, by the class before it and its own.
 
-    head: np.ndarray
-    count: np.ndarray
-    step: np.ndarray
+    Each class keeps the share of one count for words it has not seen.  The
+    last class is the end of texts alone, so its entries are probabilities.
+    """
+    after = between + SMOOTHING
+    inside = between.sum(axis=0) + distinct + 1
+    inside[-1] = 1
+    return np.log10(after / after.sum(axis=1, keepdims=True)) - np.log10(inside)
 
 
-def train_class_model(texts: DataFrame) -> ClassModel:
-    """Cluster units and take class transitions and unit shares from all of ``texts``."""
-    head = common_words(texts)
-    pairs = pair_counts(texts, head)
-    of, count = exchange_classes(pairs), pairs.sum(axis=0)
-    member = np.eye(CLASSES)[of]
-    between = member.T @ pairs @ member + SMOOTHING
-    between /= between.sum(axis=1, keepdims=True)
-    # Places of the head that no word took have no share.
-    exists = np.arange(UNITS) >= HEAD
-    exists[: len(head)] = True
-    share = np.where(exists, count + SMOOTHING, 1e-300)
-    share /= (member.T @ share)[of]
-    return ClassModel(head, count, np.log10(between)[of][:, of] + np.log10(share))
+_SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _finish(step: np.ndarray, total: float, distinct: float, ends: float):
+    """Scores of each block's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts, line in zip(batch.column(0), batch.column(1)):
+                texts, line = np.frombuffer(texts.as_py(), _TEXT), np.frombuffer(line.as_py(), "u1")
+                owner = np.repeat(np.arange(len(texts)), texts["tokens"])
+                score = texts["logs"] + np.bincount(owner, step[line[:-1], line[1:]], minlength=len(texts))
+                base = texts["logs"] + np.log10(ends + 1) - texts["tokens"] * np.log10(total + distinct + 1)
+                ids = pa.array(texts["id"], mask=texts["null_id"])
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, "n_tokens": texts["tokens"], "n_known": texts["known"], "train_tokens": np.full(len(texts), int(total)), "base_score": base, "score": score})
+
+    return run
 
 
 def score_texts(docs: DataFrame, training: str = "true", text_column: str = "text") -> DataFrame:
@@ -296,11 +337,12 @@ def score_texts(docs: DataFrame, training: str = "true", text_column: str = "tex
     model = train_class_model(rows.filter("trained"))
     parts = hash_parts(spark)
     folder = fresh_output_dir(spark, "word-counts")
-    rows.mapInArrow(_ask(model.head, model.count, model.step, parts), _MESSAGE).groupBy("part").applyInArrow(_answer, _MESSAGE).write.parquet(folder)
-    answers = spark.read.parquet(folder)
-    by_ending = np.zeros((ENDINGS, 2))
-    for row in answers.filter("block = -1").select("ids").toLocalIterator():
-        by_ending += np.frombuffer(row.ids, "<f8").reshape(ENDINGS, 2)
-    total = model.count.sum()
-    distinct = np.count_nonzero(model.count[:HEAD]) + by_ending[:, 1].sum() + (model.count[END] > 0)
-    return answers.filter("block >= 0").groupBy("block").applyInArrow(_finish(total, distinct, by_ending.sum(axis=1) + 1), _SCORES)
+    answers = rows.mapInArrow(_ask(model, parts), _MESSAGE).groupBy("part").applyInArrow(_answer(model), _MESSAGE)
+    answers.groupBy("block").applyInArrow(_place(model), _PLACED).write.parquet(folder)
+    placed = spark.read.parquet(folder)
+    sums = placed.select((F.col("block") < 0).alias("words"), F.posexplode("counts").alias("at", "n")).groupBy("words", "at").agg(F.sum("n").alias("n"))
+    between, distinct = np.zeros(CLASSES * CLASSES), np.bincount(model.of[:HEAD], model.count[:HEAD] > 0, minlength=CLASSES)
+    for row in sums.collect():
+        (distinct if row.words else between)[row.at] += row.n
+    step, ends = class_steps(between.reshape(CLASSES, CLASSES), distinct), model.count[END]
+    return placed.filter("block >= 0").select("texts", "line").mapInArrow(_finish(step, model.count.sum(), distinct.sum() + (ends > 0), ends), _SCORES)

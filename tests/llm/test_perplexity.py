@@ -42,9 +42,22 @@ def test_common_words_are_counted_over_all_blocks(make_docs):
     assert len(head) == perplexity.HEAD and head[0] == twice[0]
 
 
-def test_probabilities_of_units_add_up_to_one(make_docs):
-    model = perplexity.train_class_model(make_docs(invented_texts()))
-    assert np.allclose((10**model.step).sum(axis=1), 1)
+def test_rare_words_have_classes_of_their_own(make_docs):
+    draw = random.Random(2)
+    # Made-up language in which 1,500 nouns and 1,500 verbs with one ending alternate.
+    texts = [" ".join(f"{'nv'[i % 2]}{draw.randrange(1500)}ing" for i in range(600)) for _ in range(70)]
+    rows = perplexity.score_texts(make_docs(texts), "doc_id < 60").filter("doc_id >= 60").collect()
+    # Knowing which of the two comes next doubles each word's probability.
+    assert len(rows) == 10 and all(r.score - r.base_score > 0.8 * 600 * math.log10(2) for r in rows)
+
+
+def test_probabilities_of_words_add_up_to_one():
+    draw = np.random.default_rng(1)
+    between = draw.integers(0, 50, (4, 4))
+    distinct = np.array([3, 9, 1, 0])
+    # Counts of a class's words, one more for each, and one for an unseen word; the end of texts is one token.
+    weights = np.r_[between.sum(axis=0)[:3] + distinct[:3] + 1, 1]
+    assert np.allclose(10 ** perplexity.class_steps(between, distinct) @ weights, 1)
 
 
 def test_without_rows_or_training(make_docs):
