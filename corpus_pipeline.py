@@ -20,9 +20,9 @@ from salescope.session import fresh_output_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: those that are null or have no letter."""
+    """Drop documents without a recognisable language, that is without a letter, and name the language where ``lang`` is null."""
     found = identify_languages(docs, train_language_model(docs))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return found.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

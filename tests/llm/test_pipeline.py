@@ -26,3 +26,13 @@ def test_near_copies_share_four_fifths_of_five_word_runs(spark, make_docs, tmp_p
     make_docs(pair("a", 50) + pair("b", 48)).write.parquet(str(tmp_path / "documents.parquet"))
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path)).collect()) == [0, 2, 3]
+
+
+def test_missing_languages_are_filled_in(spark, make_docs, tmp_path):
+    # Made-up sentences; some of the last documents have no language given.
+    words = {"en": "the house and the garden with this river", "de": "das haus und der garten mit diesem fluss"}
+    truth = ["en" if i % 2 else "de" for i in range(40)]
+    texts = [" ".join(words[lang].split()[i % 5 :] * 3) for i, lang in enumerate(truth)]
+    make_docs(texts, langs=[None if i % 4 > 1 and i > 29 else lang for i, lang in enumerate(truth)]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    assert [r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).orderBy("doc_id").collect()] == truth
