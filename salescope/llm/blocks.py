@@ -25,7 +25,7 @@ LOWER[65:91] += 32
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_STEP = 4096
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -77,21 +77,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    if base not in _powers or len(_powers[base][0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _powers[base] = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-    return _powers[base]
+def _powers_of(base: int, n: int) -> np.ndarray:
+    """``base`` to the power of 0 to n - 1."""
+    steps = np.full(_STEP, base, np.uint64)
+    steps[0] = 1
+    low = np.cumprod(steps, dtype=np.uint64)
+    steps = np.full(-(-n // _STEP), pow(base, _STEP, 1 << 64), np.uint64)
+    steps[:1] = 1
+    high = np.cumprod(steps, dtype=np.uint64)
+    return (high[:, None] * low).ravel()[:n]
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Rabin-Karp hash of ``values[start:end]`` for every range, from one running sum."""
-    up, down = _powers_of(base, len(values) + 1)
+    """Rabin-Karp hash of ``values[start:end]`` for every range, from one running sum.
+
+    Powers are computed anew for each block: tables of them would stay in every worker's memory.
+    """
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    np.multiply(_powers_of(base, len(values)), values.astype(np.uint64) + np.uint64(1), out=total[1:])
+    np.cumsum(total, out=total)
+    inverse = _powers_of(pow(base, -1, 1 << 64), len(values) + 1)
+    return mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def window_starts(first: np.ndarray, size: int) -> np.ndarray:

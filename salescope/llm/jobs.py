@@ -7,6 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.alignment import align_tokenizers
+from salescope.llm.classifier import score_quality, train_quality
+from salescope.llm.collocations import mine_collocations
 from salescope.llm.decontamination import with_benchmark_matches
 from salescope.llm.jaccard import similar_documents
 from salescope.llm.language import identify_languages, train_language_model
@@ -17,9 +20,11 @@ from salescope.llm.quality import judge_quality
 from salescope.llm.substrings import remove_repeated_passages
 from salescope.llm.tokens import encode_and_decode
 from salescope.llm.toxicity import train_toxicity
+from salescope.session import ship_package
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -91,3 +96,23 @@ def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more on four-word shingles."""
     return similar_documents(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document by the trained classifier; a quarter of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    weights = train_quality(docs, _table(spark, data_dir, "labels").filter(_id_remainder(4) != 2))
+    score = F.col("quality_score")
+    return score_quality(docs, weights).select("doc_id", (_id_remainder(4) == 2).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece tokenizer of TOKENIZER_DIR link up in each document."""
+    byte_bpe, pieces = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    scored, _ = align_tokenizers(_table(spark, data_dir, "documents"), byte_bpe, pieces, digest=True)
+    return scored.withColumnRenamed("groups", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return mine_collocations(_table(spark, data_dir, "documents"))

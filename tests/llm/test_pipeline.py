@@ -28,6 +28,21 @@ def test_near_copies_share_four_fifths_of_five_word_runs(spark, make_docs, tmp_p
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path)).collect()) == [0, 2, 3]
 
 
+def test_repeated_and_missing_ids_among_near_copies(spark, make_docs, tmp_path):
+    text = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abc"}
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "a"), (None, "b"), (None, "c"), (None, "c")]
+    make_docs([text[t] for _, t in rows], ids=[i for i, _ in rows]).repartition(1).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    kept = [(r.doc_id, r.text[0]) for r in corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == [(1, "a"), (2, "b"), (None, "c")]
+
+
+def test_no_documents(spark, make_docs, tmp_path):
+    make_docs([]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_missing_languages_are_filled_in(spark, make_docs, tmp_path):
     # Made-up sentences; some of the last documents have no language given.
     words = {"en": "the house and the garden with this river", "de": "das haus und der garten mit diesem fluss"}
