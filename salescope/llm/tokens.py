@@ -24,7 +24,7 @@ from salescope.llm.blocks import BYTE_BASE, SPACE, range_hashes, text_blocks
 REACH = 16
 MEAN_CHUNK = 512
 #: Remembered words and chunks of a task.  Words that were not met while this many others came are forgotten.
-WORDS_KEPT, CHUNKS_KEPT = 400_000, 40_000
+WORDS_KEPT, CHUNKS_KEPT = 100_000, 10_000
 _ENCODED = "doc_id long, ids binary, decoded string"
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 _loaded: dict[str, object] = {}
@@ -84,9 +84,9 @@ class ChunkEncoder:
         met = new.intersection(self.older)
         self.words.update((w, self.older[w]) for w in met)
         new = list(new - met)
-        for low in range(0, len(new), 20_000):
-            some = new[low : low + 20_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)]
+        for low in range(0, len(new), 5_000):
+            some = new[low : low + 5_000]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)]
             texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
             sizes = np.cumsum([0, *map(len, ids)]) * 4
             flat = np.fromiter(chain.from_iterable(ids), "<u4", sizes[-1] // 4).tobytes()
