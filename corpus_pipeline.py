@@ -16,7 +16,7 @@ from salescope.llm.jaccard import similar_documents
 from salescope.llm.language import UNKNOWN, identify_languages, train_language_model
 from salescope.llm.lines import remove_repeated_lines
 from salescope.llm.tokens import encode_and_decode
-from salescope.session import fresh_output_dir
+from salescope.session import fresh_output_dir, ship_package
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +34,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; documents without an id stay.
+    """Keep the document with the smallest id of each group of near copies, the first of its rows if it has several.
 
-    Near copies share at least 80 % of their runs of five words.
+    Near copies share at least 80 % of their runs of five words.  Rows are told
+    apart by their place in the stored table, so a repeated or missing id
+    neither saves a copy nor costs another text; a missing id counts as the largest.
     """
-    later = similar_documents(docs, shingle_words=5, percent=80).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    groups = similar_documents(numbered.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("__row"), "component_id").join(numbered.select("__row", "doc_id"), "__row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row")).alias("first")).select("first.__row")
+    return numbered.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,6 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages on the ``documents`` table of a data folder."""
+    ship_package(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES:
         folder = fresh_output_dir(spark, "corpus")
