@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import baskets, cleaning, cohorts, customers, dashboard, filters, migration, products, restatements, returns, revenue, rfm, rules, scenarios, summary, validation
 from salescope.operators import report as report_ops
-from salescope.plans.publish import write_table
+from salescope.plans.publish import publish_output, write_table
 from salescope.plans.store import published_clean_lines, published_scores
 from salescope.session import fresh_output_dir
 from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines, read_scenarios, read_table, spread_small_scan
@@ -243,15 +243,15 @@ def publish_dashboard(spark: SparkSession, data_dir: str, start=None, end=None,
     """Write every dashboard panel for all countries and for each one, sorted by selection, and return the table.
 
     ``start`` and ``end`` are dates, both inclusive; without them the whole
-    history counts.  The table at ``out_dir`` (a fresh folder by default) is
-    replaced.  Sorted files let a reader skip other selections.
+    history counts.  A rerun replaces the table, at ``out_dir`` or, by default,
+    as a new version.  Sorted files let a reader skip other selections.
     """
     if start is None and end is None:
         lines = clean_lines(spark, data_dir)
     else:
         lines = clean_lines_between(spark, data_dir, start or dt.date(1000, 1, 1), end or dt.date(9998, 12, 31))
-    target = out_dir or fresh_output_dir(spark, "dashboard")
-    write_table(dashboard.dashboard_panels(lines).orderBy(dashboard.SELECTION, "panel", "item", "measure"), target)
+    panels = dashboard.dashboard_panels(lines).orderBy(dashboard.SELECTION, "panel", "item", "measure")
+    target = publish_output(spark, "dashboard", data_dir, out_dir, lambda path: write_table(panels, path))
     return spark.read.parquet(target)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from salescope import schema as S
 from salescope.operators.cleaning import derive_columns, normalize_columns, parse_lines
-from salescope.plans.publish import write_clean_table
+from salescope.plans.publish import publish_output, write_clean_table
 from salescope.plans.uploads import union_sources
-from salescope.session import fresh_output_dir
 from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines
 
 
@@ -37,8 +36,7 @@ def merge_sources(lines: DataFrame, uploads: DataFrame, cleaned: DataFrame) -> D
 
 
 def sales_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the merged history, partitioned by month, to ``out_dir`` (replaced on a rerun; a fresh folder by default)."""
-    target = out_dir or fresh_output_dir(spark, "sales-history")
+    """Write the merged history, partitioned by month, to ``out_dir`` or as a versioned table; a rerun replaces it."""
     merged = merge_sources(read_invoice_lines(spark, data_dir), union_sources(spark, data_dir), read_cleaned_uploads(spark, data_dir))
-    write_clean_table(merged, target)
+    target = publish_output(spark, "sales-history", data_dir, out_dir, lambda path: write_clean_table(merged, path))
     return spark.read.parquet(target).select(*S.CLEAN_COLUMNS, "Sources")

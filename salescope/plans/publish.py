@@ -7,11 +7,15 @@ overwrite only where a job deliberately replaces a subset of partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope import schema as S
 from salescope.operators.cleaning import with_month
+from salescope.session import stable_output_dir
 from salescope.sources.tables import read_clean_table
+from salescope.sources.versions import VersionedTable
 
 
 def write_clean_table(clean: DataFrame, path: str, csv_path: str | None = None) -> None:
@@ -26,6 +30,19 @@ def write_clean_table(clean: DataFrame, path: str, csv_path: str | None = None)
         write_csv(written, csv_path)
 
 
+def publish_output(spark: SparkSession, label: str, data_dir: str, out_dir: str | None, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the folder of a job's output and return its path.
+
+    That is ``out_dir`` if one is given.  Otherwise the output is a versioned
+    table below the shared folder, one for each data folder: a rerun replaces
+    it in one step, and readers of the version before can finish.
+    """
+    if out_dir is not None:
+        write(out_dir)
+        return out_dir
+    return VersionedTable(spark, stable_output_dir(spark, label, data_dir)).replace(write)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """CSV with a header row; fields holding commas, quotes or line breaks are quoted, quotes doubled."""
     out = df.coalesce(1) if single_file else df

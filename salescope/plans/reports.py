@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from salescope.operators import report as report_ops
 from salescope.operators import rfm, scenarios, summary
 from salescope.plans.analytics import RuleInputs
-from salescope.plans.publish import read_csv, write_csv, write_table
-from salescope.session import fresh_output_dir
+from salescope.plans.publish import publish_output, read_csv, write_csv, write_table
 
 RECOMMENDATION_SCHEMA = (
     "position int, rule int, type string, segment string, title string, message string, "
@@ -31,8 +30,8 @@ def export_recommendations(recs: DataFrame, path: str) -> None:
 
 def write_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all recommendations (whatever priority filter a viewer uses) and read the file back."""
-    target = out_dir or fresh_output_dir(spark, "recommendations")
-    export_recommendations(RuleInputs.from_dir(spark, data_dir).recommendations(), target)
+    found = RuleInputs.from_dir(spark, data_dir).recommendations()
+    target = publish_output(spark, "recommendations", data_dir, out_dir, lambda path: export_recommendations(found, path))
     return read_csv(spark, target, RECOMMENDATION_SCHEMA).orderBy("position")
 
 
@@ -66,8 +65,9 @@ def write_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     the whole published report at once.  The segment part has at most nine
     rows, so numbering it with an unpartitioned window is cheap.
     """
-    target = out_dir or fresh_output_dir(spark, "report")
-    paths = publish_report(report_tables(RuleInputs.from_dir(spark, data_dir)), target)
+    tables = report_tables(RuleInputs.from_dir(spark, data_dir))
+    target = publish_output(spark, "report", data_dir, out_dir, lambda path: publish_report(tables, path)).rstrip("/")
+    paths = {name: f"{target}/{name}" for name in tables}
     exec_part = spark.read.parquet(paths["executive_summary"]).select(
         F.lit("executive_summary").alias("part"),
         "line",

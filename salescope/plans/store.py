@@ -3,8 +3,8 @@
 Cleaning is the expensive step (parsing every field and a whole-row
 de-duplication shuffle).  Analyses therefore read a *published* clean table:
 the first job of a session that needs the clean rows of a data folder writes
-them, partitioned by ``YearMonth``, into the shared folder named by
-``spark.checkpoint.dir``; later jobs read that table back, so their scans are
+them, partitioned by ``YearMonth``, as a new version of the table kept for that
+folder below ``spark.checkpoint.dir``; later jobs read that table back, so their scans are
 parallel, pruned to the columns they use and, for date filters, to the month
 partitions they need.  Writing to shared storage also cuts the lineage: a
 lost executor never forces the export to be parsed again.
@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import rfm
 from salescope.operators.cleaning import clean_transactions
-from salescope.plans.publish import write_clean_table
-from salescope.session import fresh_output_dir
+from salescope.plans.publish import publish_output, write_clean_table
 from salescope.sources.tables import INVOICE_LINES, read_clean_table, read_invoice_lines, spread_small_scan, table_path
 
 _LOCK = threading.Lock()
@@ -59,9 +58,8 @@ def published_clean_lines(spark: SparkSession, data_dir: str, months: tuple[str,
         if path is not None and not _exists(spark, path):
             path = None
         if path is None:
-            path = fresh_output_dir(spark, "clean-lines")
             clean = clean_transactions(spread_small_scan(read_invoice_lines(spark, data_dir)))
-            write_clean_table(clean, path)
+            path = publish_output(spark, "clean-lines", data_dir, None, lambda folder: write_clean_table(clean, folder))
             _PUBLISHED[key] = path
     return read_clean_table(spark, path, months)
 
@@ -80,7 +78,6 @@ def published_scores(spark: SparkSession, data_dir: str, reference_date=None) ->
         path = _SCORED.get(key)
         if path is not None and _exists(spark, path):
             return rfm.read_scores(spark, path)
-        path = fresh_output_dir(spark, "rfm-scores")
-        rfm.rfm(clean, reference_date, path=path)
+        path = publish_output(spark, f"rfm-scores-{reference_date}", data_dir, None, lambda folder: rfm.rfm(clean, reference_date, path=folder))
         _SCORED[key] = path
     return rfm.read_scores(spark, path)

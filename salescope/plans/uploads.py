@@ -20,7 +20,7 @@ from salescope.operators.cleaning import clean_transactions, normalize_stock_cod
 from salescope.operators.customers import customer_lifetime_value
 from salescope.operators.summary import kpi_summary
 from salescope.operators.validation import FINDING_COLUMNS, validation_findings
-from salescope.plans.publish import write_clean_table, write_table
+from salescope.plans.publish import publish_output, write_clean_table, write_table
 from salescope.session import fresh_output_dir
 from salescope.sources import uploads as U
 from salescope.sources.tables import read_clean_table, read_upload_files
@@ -253,9 +253,9 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_by_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the findings of every source to ``out_dir`` (a fresh folder by default) and return them."""
-    target = out_dir or fresh_output_dir(spark, "findings")
-    write_table(source_findings(_decoded(spark, data_dir)), target)
+    """Write the findings of every source to ``out_dir`` or as a versioned table, and return them."""
+    findings = source_findings(_decoded(spark, data_dir))
+    target = publish_output(spark, "findings", data_dir, out_dir, lambda path: write_table(findings, path))
     return spark.read.parquet(target).orderBy("source", "check", "column")
 
 
@@ -270,14 +270,17 @@ def monthly_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``previews`` and ``customer_values`` of every source below ``out_dir`` (a fresh folder by
-    default) and return the previews."""
-    target = (out_dir or fresh_output_dir(spark, "previews")).rstrip("/")
+    """Write ``previews`` and ``customer_values`` of every source below ``out_dir``, or as new
+    versions by default, and return the previews."""
     decoded = _decoded(spark, data_dir)
     previews, values = preview_sources(decoded, source_findings(decoded))
-    write_table(values, f"{target}/customer_values")
-    write_table(previews, f"{target}/previews")
-    return spark.read.parquet(f"{target}/previews").orderBy("source")
+
+    def write(path: str) -> None:
+        write_table(values, f"{path}/customer_values")
+        write_table(previews, f"{path}/previews")
+
+    target = publish_output(spark, "previews", data_dir, out_dir, write)
+    return spark.read.parquet(f"{target.rstrip('/')}/previews").orderBy("source")
 
 
 def run_upload_ingest(files: DataFrame, out_dir: str) -> dict[str, str]:
@@ -300,8 +303,8 @@ def run_upload_ingest(files: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the upload job into ``out_dir`` (a fresh folder under the shared folder by default) and
+    """Run the upload job into ``out_dir`` or as new versions by default, and
     return the published clean table."""
-    target = out_dir or fresh_output_dir(spark, "uploads")
-    paths = run_upload_ingest(read_upload_files(spark, data_dir), target)
-    return read_clean_table(spark, paths["clean"])
+    files = read_upload_files(spark, data_dir)
+    target = publish_output(spark, "uploads", data_dir, out_dir, lambda path: run_upload_ingest(files, path))
+    return read_clean_table(spark, f"{target.rstrip('/')}/clean")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -66,6 +67,11 @@ def fresh_output_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stable_output_dir(spark: SparkSession, label: str, source: str) -> str:
+    """The folder below the shared folder that belongs to one kind of output of one source, the same on every run."""
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def local_path(path: str) -> str | None:
     """The filesystem path behind a ``file:`` URI or bare path, else None."""
     if path.startswith("file:"):

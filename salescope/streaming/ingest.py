@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salescope import schema as S
 from salescope.operators.cleaning import clean_transactions, with_month
 from salescope.operators.revenue import with_growth
-from salescope.session import fresh_output_dir
+from salescope.session import stable_output_dir
 from salescope.sources.tables import INVOICE_LINES, read_invoice_lines, table_path
 
 BATCH_COLUMN = "ingest_batch"
@@ -197,14 +197,14 @@ def _ingest_stored_lines(spark: SparkSession, data_dir: str, folder: str, monthl
 
 
 def incremental_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean line table after the stored export has streamed in, file by file."""
-    folder = fresh_output_dir(spark, "stream")
+    """The clean line table after the stored export has streamed in, file by file, from where the last call stopped."""
+    folder = stable_output_dir(spark, "clean-stream", data_dir)
     _ingest_stored_lines(spark, data_dir, folder)
     return read_streamed_clean_table(spark, f"{folder}/clean")
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly revenue table kept while the stored export streams in."""
-    folder = fresh_output_dir(spark, "stream")
+    """The monthly revenue table kept while the stored export streams in, from where the last call stopped."""
+    folder = stable_output_dir(spark, "monthly-stream", data_dir)
     _ingest_stored_lines(spark, data_dir, folder, f"{folder}/monthly")
     return spark.read.parquet(f"{folder}/monthly").orderBy(S.YEAR_MONTH)
