@@ -16,7 +16,7 @@ from salescope import schema as S
 from salescope.functions import elapsed_whole_days, month_key, round_half_even
 from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import known_customer_rows
-from salescope.operators.ranking import exact_percentiles, exact_rank
+from salescope.operators.ranking import exact_percentiles, select_ranks
 
 DEFAULT = object()
 
@@ -107,17 +107,21 @@ def revenue_concentration(clv: DataFrame, share: float = 0.1, rows_per_bucket: i
     """Share of net customer revenue earned by the top ``floor(share * n)`` customers.
 
     ``clv`` is the output of :func:`customer_lifetime_value`.  The top group is
-    found by an exact distributed rank, so it may be arbitrarily large.
+    summed up to its last customer, who is selected without ranking the others.
     """
     values = clv.select(S.CUSTOMER_ID, F.col("TotalRevenue"), (-F.col("TotalRevenue")).alias("_neg"))
     n = values.count()
     top = int(share * n) if n else 0
-    kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    ranked = exact_rank(values, ["_neg", S.CUSTOMER_ID], "_r", count=n, **kwargs)
+    kwargs = {"few": rows_per_bucket} if rows_per_bucket else {}
+    last = select_ranks(values, ["_neg", S.CUSTOMER_ID], [top], n, **kwargs).get(top)
+    in_top = F.lit(False)
+    if last is not None:
+        neg, edge = F.col("_neg"), F.lit(last[0]).cast(values.schema["_neg"].dataType)
+        in_top = (neg < edge) | ((neg == edge) & (F.col(S.CUSTOMER_ID) <= F.lit(last[1])))
     dec = T.DecimalType(38, 7)
-    agg = ranked.agg(
+    agg = values.agg(
         F.count(F.lit(1)).alias("customers"),
-        F.coalesce(F.sum(F.when(F.col("_r") <= top, F.col("TotalRevenue"))), F.lit(0).cast(dec)).cast(dec).alias("top_revenue"),
+        F.coalesce(F.sum(F.when(in_top, F.col("TotalRevenue"))), F.lit(0).cast(dec)).cast(dec).alias("top_revenue"),
         F.sum("TotalRevenue").cast(dec).alias("total_revenue"),
     )
     share_pct = (

@@ -8,18 +8,27 @@ sizes of earlier buckets (one row per bucket) are added as an offset.
 The boundaries are collected once and put into the plan as literals, so a
 recomputation after a lost executor puts every row into the same bucket again
 and the ranks cannot change between branches of a plan.
+
+A few order statistics, such as percentiles and quantile limits, need no
+ranking at all: :func:`select_ranks` narrows them down by counting.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import islice
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
 SAMPLES_PER_BUCKET = 64
+#: Selection: keys between which rows are counted in one pass, and rows that are few enough to collect.
+PIVOTS = 31
+SORTED_ROWS = 10_000
 
 
 def _bucket_expr(keys: Sequence[str], types: Sequence, boundaries: list[tuple]) -> Column:
@@ -80,39 +89,78 @@ def exact_rank(
     )
 
 
+def _within(key: Column, low: Column | None, high: Column | None) -> Column:
+    above = F.lit(True) if low is None else key > low
+    return above if high is None else above & (key <= high)
+
+
+def select_ranks(df: DataFrame, keys: Sequence[str], ranks: Sequence[int], count: int | None = None, few: int = SORTED_ROWS) -> dict[int, tuple]:
+    """The keys at the given 1-based ranks in ascending order, without ranking the other rows.
+
+    Rows are counted between a few sampled pivots, and only the spans that hold
+    a wanted rank are looked at again, until each has at most ``few`` rows.
+    Those are collected and sorted.  Each pass leaves about a thirtieth of the
+    rows, so a billion rows take four.  ``keys`` must be non-null and unique
+    together; ``df`` is read several times, so callers persist it when it is
+    expensive.
+    """
+    n = df.count() if count is None else count
+    wanted = sorted({r for r in ranks if 1 <= r <= n})
+    types = [df.schema[k].dataType for k in keys]
+    rows, key = df.select(*keys), F.struct(*keys)
+    edge = lambda values: None if values is None else F.struct(*[F.lit(v).cast(t).alias(k) for v, t, k in zip(values, types, keys)])
+    # Each span: the last key before it, its last key (None: no bound), rows before it, rows in it.
+    spans, found, seed = [(None, None, 0, n)], {}, 0
+    while wanted:
+        spans = [s for s in spans if any(s[2] < r <= s[2] + s[3] for r in wanted)]
+        small = [s for s in spans if s[3] <= few]
+        looked_at = small or spans
+        inside = rows.filter(reduce(or_, [_within(key, edge(low), edge(high)) for low, high, _, _ in looked_at]))
+        if small:
+            ordered = iter(sorted(tuple(r) for r in inside.collect()))
+            for _, _, before, size in small:
+                part = list(islice(ordered, size))
+                found |= {r: part[r - before - 1] for r in wanted if before < r <= before + size}
+            wanted = [r for r in wanted if r not in found]
+            continue
+        seed += 1
+        sample = sorted(tuple(r) for r in inside.sample(False, min(1.0, 16 * PIVOTS / sum(s[3] for s in spans)), seed=seed).collect())
+        edges = sorted({sample[i * len(sample) // (PIVOTS + 1)] for i in range(1, PIVOTS + 1)} if sample else set())
+        edges = sorted({*edges, *(s[1] for s in spans if s[1] is not None)})
+        sizes = {r[0]: r[1] for r in inside.groupBy(_bucket_expr(keys, types, edges)).count().collect()}
+        narrower = []
+        for low, high, before, _ in spans:
+            for at, upper in enumerate([*edges, None]):
+                if (low is None or upper is None or upper > low) and (high is None or (upper is not None and upper <= high)):
+                    narrower.append((low, upper, before, sizes.get(at, 0)))
+                    low, before = upper, before + sizes.get(at, 0)
+        spans = narrower
+    return found
+
+
 def exact_percentiles(
     df: DataFrame,
     value_col: str,
     tiebreak_col: str,
     probabilities: Sequence[float],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int = SORTED_ROWS,
     count: int | None = None,
 ) -> DataFrame:
     """One row with ``p<i>`` columns: linear-interpolated percentiles of ``value_col``.
 
     The p-th percentile is the value at 0-based position ``p * (n - 1)`` of the
-    ascending values, interpolated between neighbours.  Only the rows at the
-    needed ranks reach the final one-row aggregate.
+    ascending values, interpolated between neighbours.  The neighbours are
+    selected, which sorts at most ``rows_per_bucket`` rows for each.
     """
     n = df.count() if count is None else count
-    out_cols = [f"p{i}" for i in range(len(probabilities))]
+    schema = ", ".join(f"p{i} double" for i in range(len(probabilities)))
     if n == 0:
-        return df.sparkSession.createDataFrame([tuple([None] * len(out_cols))], ", ".join(f"{c} double" for c in out_cols))
-    ranked = exact_rank(
-        df.select(F.col(value_col).cast("double").alias("_v"), F.col(tiebreak_col).alias("_t")),
-        ["_v", "_t"],
-        "_r",
-        rows_per_bucket=rows_per_bucket,
-        count=n,
-    )
-    wanted: set[int] = set()
-    exprs = []
-    for name, p in zip(out_cols, probabilities):
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        frac = pos - lo
-        wanted.update({lo + 1, hi + 1})
-        v_lo = F.max(F.when(F.col("_r") == lo + 1, F.col("_v")))
-        v_hi = F.max(F.when(F.col("_r") == hi + 1, F.col("_v")))
-        exprs.append((v_lo + (v_hi - v_lo) * F.lit(frac)).alias(name))
-    return ranked.filter(F.col("_r").isin(sorted(wanted))).agg(*exprs)
+        return df.sparkSession.createDataFrame([tuple([None] * len(probabilities))], schema)
+    values = df.select(F.col(value_col).cast("double").alias("_v"), F.col(tiebreak_col).alias("_t"))
+    places = [p * (n - 1) for p in probabilities]
+    at = select_ranks(values, ["_v", "_t"], [r + 1 for p in places for r in (math.floor(p), math.ceil(p))], n, rows_per_bucket)
+    between = []
+    for place in places:
+        low, high = at[math.floor(place) + 1][0], at[math.ceil(place) + 1][0]
+        between.append(low + (high - low) * (place - math.floor(place)))
+    return df.sparkSession.createDataFrame([tuple(between)], schema)

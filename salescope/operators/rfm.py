@@ -23,7 +23,7 @@ from salescope import schema as S
 from salescope.functions import elapsed_whole_days, round_half_even
 from salescope.operators.cleaning import CLEAN_ROWS_CTE
 from salescope.operators.filters import known_customer_rows, product_sales
-from salescope.operators.ranking import exact_rank
+from salescope.operators.ranking import select_ranks
 from salescope.session import fresh_output_dir
 
 
@@ -64,8 +64,7 @@ def _cuts(metrics: DataFrame, metric: str, n: int, k: int) -> list[tuple]:
     wanted = cut_ranks(n, k)
     if not wanted:
         return []
-    ranked = exact_rank(metrics.select(metric, S.CUSTOMER_ID), [metric, S.CUSTOMER_ID], "_r", count=n)
-    return sorted(tuple(r) for r in ranked.filter(F.col("_r").isin(wanted)).select(metric, S.CUSTOMER_ID).collect())
+    return sorted(select_ranks(metrics, [metric, S.CUSTOMER_ID], wanted, count=n).values())
 
 
 def _bucket(metrics: DataFrame, metric: str, cuts: list[tuple]) -> Column:

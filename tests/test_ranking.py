@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from salescope.operators.ranking import exact_percentiles, exact_rank
+from salescope.operators.ranking import exact_percentiles, exact_rank, select_ranks
 from salescope.operators.rfm import cut_ranks
 
 
@@ -27,6 +27,16 @@ def test_exact_rank_matches_sorting(spark, rows_per_bucket):
     assert got == _brute_ranks(rows)
 
 
+@pytest.mark.parametrize("few", [5, 60, 10_000])
+def test_selected_ranks_match_sorting(spark, few):
+    rng = random.Random(6)
+    rows = [(rng.choice([1, 1, 1, 2, 3, 5, 8]), f"{rng.randint(1, 10**6)}-{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "metric long, id string").repartition(5)
+    wanted = [1, 2, 750, 1500, 1501, 2999, 3000]
+    assert select_ranks(df, ["metric", "id"], [*wanted, 0, 3001], few=few) == {r: sorted(rows)[r - 1] for r in wanted}
+    assert select_ranks(df.limit(0), ["metric", "id"], [1]) == {}
+
+
 def test_exact_rank_of_empty_and_single(spark):
     empty = spark.createDataFrame([], "metric long, id string")
     assert exact_rank(empty, ["metric", "id"], "r").count() == 0
