@@ -104,7 +104,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, text_col
         return None
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(per_language / n)) for lang, n in sizes.items()))
     family_of = {lang: _FAMILY_OF.get(lang, lang) for lang in sizes}
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).coalesce(8)
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).repartition(8, F.xxhash64("text"))
     sample = with_text_columns(chosen, "text", lambda data, offsets: [pa.array(list(letter_features(data, offsets)), pa.list_(pa.float32()))], "vector array<float>")
     family = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(f)) for lang, f in family_of.items()))
     sample = sample.select("lang", family.alias("family"), array_to_vector("vector").alias("features")).persist()

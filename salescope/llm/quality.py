@@ -59,9 +59,12 @@ def with_quality_signals(docs: DataFrame, text_column: str = "text") -> DataFram
     # Equal windows are neighbours now.
     again = F.expr("filter(__keys, (k, i) -> shiftright(k, __bits) = shiftright(get(__keys, i - 1), __bits) OR shiftright(k, __bits) = shiftright(get(__keys, i + 1), __bits))")
     counted = counted.withColumn("__again", again)
-    counted = counted.withColumn("__places", F.expr("sort_array(transform(__again, k -> k & (shiftleft(1L, __bits) - 1)))"))
+    # A number takes bits from the hash, more of them in a longer text, so the few windows left are compared by their whole hash.
+    exact = F.expr("sort_array(transform(__again, k -> struct(xxhash64(get(__words, int(k & (shiftleft(1L, __bits) - 1))), get(__words, int(k & (shiftleft(1L, __bits) - 1)) + 1), get(__words, int(k & (shiftleft(1L, __bits) - 1)) + 2)) AS h, k & (shiftleft(1L, __bits) - 1) AS at)))")
+    counted = counted.withColumn("__exact", exact)
+    counted = counted.withColumn("__places", F.expr("sort_array(transform(filter(__exact, (k, i) -> k.h = get(__exact, i - 1).h OR k.h = get(__exact, i + 1).h), k -> k.at))"))
     covered = F.expr("aggregate(transform(__places, (p, i) -> least(3L, get(__places, i + 1) - p)), 0L, (total, n) -> total + n)")
-    return counted.withColumn("n_repeat_words", covered).drop("__words", "__lines", "__bits", "__keys", "__again", "__places")
+    return counted.withColumn("n_repeat_words", covered).drop("__words", "__lines", "__bits", "__keys", "__again", "__exact", "__places")
 
 
 @dataclass

@@ -99,11 +99,16 @@ def learn_lexicon(sample: DataFrame) -> np.ndarray:
 class ToxicityModel:
     """Scores texts; made by :func:`train_toxicity`."""
 
-    def __init__(self, lexicon: np.ndarray, trees, calibration):
-        self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
+    def __init__(self, lexicon: np.ndarray, trees, calibration, usual: float = 0.0):
+        self.lexicon, self.trees, self.calibration, self.usual = lexicon, trees, calibration, usual
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """``docs`` plus ``toxicity`` from 0 to 1; a null text is scored as an empty one."""
+        """``docs`` plus ``toxicity`` from 0 to 1; a null text is scored as an empty one.
+
+        A model without trees gives every text the share of toxic ones in its sample.
+        """
+        if self.trees is None:
+            return docs.drop("toxicity").withColumn("toxicity", F.lit(self.usual))
         raw = _raw_scores(self.trees, _featured(docs, self.lexicon, text_column))
         scored = self.calibration.transform(raw)
         return scored.select(*(F.col(f"`{c}`") for c in docs.columns if c != "toxicity"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "toxicity")).alias("toxicity"))
@@ -121,8 +126,8 @@ def _raw_scores(trees, rows: DataFrame) -> DataFrame:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
     """Fit on about ``max_labelled`` rows of ``labels`` (``doc_id``, ``toxic``), chosen by the hash of their id.
 
-    ``docs`` has ``doc_id`` and ``text``.  Labels of both kinds are needed;
-    rows with nulls are left out.
+    ``docs`` has ``doc_id`` and ``text``; rows with nulls are left out.  Too
+    few labels to tell the two kinds apart give a model without trees.
     """
     labels = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"])
     share = min(1.0, max_labelled / max(labels.count(), 1))
@@ -133,6 +138,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     try:
         lexicon = learn_lexicon(sample.filter("third = 0"))
         rows = _featured(sample, lexicon).select("third", F.col("toxic").cast("double").alias("toxic"), "__features").coalesce(8).persist()
+        kinds = {r.third: r for r in rows.groupBy("third").agg(F.countDistinct("toxic").alias("kinds"), F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
+        if 1 not in kinds or kinds[1].kinds < 2 or 2 not in kinds:
+            return ToxicityModel(lexicon, None, None, sum(r.toxic for r in kinds.values()) / max(sum(r.n for r in kinds.values()), 1))
         trees = GBTClassifier(featuresCol="__features", labelCol="toxic", predictionCol="__class", maxIter=15, maxDepth=3, stepSize=0.3, seed=1)
         trees = trees.setProbabilityCol("__chances").setRawPredictionCol("__margins").fit(rows.filter("third = 1"))
         calibration = IsotonicRegression(featuresCol="__raw", labelCol="toxic", predictionCol="toxicity").fit(_raw_scores(trees, rows.filter("third = 2")))

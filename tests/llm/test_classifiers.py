@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from salescope.llm.language import identify_languages, train_language_model
-from salescope.llm.quality import fit_votes, judge_quality
+from salescope.llm.quality import fit_votes, judge_quality, with_quality_signals
 from salescope.llm.toxicity import train_toxicity
 from tests.llm.conftest import ascii_words, invented_texts
 
@@ -72,6 +72,22 @@ def test_quality_counts_and_verdict(make_docs):
     assert all(verdicts[-len(clean) - len(junk) : -len(junk)]) and not any(verdicts[-len(junk) :])
 
 
+def test_repeats_in_a_text_of_many_different_words(spark):
+    numbers = "array_join(transform(sequence(1, {}), i -> string(i)), ' ')"
+    texts = spark.range(1).selectExpr(f"{numbers.format(3_000_000)} AS text").union(spark.range(1).selectExpr(f"concat({numbers.format(200_000)}, ' 7 8 9 10') AS text"))
+    assert sorted(r.n_repeat_words for r in with_quality_signals(texts).select("n_repeat_words").collect()) == [0, 8]
+
+
+def test_toxicity_without_enough_labels(spark, make_docs):
+    docs, empty = make_docs(["a text", None, ""]), make_docs([])
+    for labels in ([], [(0, 1)], [(0, 0), (1, 1)]):
+        labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+        model = train_toxicity(docs, labels)
+        rows = model.score(docs.withColumnRenamed("part", "toxicity"))
+        assert rows.columns.count("toxicity") == 1 and all(0 <= r.toxicity <= 1 for r in rows.collect())
+        assert train_toxicity(empty, labels).score(empty).collect() == []
+
+
 def test_vote_model_without_texts(make_docs):
     assert 0 < fit_votes({}, ["a"]).good < 1
     assert judge_quality(make_docs([])).collect() == []
