@@ -27,11 +27,12 @@ from salescope.session import fresh_output_dir, ship_package
 STOPS = b".,;:!?\n\x0b\x0c\r"
 _STOP = np.isin(np.arange(256), list(STOPS))
 _GAP = _STOP | np.isin(np.arange(256), list(b" \t"))
-RANKED, SIDE = 2048, 512
+RANKED, SIDE = 2048, 256
 #: Pairs of one block that make it worth keeping a tile's counters.
-FULL_TILE = SIDE * SIDE // 32
-HELD_ROWS = 1_000_000
-FILTER_BITS = 1 << 26
+FULL_TILE = SIDE * SIDE // 64
+HELD_ROWS = 200_000
+BLOCK_BYTES = 1 << 19
+FILTER_BITS = 1 << 25
 _WORDS = "lang string, word string, key long, n long"
 
 
@@ -54,7 +55,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]):
         langs = batch.column(0).dictionary_encode()
         names = langs.dictionary.to_pylist()
         salts = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in names], np.uint64)
-        for low, high, data, offsets in text_blocks(batch.column(1)):
+        for low, high, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
             starts, ends, first = spans(~_GAP[data], offsets)
             text = np.repeat(np.arange(high - low), np.diff(first))
             lang = langs.indices.slice(low, high - low).to_numpy()[text]
@@ -156,8 +157,8 @@ def _count_pairs(size: int, often: np.ndarray, phrases: Ranks, words: Ranks):
     names = ["key", *(f"w{k}" for k in range(1, size + 1)), "n"]
 
     def batch_of(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for low in range(0, rows.shape[1], 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(r[low : low + 100_000]).view(np.int64)) for r in rows], names=names)
+        for low in range(0, rows.shape[1], 20_000):
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(r[low : low + 20_000]).view(np.int64)) for r in rows], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PairCounter(phrases, words)
