@@ -89,13 +89,16 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(state: np.ndarray):
+    """What a shard adds to the state of every feature that it meets."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(label, np.frombuffer(codes, np.int64), np.frombuffer(values)) for b in batches for _, label, codes, values in zip(*(c.to_pylist() for c in b.columns))]
         if rows:
-            z, n = state.astype(np.float64)
+            z, n = state.copy()
             for _ in range(EPOCHS):
                 learn(rows, z, n)
-            yield pa.RecordBatch.from_arrays([pa.array([np.array([z, n], np.float32).tobytes()], pa.binary())], names=["state"])
+            met = np.flatnonzero(n != state[1])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (met, z[met] - state[0, met], n[met] - state[1, met])], names=["feature", "z", "n"])
 
     return run
 
@@ -105,8 +108,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
 
     ``docs`` has ``doc_id`` and ``text``.  Rows with nulls are left out; an id
     labelled twice counts as good if any label says so.  Shards of some 2,500
-    texts learn side by side from common weights and their states are averaged,
-    three times over.  Without labelled texts all weights are 0.
+    texts learn side by side from common weights, and what they add to a feature
+    is averaged over those that met it, three times over.  Without labelled texts all weights are 0.
     """
     labels = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     count = labels.count()
@@ -117,14 +120,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
     shards = -(-min(count, max_labelled) // SHARD) or 1
     rows = texts.mapInArrow(_featured, "spread long, label double, codes binary, values binary")
     rows = rows.repartition(shards, "spread").sortWithinPartitions("spread", "codes").persist()
-    state = np.zeros((2, FEATURES), np.float32)
+    state = np.zeros((2, FEATURES))
     try:
         for _ in range(ROUNDS):
-            learned = [np.frombuffer(r.state, np.float32).reshape(2, -1) for r in rows.mapInArrow(_train(state), "state binary").collect()]
-            state = np.mean(learned, axis=0, dtype=np.float32) if learned else state
+            learned = rows.mapInArrow(_train(state), "feature long, z double, n double").groupBy("feature").agg(F.avg("z"), F.avg("n")).toArrow()
+            met, *change = (c.to_numpy() for c in learned.columns)
+            state[:, met] += change
     finally:
         rows.unpersist()
-    return _weights(*state.astype(np.float64))
+    return _weights(*state)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
