@@ -84,17 +84,25 @@ def kpi_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def dataset_profile(df: DataFrame) -> DataFrame:
-    """Rows, column count, first and last month (``MMM yyyy``), net revenue, known customers, countries."""
-    ts = F.col(S.INVOICE_DATE)
-    return df.agg(
+def dataset_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows, column count, first and last month (``MMM yyyy``), net revenue, known customers, countries.
+
+    ``by`` names columns whose values get a row each.  Without their column,
+    months are ``N/A`` and the other facts 0.
+    """
+
+    def column(name: str) -> Column:
+        return F.col(name) if name in df.columns else F.lit(None).cast(S.CLEAN_SCHEMA[name].dataType)
+
+    ts, customer = column(S.INVOICE_DATE), column(S.CUSTOMER_ID)
+    return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.lit(len(df.columns)).cast("int").alias("columns"),
+        F.lit(len(df.columns) - len(by)).cast("int").alias("columns"),
         F.coalesce(F.date_format(F.min(ts), "MMM yyyy"), F.lit("N/A")).alias("first_month"),
         F.coalesce(F.date_format(F.max(ts), "MMM yyyy"), F.lit("N/A")).alias("last_month"),
-        F.sum(S.REVENUE).alias("net_revenue"),
-        F.countDistinct(F.when(F.col(S.CUSTOMER_ID) != S.GUEST, F.col(S.CUSTOMER_ID))).alias("customers"),
-        F.countDistinct(S.COUNTRY).alias("countries"),
+        (F.sum(S.REVENUE) if S.REVENUE in df.columns else F.lit(0).cast("decimal(37,7)")).alias("net_revenue"),
+        F.countDistinct(F.when(customer != S.GUEST, customer)).alias("customers"),
+        F.countDistinct(column(S.COUNTRY)).alias("countries"),
     )
 
 

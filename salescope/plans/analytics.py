@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import baskets, cleaning, cohorts, customers, dashboard, filters, migration, products, restatements, returns, revenue, rfm, rules, scenarios, summary, validation
+from salescope.operators import baskets, cleaning, cohorts, customers, dashboard, filters, migration, products, quarantine, restatements, returns, revenue, reversals, rfm, rules, scenarios, summary, validation
 from salescope.operators import report as report_ops
 from salescope.plans.publish import publish_output, write_table
 from salescope.plans.store import published_clean_lines, published_scores
@@ -54,6 +54,15 @@ def load_precleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.accept_precleaned(read_cleaned_uploads(spark, data_dir))
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the export lines that cleaning drops for an unusable value to a quarantine table, and return them.
+
+    A rerun replaces the table, at ``out_dir`` or, by default, as a new version.
+    """
+    faulty = quarantine.quarantined_lines(spread_small_scan(read_invoice_lines(spark, data_dir)))
+    return spark.read.parquet(publish_output(spark, "quarantine", data_dir, out_dir, lambda path: write_table(faulty, path)))
+
+
 # -- revenue over time ------------------------------------------------------
 
 
@@ -255,6 +264,10 @@ def publish_dashboard(spark: SparkSession, data_dir: str, start=None, end=None,
     return spark.read.parquet(target)
 
 
+def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reversals.match_returns(clean_lines(spark, data_dir))
+
+
 # -- RFM --------------------------------------------------------------------
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from salescope import schema as S
 from salescope.functions import month_key, parse_decimal, parse_local_timestamp
-from salescope.operators.cleaning import clean_transactions, normalize_stock_code, product_flag
+from salescope.operators.cleaning import clean_transactions, derive_columns, normalize_stock_code, parse_lines, product_flag
 from salescope.operators.customers import customer_lifetime_value
-from salescope.operators.summary import kpi_summary
+from salescope.operators.returns import return_summary, top_returning_customers
+from salescope.operators.summary import dataset_profile, kpi_summary
 from salescope.operators.validation import FINDING_COLUMNS, validation_findings
 from salescope.plans.publish import publish_output, write_clean_table, write_table
 from salescope.session import fresh_output_dir
@@ -99,16 +100,21 @@ def _fill_text(df: DataFrame) -> DataFrame:
     return df.fillna("", subset=[S.INVOICE, S.STOCK_CODE, S.DESCRIPTION, S.CUSTOMER_ID, S.COUNTRY])
 
 
-def clean_union(union: DataFrame) -> DataFrame:
+def clean_union(union: DataFrame, numbered: bool = False) -> DataFrame:
     """Clean the stacked rows: earlier cleaned exports pass through, everything else is cleaned.
 
     Provenance columns take part in the whole-row de-duplication, so copies
-    in different files or sheets survive.
+    in different files or sheets survive.  ``numbered`` rows keep ``record``,
+    the smallest one of the equal rows that became one.
     """
     filled = _fill_text(union)
     pre = filled.filter(F.col("precleaned"))
-    fresh = filled.filter(~F.col("precleaned")).drop("record", "precleaned", S.IS_RETURN, S.REVENUE)
-    cleaned = clean_transactions(fresh)
+    fresh = filled.filter(~F.col("precleaned")).drop("precleaned", S.IS_RETURN, S.REVENUE)
+    if numbered:
+        lines = parse_lines(fresh)
+        cleaned = derive_columns(lines.groupBy(*(c for c in lines.columns if c != "record")).agg(F.min("record").alias("record")))
+    else:
+        cleaned = clean_transactions(fresh.drop("record"))
     code = normalize_stock_code(F.col(S.STOCK_CODE))
     passed = pre.select(
         S.SOURCE_FILE,
@@ -124,6 +130,7 @@ def clean_union(union: DataFrame) -> DataFrame:
         product_flag(code).alias(S.IS_PRODUCT),
         F.coalesce(F.lower(F.col(S.IS_RETURN)) == "true", F.lit(False)).alias(S.IS_RETURN),
         parse_decimal(F.col(S.REVENUE), 27, 7).alias(S.REVENUE),
+        *(["record"] if numbered else []),
     )
     return cleaned.unionByName(passed)
 
@@ -143,6 +150,28 @@ def _headers(decoded: DataFrame) -> DataFrame:
 NEUTRAL_TEXT = {S.QUANTITY: "1", S.UNIT_PRICE: "1", S.INVOICE_DATE: "2000-01-01 00:00:00"}
 
 
+def _has(*columns: str) -> F.Column:
+    """Whether a source has all these columns, by its ``_header``."""
+    return F.forall(F.array(*map(F.lit, columns)), lambda c: F.array_contains("_header", c))
+
+
+def _brings_amounts() -> F.Column:
+    """Earlier cleaned exports bring their own revenue and return flag."""
+    return _has(S.REVENUE, S.CUSTOMER_ID, S.IS_RETURN)
+
+
+def _rows_of_sources(decoded: DataFrame) -> DataFrame:
+    return decoded.filter((F.col("record") > 0) & F.col("error").isNull()).withColumn("source", _source_id())
+
+
+def _lines_of_sources(decoded: DataFrame, headers: DataFrame) -> DataFrame:
+    """Clean lines of every source on its own, accepted or not; a rule whose column it lacks drops none of its rows."""
+    filled = _rows_of_sources(decoded).join(headers, "source").withColumns(
+        {c: F.when(_has(c), F.col(c)).otherwise(F.lit(text)) for c, text in NEUTRAL_TEXT.items()}
+    )
+    return clean_union(union_rows(filled, None, keep_flag=True)).withColumn("source", _line_source())
+
+
 def preview_sources(decoded: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Headline figures and customer values of every source on its own, accepted or not.
 
@@ -150,18 +179,10 @@ def preview_sources(decoded: DataFrame, findings: DataFrame) -> tuple[DataFrame,
     need the column are null.  A source with the columns but no clean rows has
     zero revenue and counts.
     """
-    headers = _headers(decoded)
-
-    def has(*columns: str) -> F.Column:
-        return F.forall(F.array(*map(F.lit, columns)), lambda c: F.array_contains("_header", c))
-
-    own_amounts = has(S.REVENUE, S.CUSTOMER_ID, S.IS_RETURN)
+    headers, rows = _headers(decoded), _rows_of_sources(decoded)
+    lines = _lines_of_sources(decoded, headers)
+    has, own_amounts = _has, _brings_amounts()
     amounts = own_amounts | has(S.QUANTITY, S.UNIT_PRICE)
-    rows = decoded.filter((F.col("record") > 0) & F.col("error").isNull()).withColumn("source", _source_id())
-    filled = rows.join(headers, "source").withColumns(
-        {c: F.when(has(c), F.col(c)).otherwise(F.lit(text)) for c, text in NEUTRAL_TEXT.items()}
-    )
-    lines = clean_union(union_rows(filled, None, keep_flag=True)).withColumn("source", _line_source())
 
     def figure(name: str, needs: F.Column, empty: int | None = None) -> F.Column:
         value = F.col(name) if empty is None else F.coalesce(F.col(name), F.lit(empty))
@@ -195,6 +216,55 @@ def preview_sources(decoded: DataFrame, findings: DataFrame) -> tuple[DataFrame,
     return previews, values
 
 
+def profile_sources(decoded: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Data-set facts and return figures of every source on its own, and the customers whose returns cost it most.
+
+    Facts whose column a source lacks are ``N/A`` or 0, return figures null, and
+    it has no such customers.  A source without any known column keeps all its rows.
+    """
+    headers = _headers(decoded)
+    folder = fresh_output_dir(decoded.sparkSession, "source-lines")
+    write_table(_lines_of_sources(decoded, headers), folder)
+    lines = decoded.sparkSession.read.parquet(folder)
+    amounts = _brings_amounts() | _has(S.QUANTITY, S.UNIT_PRICE)
+
+    def fact(name: str, needs: F.Column, absent) -> F.Column:
+        return F.coalesce(F.when(needs, F.col(name)), F.lit(absent)).alias(name)
+
+    profiles = (
+        headers.join(findings.groupBy("source").agg(F.max("accepted").alias("accepted")), "source", "left")
+        .join(_rows_of_sources(decoded).groupBy("source").agg(F.count("*").alias("_read")), "source", "left")
+        .join(dataset_profile(lines, by=["source"]), "source", "left")
+        .join(return_summary(lines, by=["source"]).drop("net_revenue"), "source", "left")
+        .select(
+            "source",
+            F.coalesce("accepted", F.lit(False)).alias("accepted"),
+            F.coalesce(F.when(F.size("_header") == 0, F.col("_read")).otherwise(F.col("rows")), F.lit(0)).alias("rows"),
+            fact("first_month", _has(S.INVOICE_DATE), "N/A"),
+            fact("last_month", _has(S.INVOICE_DATE), "N/A"),
+            fact("net_revenue", amounts, 0).cast("decimal(37,7)").alias("net_revenue"),
+            fact("customers", _has(S.CUSTOMER_ID), 0),
+            fact("countries", _has(S.COUNTRY), 0),
+            F.when(amounts, F.coalesce("return_transactions", F.lit(0))).alias("return_transactions"),
+            F.when(amounts, F.col("return_rate_pct")).alias("return_rate_pct"),
+            F.when(amounts, F.coalesce("revenue_lost_from_returns", F.lit(0.0))).alias("revenue_lost"),
+        )
+    )
+    complete = headers.filter(amounts & _has(S.CUSTOMER_ID))
+    return profiles, top_returning_customers(lines, by=["source"]).join(complete, "source", "left_semi")
+
+
+def first_clean_rows(decoded: DataFrame, findings: DataFrame, n: int = 50) -> DataFrame:
+    """The first ``n`` clean rows of every accepted source, in the order of its records.
+
+    Spark cuts each partition to ``n`` rows of a source before it ranks them, so
+    a source of any size sends few rows to one task.
+    """
+    lines = clean_union(union_rows(decoded, findings, keep_flag=True), numbered=True).withColumn("source", _line_source())
+    position = F.row_number().over(Window.partitionBy("source").orderBy("record"))
+    return lines.withColumn("position", position).filter(F.col("position") <= n).select("source", "position", "record", *S.CLEAN_COLUMNS)
+
+
 def revenue_by_source(decoded: DataFrame, findings: DataFrame) -> DataFrame:
     """Monthly revenue of every source on its own, accepted or not, to check what a file would add.
 
@@ -283,6 +353,26 @@ def preview_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{target.rstrip('/')}/previews").orderBy("source")
 
 
+def profile_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``profiles`` and ``returning_customers`` of every source below ``out_dir``, or as new
+    versions by default, and return the profiles."""
+    decoded = _decoded(spark, data_dir)
+    profiles, customers = profile_sources(decoded, source_findings(decoded))
+
+    def write(path: str) -> None:
+        write_table(customers, f"{path}/returning_customers")
+        write_table(profiles, f"{path}/profiles")
+
+    target = publish_output(spark, "profiles", data_dir, out_dir, write)
+    return spark.read.parquet(f"{target.rstrip('/')}/profiles").orderBy("source")
+
+
+def preview_upload_rows(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The first ``n`` clean rows of every accepted upload, to see at a glance what was loaded."""
+    decoded = _decoded(spark, data_dir)
+    return first_clean_rows(decoded, source_findings(decoded), n).orderBy("source", "position")
+
+
 def run_upload_ingest(files: DataFrame, out_dir: str) -> dict[str, str]:
     """Decode, validate and clean uploaded files; publish findings and the clean table under ``out_dir``.
 

@@ -6,6 +6,7 @@ decimals so that sums and rankings do not depend on partition order.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Canonical column names of raw and clean invoice lines.
@@ -94,6 +95,12 @@ class MissingColumnError(ValueError):
     """Raised when an operator needs a column its input does not have."""
 
 
+def rows_with(df, *names: str):
+    """``df`` if it has these clean columns; otherwise no rows, with the absent ones added, so that analyses come out empty."""
+    missing = {n: F.lit(None).cast(CLEAN_SCHEMA[n].dataType) for n in names if n not in df.columns}
+    return df.limit(0).withColumns(missing) if missing else df
+
+
 def require_columns(df, *names: str) -> None:
     """Fail at plan-building time, naming every required column that is absent."""
     missing = [n for n in names if n not in df.columns]

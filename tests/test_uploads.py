@@ -221,6 +221,36 @@ def test_previews_leave_out_what_a_source_lacks(spark, files, tmp_path):
     assert sorted(tuple(r) for r in values.collect()) == [("/in/i.csv", "5", Decimal(6), None, None), ("/in/p.csv", "5", None, 1, None)]
 
 
+def test_profiles_of_sources_that_lack_columns(spark, files, tmp_path):
+    returned = b"Quantity,Price,Customer ID,InvoiceDate,Country\n-2,3,5,2024-03-01 09:00,Peru\n-1,3,6,2024-05-01 09:00,\n4,1,,2024-05-01 09:00,Peru\n"
+    no_price = b"Quantity,Customer ID\n-1,5\n"
+    nothing_clean = b"Quantity,Price,Customer ID\n1,0,5\n"
+    nothing_known = b"Remark\nsame\nsame\n"
+    more = [("/in/r.csv", returned), ("/in/p.csv", no_price), ("/in/z.csv", nothing_clean), ("/in/n.csv", nothing_known), ("/in/broken.xlsx", b"no workbook")]
+    extra = spark.createDataFrame([(p, dt.datetime(2024, 9, 1), len(c), c) for p, c in more], files.schema)
+    files.unionByName(extra).write.parquet(str(tmp_path / "upload_files.parquet"))
+    found = {r.source: tuple(r)[1:] for r in jobs.profile_uploads(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert found["/in/r.csv"] == (False, 3, "Mar 2024", "May 2024", Decimal(-5), 2, 2, 2, 66.67, 9.0)
+    assert found["/in/p.csv"] == (False, 1, "N/A", "N/A", Decimal(0), 1, 0, None, None, None)
+    assert found["/in/z.csv"] == (False, 0, "N/A", "N/A", Decimal(0), 0, 0, 0, None, 0.0)
+    assert found["/in/n.csv"] == (False, 2, "N/A", "N/A", Decimal(0), 0, 0, None, None, None)
+    assert found["/in/broken.xlsx#"] == (False, 0, "N/A", "N/A", Decimal(0), 0, 0, None, None, None)
+    assert found["/in/2024-02/pre.csv"] == (True, 2, "Feb 2024", "Feb 2024", Decimal(-15), 1, 2, 1, 50.0, 20.0)
+    customers = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "returning_customers")).collect()}
+    assert customers == {("/in/r.csv", "5", 1, Decimal(6)), ("/in/r.csv", "6", 1, Decimal(3)), ("/in/2024-02/pre.csv", "8", 1, Decimal(20))}
+
+
+def test_first_clean_rows_of_accepted_sources(spark, files, tmp_path):
+    files.write.parquet(str(tmp_path / "upload_files.parquet"))
+    shown = jobs.preview_upload_rows(spark, str(tmp_path), n=2).collect()
+    places = [(r.source, r.position, r.record, r.Invoice) for r in shown]
+    # Record 2 repeats record 1, and record 3 has no quantity.
+    assert places[:2] == [("/in/2024-01/a.CSV", 1, 1, "1001"), ("/in/2024-01/a.CSV", 2, 4, "1003")]
+    assert places[2:4] == [("/in/2024-02/pre.csv", 1, 1, "2001"), ("/in/2024-02/pre.csv", 2, 2, "2002")]
+    assert [p[1:] for p in places[4:]] == [(1, 2, "4001"), (2, 3, "4002"), (1, 2, "4003")]
+    assert [r.record for r in jobs.preview_upload_rows(spark, str(tmp_path), n=1).collect()] == [1, 1, 2, 2]
+
+
 def test_jobs_over_a_stored_listing(spark, files, tmp_path):
     files.write.parquet(str(tmp_path / "upload_files.parquet"))
     findings = jobs.validate_by_source(spark, str(tmp_path), str(tmp_path / "findings"))
