@@ -4,11 +4,17 @@ Each rule votes for a text, votes against it, or abstains.  No text has a
 label: expectation-maximisation over the counts of vote patterns estimates how
 often texts are good and how each rule votes on good and on bad ones.  A text
 is kept by its posterior probability, not by passing every rule.
+
+Accuracy shows in agreement, so every fault is looked for in two ways at least:
+symbols also by the share of marks and by words without a letter, repetition also by echoes.  A
+rule that others back up is believed when it stands alone; one that mostly
+speaks alone is not.
 """
 
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +25,8 @@ from salescope.session import fresh_output_dir
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Rules are drawn so wide that they speak against fewer good texts than this share.
-FALSE_ALARMS = 0.002
+MARKS = string.punctuation + string.digits
+
 #: Rule name: when it votes for a text, when against; it abstains otherwise.
 RULES = {
     "word_length": ("word_chars BETWEEN 3 * n_words AND 10 * n_words", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
@@ -29,6 +35,9 @@ RULES = {
     "exclamation": ("50 * n_exclamations < n_words", "5 * n_exclamations > n_words"),
     "repeated_lines": ("n_dup_lines = 0", "2 * n_dup_lines > n_lines"),
     "repeated_words": ("10 * n_repeat_words < n_words", "5 * n_repeat_words > 2 * n_words"),
+    "marks": ("10 * n_marks < word_chars", "5 * n_marks > word_chars"),
+    "letterless": ("10 * n_letterless < n_words", "5 * n_letterless > n_words"),
+    "echoes": ("50 * n_echoes < n_words", "10 * n_echoes > n_words"),
 }
 
 
@@ -46,10 +55,14 @@ def with_quality_signals(docs: DataFrame, text_column: str = "text") -> DataFram
         "n_symbols": _count(text, SYMBOLS),
         "n_capitals": _count(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
         "n_exclamations": _count(text, "!"),
+        "__letters": F.translate(text, MARKS, ""),
     })
     counted = counted.withColumns({
         "n_words": F.size("__words").cast("long"),
         "n_lines": F.size("__lines").cast("long"),
+        "n_marks": (F.char_length(text) - F.char_length("__letters")).cast("long"),
+        "n_letterless": (F.size("__words") - F.size(F.filter(F.split("__letters", r"[\x20\x09-\x0D]+"), lambda w: w != ""))).cast("long"),
+        "n_echoes": F.expr("size(filter(__words, (w, i) -> w = get(__words, i - 1)))").cast("long"),
         "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
         # Bits that hold a word's number; the rest of a 64-bit key is the hash of the window it begins.
         "__bits": F.ceil(F.log2(F.greatest(F.size("__words"), F.lit(2)))).cast("int"),
@@ -64,7 +77,7 @@ def with_quality_signals(docs: DataFrame, text_column: str = "text") -> DataFram
     counted = counted.withColumn("__exact", exact)
     counted = counted.withColumn("__places", F.expr("sort_array(transform(filter(__exact, (k, i) -> k.h = get(__exact, i - 1).h OR k.h = get(__exact, i + 1).h), k -> k.at))"))
     covered = F.expr("aggregate(transform(__places, (p, i) -> least(3L, get(__places, i + 1) - p)), 0L, (total, n) -> total + n)")
-    return counted.withColumn("n_repeat_words", covered).drop("__words", "__lines", "__bits", "__keys", "__again", "__exact", "__places")
+    return counted.withColumn("n_repeat_words", covered).drop("__words", "__lines", "__letters", "__bits", "__keys", "__again", "__exact", "__places")
 
 
 @dataclass
@@ -86,12 +99,12 @@ class VoteModel:
 def fit_votes(patterns: dict[tuple[int, ...], int], names: list[str], rounds: int = 100) -> VoteModel:
     """Expectation-maximisation from counts of vote patterns (1, -1, or 0 for an abstention).
 
-    It starts from the texts that no rule speaks against as the good ones:
-    kinds of poor text differ, so each is seen by few rules and a majority
-    vote would miss it.  Every rate carries two imagined votes, and no rule is
-    taken to speak against more than FALSE_ALARMS of the good texts.
+    It starts with texts that no rule speaks against as good, those that several
+    speak against as poor, and leaves those with one vote against them open:
+    kinds of poor text differ, so each is seen by few rules and a majority vote
+    would miss it.  Every rate carries two imagined votes.
     """
-    shares = {pattern: 0.01 if -1 in pattern else 0.99 for pattern in patterns}
+    shares = {pattern: (0.99, 0.5, 0.01)[min(pattern.count(-1), 2)] for pattern in patterns}
     for _ in range(rounds):
         total = sum(patterns.values())
         good = (sum(n * shares[p] for p, n in patterns.items()) + 1.6) / (total + 2)
@@ -99,7 +112,7 @@ def fit_votes(patterns: dict[tuple[int, ...], int], names: list[str], rounds: in
         for k in range(len(names)):
             cast = [(p[k] == 1, n * shares[p], n * (1 - shares[p])) for p, n in patterns.items() if p[k]]
             on_good, on_bad = ((sum(c[side] for c in cast if c[0]) + prior) / (sum(c[side] for c in cast) + 2) for side, prior in ((1, 1.6), (2, 0.4)))
-            rates.append((max(on_good, 1 - FALSE_ALARMS), min(on_bad, 1 - FALSE_ALARMS)))
+            rates.append((on_good, on_bad))
         for pattern in patterns:
             a, b = good, 1 - good
             for vote, (p, q) in zip(pattern, rates):

@@ -97,3 +97,24 @@ def test_vote_model_without_texts(make_docs):
 def test_clashing_columns_are_replaced(make_docs, column):
     docs = make_docs(["a text", "b"], langs=["en", "en"]).withColumnRenamed("part", column)
     assert identify_languages(docs, train_language_model(docs)).columns.count(column) == 1
+
+
+def test_agreement_decides_which_single_vote_is_believed(spark):
+    # "a" mostly speaks together with "b", while "c" speaks against texts that nothing else is wrong with.
+    votes = {(1, 1, 1): 1000, (-1, -1, 1): 100, (-1, 1, 1): 5, (1, 1, -1): 60}
+    model = fit_votes(votes, ["a", "b", "c"])
+    df = spark.createDataFrame(list(votes), "vote_a int, vote_b int, vote_c int").withColumn("good", model.probability() >= 0.5)
+    assert {tuple(r)[:3]: r.good for r in df.collect()} == {(1, 1, 1): True, (-1, -1, 1): False, (-1, 1, 1): False, (1, 1, -1): True}
+
+
+def test_one_vote_against_drops_one_text_and_keeps_another(make_docs):
+    draw = random.Random(7)
+    prose = [sentence(draw, "en", 120) for _ in range(200)]
+    noise = [text.replace(" ", "$% ") for text in prose[:50]]
+    # Nothing but its symbols speaks against the first text, and nothing but their exclamations against the others.
+    few_symbols = prose[0].replace(" ", "# ", 40)
+    lively = ["! ".join(" ".join(text.split()[i : i + 4]) for i in range(0, 120, 4)) for text in prose[:30]]
+    rows = sorted(judge_quality(make_docs([*prose, *noise, few_symbols, *lively])).collect(), key=lambda r: r.doc_id)
+    against = [{name for name, vote in r.asDict().items() if name.startswith("vote_") and vote == -1} for r in rows]
+    assert against[250] == {"vote_symbols"} and not rows[250].kept
+    assert all(a == {"vote_exclamation"} for a in against[251:]) and all(r.kept for r in rows[251:])
