@@ -110,9 +110,10 @@ def test_agreement_decides_which_single_vote_is_believed(spark):
 def test_one_vote_against_drops_one_text_and_keeps_another(make_docs):
     draw = random.Random(7)
     prose = [sentence(draw, "en", 120) for _ in range(200)]
-    noise = [text.replace(" ", "$% ") for text in prose[:50]]
-    # Nothing but its symbols speaks against the first text, and nothing but their exclamations against the others.
-    few_symbols = prose[0].replace(" ", "# ", 40)
+    # Two kinds of noise: symbols at every word, which many marks confirm, and bars between words, which words without a letter confirm.
+    noise = [text.replace(" ", "$% ") for text in prose[:25]] + [text.replace(" ", " | ") for text in prose[25:50]]
+    # Nothing but its symbols speaks against the first text, too few for the rule on marks to take a side, and nothing but their exclamations against the others.
+    few_symbols = prose[0].replace(" ", "## ", 45)
     lively = ["! ".join(" ".join(text.split()[i : i + 4]) for i in range(0, 120, 4)) for text in prose[:30]]
     rows = sorted(judge_quality(make_docs([*prose, *noise, few_symbols, *lively])).collect(), key=lambda r: r.doc_id)
     against = [{name for name, vote in r.asDict().items() if name.startswith("vote_") and vote == -1} for r in rows]
