@@ -21,7 +21,7 @@ def _jobs() -> dict:
         and name not in ("clean_lines", "clean_lines_between", "RuleInputs")
     }
     jobs["rfm"] = analytics.rfm_scores
-    for name in ("read_csv_uploads", "read_workbooks", "preview_uploads", "validate_by_source", "union_sources", "monthly_revenue_by_source", "ingest_uploads"):
+    for name in ("read_csv_uploads", "read_workbooks", "preview_uploads", "preview_upload_rows", "profile_uploads", "validate_by_source", "union_sources", "monthly_revenue_by_source", "ingest_uploads"):
         jobs[name] = getattr(uploads, name)
     for name in ("write_recommendations", "write_report"):
         jobs[name] = getattr(reports, name)
