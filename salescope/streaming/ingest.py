@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salescope import schema as S
-from salescope.operators.cleaning import clean_transactions, with_month
+from salescope.operators.cleaning import clean_by_month, with_month
 from salescope.operators.revenue import with_growth
 from salescope.session import stable_output_dir
 from salescope.sources.tables import INVOICE_LINES, read_invoice_lines, table_path
@@ -69,46 +69,45 @@ class CleanTableSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
-    def _earlier(self, batch: DataFrame, path: str, months: list[str], batch_id: int) -> DataFrame | None:
-        spark = batch.sparkSession
-        if not _exists(spark, path):
-            return None
+    def _published(self, batch: DataFrame) -> DataFrame:
         # Declared, because a first batch that broke off leaves a folder without data files.
         schema = T.StructType([*batch.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-        return spark.read.schema(schema).parquet(path).filter(F.col(S.YEAR_MONTH).isin(months) & (F.col(BATCH_COLUMN) < batch_id))
+        return batch.sparkSession.read.schema(schema).parquet(self.table_path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cleaned = with_month(clean_transactions(batch)).persist()
-        months = [r[0] for r in cleaned.select(S.YEAR_MONTH).distinct().collect()]
-        if not months:
-            cleaned.unpersist()
-            if self.monthly_path:
-                self._publish_monthly(spark)
-            return
-        earlier = self._earlier(cleaned, self.table_path, months, batch_id)
-        keys = [S.YEAR_MONTH, *S.CLEAN_COLUMNS]
-        if earlier is None:
-            fresh = cleaned
+        cleaned = with_month(clean_by_month(batch))
+        if not _exists(spark, self.table_path):
+            # Nothing to compare with: a whole history is written as it is cleaned.
+            earlier = None
+            self._write(cleaned, batch_id)
         else:
+            cleaned = cleaned.persist()
+            months = [r[0] for r in cleaned.select(S.YEAR_MONTH).distinct().collect()]
+            earlier = self._published(cleaned).filter(F.col(S.YEAR_MONTH).isin(months) & (F.col(BATCH_COLUMN) < batch_id))
+            keys = [S.YEAR_MONTH, *S.CLEAN_COLUMNS]
             # Only earlier rows with an invoice time present in the batch can be
             # copies.  The batch's keys are small, so the semi join filters the
             # month's rows where they are read instead of shuffling them all.
             stamps = cleaned.select(S.YEAR_MONTH, S.INVOICE_DATE).distinct()
             candidates = earlier.select(*keys).join(stamps, [S.YEAR_MONTH, S.INVOICE_DATE], "left_semi")
-            fresh = _null_safe_anti(cleaned, candidates, keys)
-        fresh = fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).persist()
+            if months:
+                self._write(_null_safe_anti(cleaned, candidates, keys).hint("rebalance", S.YEAR_MONTH), batch_id)
+            cleaned.unpersist()
+        if self.monthly_path:
+            fresh = self._published(cleaned).filter(F.col(BATCH_COLUMN) == batch_id)
+            if not fresh.isEmpty():
+                self._write_deltas(spark, fresh, earlier, batch_id)
+            self._publish_monthly(spark)
+
+    def _write(self, fresh: DataFrame, batch_id: int) -> None:
         (
-            fresh.write.mode("overwrite")
+            fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(S.YEAR_MONTH, BATCH_COLUMN)
             .parquet(self.table_path)
         )
-        if self.monthly_path:
-            self._write_deltas(spark, fresh, earlier, batch_id)
-            self._publish_monthly(spark)
-        fresh.unpersist()
-        cleaned.unpersist()
 
     def _write_deltas(self, spark: SparkSession, fresh: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
         month = S.YEAR_MONTH
@@ -164,9 +163,12 @@ def read_streamed_clean_table(spark: SparkSession, table_path: str) -> DataFrame
     return spark.read.parquet(table_path).select(*S.CLEAN_COLUMNS)
 
 
-def raw_line_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw export lines arriving as Parquet files in ``landing``, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
+def raw_line_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Raw export lines arriving as Parquet files in ``landing``, oldest file first; without a limit, all that are there at once."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def start_clean_ingest(
@@ -192,12 +194,13 @@ def _ingest_stored_lines(spark: SparkSession, data_dir: str, folder: str, monthl
     """Stream the stored export of ``data_dir`` into a clean table below ``folder`` until no line is left."""
     # As a pattern the path may be a single file; Spark wants a plain one to be a folder.
     pattern = f"{os.path.dirname(table_path(data_dir, INVOICE_LINES))}/{{{INVOICE_LINES}.parquet}}"
-    lines = raw_line_stream(spark, pattern, read_invoice_lines(spark, data_dir).schema)
+    # One batch for all new files: every further one would compare itself with the history again.
+    lines = raw_line_stream(spark, pattern, read_invoice_lines(spark, data_dir).schema, max_files_per_trigger=None)
     start_clean_ingest(lines, f"{folder}/clean", f"{folder}/progress", monthly_path, available_now=True).awaitTermination()
 
 
 def incremental_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean line table after the stored export has streamed in, file by file, from where the last call stopped."""
+    """The clean line table after the stored export has streamed in, from where the last call stopped."""
     folder = stable_output_dir(spark, "clean-stream", data_dir)
     _ingest_stored_lines(spark, data_dir, folder)
     return read_streamed_clean_table(spark, f"{folder}/clean")
