@@ -7,8 +7,9 @@ import os
 import pyarrow.parquet as pq
 
 from salescope.operators import cleaning
+from salescope.operators.revenue import monthly_revenue
 from salescope.sources.tables import read_invoice_lines
-from salescope.streaming.ingest import incremental_clean_ingest
+from salescope.streaming.ingest import incremental_clean_ingest, streaming_monthly_revenue
 from tests.conftest import data_root
 
 
@@ -20,12 +21,25 @@ def test_large_months_are_shared_out(spark, small_dir):
     assert parts.select(cleaning.MONTH_PART).distinct().count() >= 50
 
 
-def test_many_stored_files_stream_in_one_batch(spark, tmp_path):
+def _export_of_many_files(folder) -> str:
     lines = pq.read_table(os.path.join(data_root(), "sf0.001", "invoice_lines.parquet"))
-    (tmp_path / "invoice_lines.parquet").mkdir()
+    (folder / "invoice_lines.parquet").mkdir()
     for k in range(6):
-        pq.write_table(lines.slice(k * 500, 700), tmp_path / "invoice_lines.parquet" / f"part-{k}.parquet")
-    streamed = incremental_clean_ingest(spark, str(tmp_path))
-    expected = cleaning.clean_transactions(read_invoice_lines(spark, str(tmp_path)))
+        pq.write_table(lines.slice(k * 500, 700), folder / "invoice_lines.parquet" / f"part-{k}.parquet")
+    return str(folder)
+
+
+def test_many_stored_files_stream_in_one_batch(spark, tmp_path):
+    data_dir = _export_of_many_files(tmp_path)
+    streamed = incremental_clean_ingest(spark, data_dir)
+    expected = cleaning.clean_transactions(read_invoice_lines(spark, data_dir))
     assert streamed.count() == expected.count() and streamed.exceptAll(expected).isEmpty()
     assert {file.split("ingest_batch=")[1].split("/")[0] for file in streamed.inputFiles()} == {"0"}
+
+
+def test_months_of_many_stored_files_come_from_one_batch(spark, tmp_path):
+    data_dir = _export_of_many_files(tmp_path)
+    months = streaming_monthly_revenue(spark, data_dir)
+    assert months.collect() == monthly_revenue(cleaning.clean_transactions(read_invoice_lines(spark, data_dir))).collect()
+    deltas = spark.read.parquet(months.inputFiles()[0].rsplit("/", 1)[0] + "_deltas")
+    assert [row[0] for row in deltas.select("ingest_batch").distinct().collect()] == [0]
