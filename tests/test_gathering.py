@@ -8,11 +8,24 @@ import pyarrow.parquet as pq
 
 from salescope.operators import cleaning
 from salescope.operators.revenue import monthly_revenue
-from salescope.sources.tables import read_invoice_lines
+from salescope.plans.publish import write_months
+from salescope.sources.tables import read_clean_table, read_invoice_lines
 from salescope.streaming.ingest import incremental_clean_ingest, streaming_monthly_revenue
 from tests.conftest import data_root
 
 
+def test_one_shuffle_cleans_and_gathers(spark, small_dir, tmp_path):
+    raw = read_invoice_lines(spark, small_dir)
+    expected = cleaning.clean_transactions(raw.union(raw))
+    gathered = cleaning.clean_by_month(raw.union(raw))
+    assert gathered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    write_months(gathered, str(tmp_path / "clean"))
+    written = read_clean_table(spark, str(tmp_path / "clean"))
+    assert written.count() == expected.count() and written.exceptAll(expected).isEmpty()
+    files = [name for _, _, names in os.walk(tmp_path / "clean") for name in names if name.endswith(".parquet")]
+    assert len(files) == cleaning.with_month(expected).select("YearMonth").distinct().count()
+
+
 def test_large_months_are_shared_out(spark, small_dir):
     lines = cleaning.parse_lines(read_invoice_lines(spark, small_dir))
     parts = cleaning.gather_months(lines, lines.limit(5000), lines.columns, part_lines=100)
