@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope import schema as S
-from salescope.operators.cleaning import derive_columns, normalize_columns, parse_lines
-from salescope.plans.publish import publish_output, write_clean_table
+from salescope.operators.cleaning import MONTH_PART, derive_columns, gather_months, normalize_columns, parse_lines
+from salescope.plans.publish import publish_output, write_months
 from salescope.plans.uploads import union_sources
 from salescope.sources.tables import read_cleaned_uploads, read_invoice_lines
 
@@ -32,11 +32,12 @@ def merge_sources(lines: DataFrame, uploads: DataFrame, cleaned: DataFrame) -> D
     for rows, place in places:
         part = parse_lines(rows.select(*S.RAW_TEXT_COLUMNS, place.alias("place"))).fillna("", subset=[S.INVOICE, S.DESCRIPTION, S.COUNTRY])
         parsed = part if parsed is None else parsed.unionByName(part)
-    return derive_columns(parsed.groupBy(*S.RAW_TEXT_COLUMNS).agg(F.countDistinct("place").alias("Sources")))
+    gathered = gather_months(parsed, parse_lines(normalize_columns(lines).select(S.INVOICE_DATE)), S.RAW_TEXT_COLUMNS)
+    return derive_columns(gathered.groupBy(MONTH_PART, *S.RAW_TEXT_COLUMNS).agg(F.countDistinct("place").alias("Sources")).drop(MONTH_PART))
 
 
 def sales_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the merged history, partitioned by month, to ``out_dir`` or as a versioned table; a rerun replaces it."""
     merged = merge_sources(read_invoice_lines(spark, data_dir), union_sources(spark, data_dir), read_cleaned_uploads(spark, data_dir))
-    target = publish_output(spark, "sales-history", data_dir, out_dir, lambda path: write_clean_table(merged, path))
+    target = publish_output(spark, "sales-history", data_dir, out_dir, lambda path: write_months(merged, path))
     return spark.read.parquet(target).select(*S.CLEAN_COLUMNS, "Sources")
