@@ -5,6 +5,8 @@ word longer is a pair: a phrase and the word after it.  Pairs of high ranks
 are counted by direct address, in square tiles of one counter for each pair;
 pairs outside the full tiles are counted as sorted coordinates.  The frequent
 pairs are ranked in turn, and their pairs are counted in the next pass.
+Counts travel in blobs dealt out by key, so that no phrase is a row of its own
+before it is known to be frequent.
 
 Ranks are given to a fixed number of words and phrases, and a bitmap of fixed
 size tells which shorter phrases can be frequent, so what tasks are sent does
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.blocks import BYTE_BASE, LOWER, mix, range_hashes, spans, text_blocks
+from salescope.llm.blocks import BYTE_BASE, LOWER, deal, hash_parts, mix, range_hashes, spans, text_blocks
 from salescope.session import fresh_output_dir, ship_package
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -152,13 +154,13 @@ class PairCounter:
                 yield np.stack([key, *words, counters[cell].astype(np.uint64)])
 
 
-def _count_pairs(size: int, often: np.ndarray, phrases: Ranks, words: Ranks):
-    """Phrases of ``size`` words, both of whose shorter phrases can be frequent by the bitmap ``often``."""
-    names = ["key", *(f"w{k}" for k in range(1, size + 1)), "n"]
+def _count_pairs(size: int, often: np.ndarray, phrases: Ranks, words: Ranks, parts: int):
+    """Phrases of ``size`` words, both of whose shorter phrases can be frequent by the bitmap ``often``, as blobs by part of their keys."""
 
     def batch_of(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for low in range(0, rows.shape[1], 20_000):
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(r[low : low + 20_000]).view(np.int64)) for r in rows], names=names)
+        dealt = [(part, counts.T.tobytes()) for part, counts in deal(rows[0], parts, rows[1:].T)]
+        if dealt:
+            yield pa.RecordBatch.from_arrays([pa.array([part for part, _ in dealt]), pa.array([blob for _, blob in dealt], pa.binary())], names=["part", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PairCounter(phrases, words)
@@ -178,6 +180,26 @@ def _count_pairs(size: int, often: np.ndarray, phrases: Ranks, words: Ranks):
     return run
 
 
+def _frequent(size: int, min_count: int):
+    """For one part of all keys: its phrases that occur at least ``min_count`` times, with their words and counts."""
+    names = ["key", *(f"w{k}" for k in range(1, size + 1)), "n"]
+
+    def run(blobs: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.frombuffer(blob, np.uint64).reshape(size + 1, -1) for blob in blobs["counts"].to_pylist()], axis=1)
+        key = rows[0]
+        for w in rows[1:size]:
+            key = _longer(key, w)
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        n = np.add.reduceat(rows[-1][order], new)
+        often = n >= min_count
+        columns = [key[new[often]], *(w[order[new[often]]] for w in rows[:-1]), n[often]]
+        return pa.table([pa.array(c.view(np.int64)) for c in columns], names=names)
+
+    return run
+
+
 def _bitmap(table: DataFrame) -> np.ndarray:
     """FILTER_BITS bits, set at the lower bits of every key of ``table``."""
     slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
@@ -241,8 +263,8 @@ def mine_collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, to
     for size in range(2, longest + 1):
         columns = [f"w{k}" for k in range(1, size + 1)]
         schema = ", ".join(f"{c} long" for c in ["key", *columns, "n"])
-        pairs = texts.mapInArrow(_count_pairs(size, _bitmap(last), phrases, single), schema)
-        last = stored(pairs.groupBy("key", *columns).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), "frequent-phrases")
+        pairs = texts.mapInArrow(_count_pairs(size, _bitmap(last), phrases, single, hash_parts(spark)), "part long, counts binary")
+        last = stored(pairs.groupBy("part").applyInArrow(_frequent(size, min_count), schema), "frequent-phrases")
         phrases = ranks(last, columns)
         tables.append(last.select("key", "n", *columns))
         parts.append(last.mapInArrow(_parts_of(size), "key long, a long, cut long, left long, right long"))

@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from salescope.llm import collocations
 from salescope.llm.blocks import mix
@@ -62,6 +64,17 @@ def test_tiles_and_coordinates_count_alike(monkeypatch):
         assert bool(counter.tiles) == (full_tile < 10**9)
 
 
+def test_rare_phrases_are_no_rows():
+    draw, nothing = np.random.default_rng(3), Ranks([])
+    everything = np.full(collocations.FILTER_BITS // 64, -1, np.int64).view(np.uint64)
+    texts = [" ".join(f"w{k}" for k in draw.integers(0, 5000, 3000)) + " one two three four" for _ in range(20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 20), pa.array(texts)], names=["lang", "text"])
+    sent = pa.Table.from_batches(collocations._count_pairs(4, everything, nothing, nothing, 8)(iter([batch])))
+    assert sent.num_rows <= 8
+    found = [collocations._frequent(4, 20)(sent.filter(pc.equal(sent["part"], part))) for part in set(sent["part"].to_pylist())]
+    assert pa.concat_tables(found)["n"].to_pylist() == [20]
+
+
 def test_no_documents_or_no_words(make_docs):
     assert mine_collocations(make_docs([])).collect() == []
     assert mine_collocations(make_docs([None, "", "few words"])).collect() == []
