@@ -76,7 +76,7 @@ class CleanTableSink:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cleaned = with_month(clean_by_month(batch))
+        cleaned = with_month(clean_by_month(batch, spread=True))
         if not _exists(spark, self.table_path):
             # Nothing to compare with: a whole history is written as it is cleaned.
             earlier = None

@@ -26,6 +26,27 @@ def test_one_shuffle_cleans_and_gathers(spark, small_dir, tmp_path):
     assert len(files) == cleaning.with_month(expected).select("YearMonth").distinct().count()
 
 
+def test_each_field_is_parsed_once(spark, small_dir):
+    plan = cleaning.parse_lines(read_invoice_lines(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("try_cast(Quantity") == 1
+
+
+def test_lines_of_one_file_are_dealt_out_before_parsing(spark, small_dir):
+    raw = read_invoice_lines(spark, small_dir)
+    assert raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    lines = cleaning.clean_by_month(raw, spread=True)
+    # The lines are dealt out once before parsing and once by month.
+    assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    expected = cleaning.clean_transactions(raw)
+    assert lines.count() == expected.count() and lines.exceptAll(expected).isEmpty()
+
+
+def test_months_of_year_zero_are_gathered(spark):
+    row = ("1", "K1", "Kettle", "2", "0000-02-03 10:00:00", "20", "7", "Norway")  # made up: a year that Python's dates lack
+    raw = spark.createDataFrame([row] * 2, ", ".join(f"{c} string" for c in ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer_ID", "Country")))
+    assert cleaning.clean_by_month(raw).count() == 1
+
+
 def test_large_months_are_shared_out(spark, small_dir):
     lines = cleaning.parse_lines(read_invoice_lines(spark, small_dir))
     parts = cleaning.gather_months(lines, lines.limit(5000), lines.columns, part_lines=100)
