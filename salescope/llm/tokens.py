@@ -2,7 +2,8 @@
 
 A rolling hash over the last bytes cuts texts into chunks at places that
 depend on nearby content alone, so a passage yields the same chunks wherever
-it stands.  Whole words inside a chunk are encoded once for each task.  The
+it stands.  Whole words inside a chunk are encoded once for each Python worker,
+which keeps them from task to task, as long as they are in use.  The
 word that straddles a cut is put together again and encoded as a whole, from
 white space to white space, which makes the result equal to that of the
 undivided text.
@@ -23,11 +24,12 @@ from salescope.llm.blocks import BYTE_BASE, SPACE, range_hashes, text_blocks
 
 REACH = 16
 MEAN_CHUNK = 512
-#: Remembered words and chunks of a task.  Words that were not met while this many others came are forgotten.
-WORDS_KEPT, CHUNKS_KEPT = 100_000, 10_000
+#: Remembered words and chunks of a worker.  Words that were not met while this many others came are forgotten.
+WORDS_KEPT, CHUNKS_KEPT = 200_000, 10_000
 _ENCODED = "doc_id long, ids binary, decoded string"
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 _loaded: dict[str, object] = {}
+_encoders: dict[str, ChunkEncoder] = {}
 
 
 def load_tokenizer(definition: str):
@@ -135,6 +137,14 @@ class ChunkEncoder:
             yield b"".join(ids), b" ".join([d for d in decoded if d])
 
 
+def worker_encoder(definition: str) -> ChunkEncoder:
+    """This process's encoder of a tokenizer: words that one task has met need no encoding in the next."""
+    if definition not in _encoders:
+        _encoders.clear()
+        _encoders[definition] = ChunkEncoder(definition)
+    return _encoders[definition]
+
+
 def cut_words(chunk: bytes) -> tuple[bytes, list[bytes], bytes | None]:
     """The part up to the first white space, the whole words after it, and the part after the last; None: no white space."""
     words = chunk.split()
@@ -161,7 +171,7 @@ def chunk_texts(data: np.ndarray, offsets: np.ndarray, mean_bytes: int = MEAN_CH
 
 def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, fold = ChunkEncoder(definition), case_folder(definition)
+        encoder, fold = worker_encoder(definition), case_folder(definition)
         for batch in batches:
             for low, high, data, offsets in text_blocks(batch.column(1), 1 << 20):
                 ids, decoded = zip(*encoder.encode(chunk_texts(fold(data), offsets)))

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from salescope.llm import tokens
@@ -35,6 +36,18 @@ def test_forgetting_changes_nothing(monkeypatch):
     assert [r for t in texts for r in small.encode([t])] == expected
 
 
+def test_next_task_encodes_no_known_word(monkeypatch):
+    with open(FILE, encoding="utf-8") as f:
+        definition = f.read()
+    texts = [t for t in invented_texts() if t]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    first = list(tokens._encode(definition)(iter([batch])))
+    known = set(tokens.worker_encoder(definition).words)
+    monkeypatch.setattr(tokens.worker_encoder(definition), "tokenizer", None)
+    assert list(tokens._encode(definition)(iter([batch]))) == first
+    assert set(tokens.worker_encoder(definition).words) == known
+
+
 def test_refuses_tokenizers_that_keep_space(make_docs):
     with pytest.raises(ValueError, match="white space"):
         tokens.encode_and_decode(make_docs(["a"]), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
