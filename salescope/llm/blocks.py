@@ -77,27 +77,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers_of(base: int, n: int) -> np.ndarray:
-    """``base`` to the power of 0 to n - 1."""
+def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base`` to the power of 0 to ``_STEP`` - 1, and to the multiples of ``_STEP`` below n: two factors of every power."""
     steps = np.full(_STEP, base, np.uint64)
     steps[0] = 1
     low = np.cumprod(steps, dtype=np.uint64)
     steps = np.full(-(-n // _STEP), pow(base, _STEP, 1 << 64), np.uint64)
     steps[:1] = 1
-    high = np.cumprod(steps, dtype=np.uint64)
-    return (high[:, None] * low).ravel()[:n]
+    return low, np.cumprod(steps, dtype=np.uint64)
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Rabin-Karp hash of ``values[start:end]`` for every range, from one running sum.
 
-    Powers are computed anew for each block: tables of them would stay in every worker's memory.
+    The sum is the only array with 8 bytes for each value: powers are multiplied in step by step.
     """
     total = np.zeros(len(values) + 1, np.uint64)
-    np.multiply(_powers_of(base, len(values)), values.astype(np.uint64) + np.uint64(1), out=total[1:])
+    sums = total[1:]
+    np.add(values, np.uint64(1), out=sums, dtype=np.uint64)
+    low, high = _powers_of(base, len(values))
+    for at, power in zip(range(0, len(values), _STEP), high):
+        part = sums[at : at + _STEP]
+        part *= low[: len(part)] * power
     np.cumsum(total, out=total)
-    inverse = _powers_of(pow(base, -1, 1 << 64), len(values) + 1)
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    low, high = _powers_of(pow(base, -1, 1 << 64), len(values) + 1)
+    hashes = total[ends]
+    hashes -= total[starts]
+    hashes *= low[starts % _STEP]
+    hashes *= high[starts // _STEP]
+    return mix(hashes)
 
 
 def window_starts(first: np.ndarray, size: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.llm.blocks import BYTE_BASE, LOWER, SPACE, mix, range_hashes, spans, text_blocks
+from salescope.llm.blocks import BYTE_BASE, LOWER, mix, range_hashes, spans, text_blocks, words
 
 _LINES = "line long, doc long, print long, at int, dropped boolean"
 LINES = pa.schema([("line", pa.int64()), ("doc", pa.int64()), ("print", pa.int64()), ("at", pa.int32()), ("dropped", pa.bool_())])
@@ -35,15 +35,18 @@ def line_keys(data: np.ndarray, offsets: np.ndarray, min_chars: int) -> tuple[np
     """Hash, text and number within the text of every line with a key of at least ``min_chars`` code points."""
     starts, ends, first = spans(data != 10, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    solid = np.flatnonzero(~SPACE[data])
-    low, high = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    # A line's key reaches from its first word to its last.
+    word_starts, word_ends, _ = words(data, offsets)
+    low, high = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
     some = low < high
-    text, starts, low, high = text[some], starts[some], solid[low[some]], solid[high[some] - 1] + 1
-    points = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-    long_enough = points[high] - points[low] >= min_chars
+    text, starts, low, high = text[some], starts[some], word_starts[low[some]], word_ends[high[some] - 1]
+    inner = np.flatnonzero((data & 0xC0) == 0x80)
+    points = high - low - (np.searchsorted(inner, high) - np.searchsorted(inner, low))
+    long_enough = points >= min_chars
     text, starts, low, high = (x[long_enough] for x in (text, starts, low, high))
-    breaks = np.r_[0, np.cumsum(data == 10)]
-    return range_hashes(LOWER[data], low, high, BYTE_BASE), text, breaks[starts] - breaks[offsets[text]]
+    breaks = np.flatnonzero(data == 10)
+    number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[text])
+    return range_hashes(LOWER[data], low, high, BYTE_BASE), text, number
 
 
 def _read(min_chars: int):

@@ -1,9 +1,12 @@
 """Line removal against a direct search for each line's first document."""
 
 import re
+import tracemalloc
 from collections import defaultdict
 
-from salescope.llm.lines import remove_repeated_lines
+import numpy as np
+
+from salescope.llm.lines import line_keys, remove_repeated_lines
 from tests.llm.conftest import invented_texts
 
 ENDS = " \t\n\x0b\x0c\r"
@@ -42,3 +45,13 @@ def test_rows_with_one_id_are_one_document(make_docs):
 
 def test_empty_table(make_docs):
     assert remove_repeated_lines(make_docs([])).collect() == []
+
+
+def test_hashing_lines_takes_little_memory_beside_the_text():
+    data = np.frombuffer(b"a line of words, made up for this test\n" * 50_000, np.uint8)
+    tracemalloc.start()
+    line, _, number = line_keys(data, np.array([0, len(data)]), 10)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(set(line.tolist())) == 1 and number.tolist() == list(range(50_000))
+    assert peak < 20 * len(data)
