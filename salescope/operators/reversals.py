@@ -69,9 +69,13 @@ def match_returns(df: DataFrame) -> DataFrame:
     """
     ship_package(df.sparkSession)
     quantity = F.col(S.QUANTITY)
+    # One shuffle for everything below.  Hardly any two lines share customer, product and
+    # time, so summing them before it would fill memory and save nothing.
     times = (
         product_rows(known_customer_rows(df))
         .filter((F.col(S.STOCK_CODE) != "") & (quantity != 0))
+        .select(S.CUSTOMER_ID, S.STOCK_CODE, S.INVOICE_DATE, S.QUANTITY)
+        .repartition(S.CUSTOMER_ID, S.STOCK_CODE)
         .groupBy(S.CUSTOMER_ID, S.STOCK_CODE, S.INVOICE_DATE)
         .agg(
             F.coalesce(F.sum(F.when(quantity > 0, quantity)), F.lit(0)).cast("decimal(22,3)").alias("sold"),

@@ -34,6 +34,11 @@ def test_returns_take_back_the_latest_purchases_first(spark):
     assert match_returns(df.limit(0)).count() == 0
 
 
+def test_returns_are_matched_with_one_shuffle(spark):
+    lines = spark.createDataFrame([_line("5", "K1", 1, 9, 4), _line("5", "K1", 2, 9, -1)], "CustomerID string, StockCode string, InvoiceDate timestamp_ntz, Quantity decimal(12,3), IsProduct boolean")
+    assert match_returns(lines)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_quarantine_gives_every_reason_once_per_distinct_line(spark):
     rows = [("a", "1", "2.5", "2024-01-01 10:00")] * 2 + [("b", "x", "0", "soon")] * 3 + [("B", "x", "0", "soon"), (None, None, None, None), ("c", "1", "-1", "2024-01-01 10:00")]
     df = spark.createDataFrame(rows, "Invoice string, Quantity string, Price string, InvoiceDate string")
