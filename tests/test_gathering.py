@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from salescope.operators import cleaning
 from salescope.operators.revenue import monthly_revenue
@@ -55,6 +56,14 @@ def test_large_months_are_shared_out(spark, small_dir):
     assert parts.select(cleaning.MONTH_PART).distinct().count() >= 50
 
 
+def test_no_task_gets_several_parts(spark, small_dir):
+    lines = cleaning.parse_lines(read_invoice_lines(spark, small_dir))
+    parts = cleaning.gather_months(lines, lines, lines.columns, part_lines=100)
+    held = parts.select(F.spark_partition_id().alias("task"), cleaning.MONTH_PART).distinct().groupBy("task").count()
+    assert held.count() == parts.rdd.getNumPartitions()
+    assert held.agg({"count": "max"}).first()[0] == 1
+
+
 def _export_of_many_files(folder) -> str:
     lines = pq.read_table(os.path.join(data_root(), "sf0.001", "invoice_lines.parquet"))
     (folder / "invoice_lines.parquet").mkdir()
