@@ -6,10 +6,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from salescope.operators import customers, summary
+from salescope.operators import customers, products, summary, validation
 from salescope.operators.ranking import exact_rank
 from salescope.plans import analytics
+from salescope.sources import tables
 from tests.conftest import data_root
 
 
@@ -75,3 +77,16 @@ def test_clean_scan_prunes_columns(spark):
     # Monthly revenue needs the invoice, date, revenue and customer only.
     for scan in scans:
         assert "Description" not in scan.split("ReadSchema")[-1]
+
+
+def test_rows_are_dealt_out_before_whole_rows_are_grouped(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tables, "COMPARED_ROWS", 500)
+    raw = tables.read_invoice_lines(spark, small_dir)
+    gathered = tables.gather_copies(raw, raw.count())
+    sizes = [row["count"] for row in gathered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == raw.count() and max(sizes) < 1000
+    plans = [validation.validation_report(gathered), products.product_return_rate(analytics.clean_lines(spark, small_dir))]
+    for plan in (p._jdf.queryExecution().executedPlan().toString() for p in plans):
+        # Lines go straight to the shuffle: what groups them comes after it.
+        first = plan.split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
+        assert "Aggregate" not in first
